@@ -18,21 +18,23 @@ def parse_utc_timestamp(text) -> Column:
     instant in UTC.  Impossible dates or times (30 February, 24:00:00) give
     NULL through ``try_cast``, so bad text never fails a job, whatever the
     ANSI setting.  The result does not depend on the session time zone.
+    One regular-expression match per row; the parts are then cut by position.
     """
     raw = F.col(text) if isinstance(text, str) else text
-    t = F.trim(raw)
-    matches = t.rlike(EVENT_TIME_PATTERN)
-    wall = F.concat_ws(" ", F.regexp_extract(t, EVENT_TIME_PATTERN, 1),
-                       F.regexp_extract(t, EVENT_TIME_PATTERN, 2))
-    zone = F.regexp_extract(t, EVENT_TIME_PATTERN, 3)
+    m = F.regexp_extract(F.trim(raw), EVENT_TIME_PATTERN, 0)
+    n = F.length(m)
+    zone_len = (F.when(F.endswith(m, F.lit("Z")), F.lit(1))
+                .when(F.substring(m, -6, 1).isin("+", "-") & (n >= 25), F.lit(6))
+                .otherwise(F.lit(0)))
+    wall = F.concat(F.substring(m, 1, 10), F.lit(" "), F.substring(m, F.lit(12), n - 11 - zone_len))
+    zone = F.substring(m, n - zone_len + 1, zone_len)
+    sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     off_h = F.substring(zone, 2, 2).try_cast("int")
     off_m = F.substring(zone, 5, 2).try_cast("int")
-    sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    offset_min = F.when((zone == "") | (zone == "Z"), F.lit(0)).when(
+    offset_min = F.when(zone_len < 6, F.lit(0)).when(
         (off_h <= 18) & (off_m <= 59), sign * (off_h * 60 + off_m))
-    local = wall.try_cast("timestamp_ntz")
-    utc = local - F.make_dt_interval(mins=offset_min)
-    return F.when(matches & offset_min.isNotNull(), utc)
+    utc = wall.try_cast("timestamp_ntz") - F.make_dt_interval(mins=offset_min)
+    return F.when((n > 0) & offset_min.isNotNull(), utc)
 
 
 def utc_to_local(ts, tz) -> Column:

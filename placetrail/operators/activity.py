@@ -9,7 +9,7 @@ from placetrail.functions.times import month_start, utc_to_local, week_start
 from placetrail.operators.nearest import with_nearest_city
 from placetrail.operators.positions import MESSAGE_ORDER, timed_messages
 from placetrail.operators.timeline import user_registrations
-from placetrail.sources.events import is_message
+from placetrail.sources.events import is_located, is_message
 
 COUNT_TYPES = ("message", "reaction", "subscription")
 
@@ -122,7 +122,7 @@ def approx_zone_monthly_distinct_users(zoned: DataFrame, rsd: float = 0.01) -> D
 
 def zone_local_daily_counts(enriched: DataFrame) -> DataFrame:
     """Counts per city and local calendar day, each event at its own position and zone."""
-    rows = enriched.where(F.col("ts").isNotNull() & F.col("city_name").isNotNull())
+    rows = enriched.where(F.col("ts").isNotNull() & is_located())
     local_date = F.to_date(utc_to_local("ts", "city_timezone"))
     return rows.groupBy("city_name", local_date.alias("local_date")).agg(
         F.count(F.lit(1)).alias("events"), *_type_counts(),

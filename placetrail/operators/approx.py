@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placetrail.sources.events import is_located
 from placetrail.operators.social import subscriptions
 
 # percentile_approx accuracy: rank error at most 1/accuracy of the group size.
@@ -17,7 +18,7 @@ PAIR_SAMPLE_USERS = 20_000
 def approx_city_distance_quantiles(enriched: DataFrame) -> DataFrame:
     """Quartiles and 90th percentile of event-to-centre distance per city."""
     q = F.percentile_approx("distance_km", [0.25, 0.5, 0.75, 0.9], QUANTILE_ACCURACY)
-    rows = enriched.where(F.col("city_name").isNotNull())
+    rows = enriched.where(is_located())
     return rows.groupBy("city_name").agg(F.count(F.lit(1)).alias("events"), q.alias("q")).select(
         "city_name", "events", *[F.col("q")[i].alias(n) for i, n in enumerate(["p25", "p50", "p75", "p90"])])
 
@@ -48,7 +49,7 @@ def approx_shared_channel_pair_count(events: DataFrame, sample_users: int = PAIR
     degree = subs.groupBy("user_id").agg(F.count(F.lit(1)).alias("k"))
     light_users = degree.where(F.col("k") < heavy_channels).count()
     p = min(1.0, sample_users / light_users) if light_users else 1.0
-    bucket = (F.xxhash64("user_id") & F.lit(0x7FFFFFFF).cast("bigint")) / F.lit(float(0x80000000))
+    bucket = F.pmod(F.xxhash64("user_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     heavy = F.col("k") >= heavy_channels
     chosen = degree.where(heavy | (bucket < F.lit(p))).select(
         "user_id", F.when(heavy, F.lit(1.0)).otherwise(F.lit(1.0 / p)).alias("w"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,14 @@ MAX_INLINE_CITIES = 512
 # last side exceeds the Earth's diameter, so every city is a candidate there.
 GRID_LEVELS_KM = (25.0, 200.0, 1600.0, 2.0 * EARTH_RADIUS_KM * 1.01)
 
+# Dot products of unit vectors closer than this to the best one are treated
+# as possible ties and settled by exact haversine distances.  Rounding
+# noise of the dot products is below 1e-15.
+TIE_MARGIN = 1e-12
+
 NEAREST_FIELDS = ["distance_km", "city_name", "city_timezone", "city_lat", "city_lon"]
+NEAREST_TYPES = [("distance_km", "double"), ("city_name", "string"), ("city_timezone", "string"),
+                 ("city_lat", "double"), ("city_lon", "double")]
 
 
 def _city_list(cities: DataFrame, limit: int) -> list | None:
@@ -25,23 +34,68 @@ def _city_list(cities: DataFrame, limit: int) -> list | None:
     return rows if len(rows) <= limit else None
 
 
-def nearest_city_expr(lat: Column, lon: Column, city_rows: list) -> Column:
-    """Struct of the nearest city among ``city_rows`` (distance, name, zone, centre).
+def _sql_text(value: str) -> str:
+    """A SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _haversine_sql(lat: str, lon: str, lat2: str, lon2: str) -> str:
+    """:func:`haversine_km` as SQL text (same formula, same cap)."""
+    a = (f"pow(sin((radians({lat2}) - radians({lat})) / 2), 2) + cos(radians({lat})) * "
+         f"cos(radians({lat2})) * pow(sin((radians({lon2}) - radians({lon})) / 2), 2)")
+    return f"({2.0 * EARTH_RADIUS_KM!r} * asin(sqrt(CASE WHEN ({a}) > 1.0 THEN 1.0 ELSE ({a}) END)))"
+
+
+def add_nearest_city(df: DataFrame, lat: str, lon: str, city_rows: list, out: str = "_nc") -> DataFrame:
+    """Adds struct column ``out``: the nearest city among ``city_rows`` (distance, name, zone, centre).
+
+    Great-circle order equals the order of the dot product of unit vectors,
+    so each row computes its unit vector once and one multiply-add per city,
+    and the haversine distance only for the winner.  When another city's
+    dot product lies within a rounding margin of the best, the row takes the
+    exact path: haversine to every city and the smallest ``(distance_km,
+    city_name, city_timezone)``, so equal distances go to the smaller name,
+    then the smaller zone.  NULL when the position is missing.
 
-    The smallest ``(distance_km, city_name, city_timezone)`` wins, so equal
-    distances go to the smaller name, then the smaller zone.  NULL when the
-    position is missing.
+    Each step is its own projection, so every intermediate value is computed
+    once per row and the expressions stay linear in the number of cities.
+    The steps are written as SQL text: one call per step keeps plan
+    construction fast on the driver.
     """
-    candidates = [
-        F.struct(haversine_km(lat, lon, F.lit(float(r["city_lat"])), F.lit(float(r["city_lon"])))
-                 .alias("distance_km"),
-                 F.lit(r["city_name"]).alias("city_name"),
-                 F.lit(r["city_timezone"]).alias("city_timezone"),
-                 F.lit(float(r["city_lat"])).alias("city_lat"),
-                 F.lit(float(r["city_lon"])).alias("city_lon"))
-        for r in city_rows]
-    best = candidates[0] if len(candidates) == 1 else F.least(*candidates)
-    return F.when(lat.isNotNull() & lon.isNotNull(), best)
+    rows = sorted(city_rows, key=lambda r: (r["city_name"], r["city_timezone"],
+                                            float(r["city_lat"]), float(r["city_lon"])))
+    cities = "array(" + ", ".join(
+        f"named_struct('city_name', {_sql_text(r['city_name'])}, "
+        f"'city_timezone', {_sql_text(r['city_timezone'])}, "
+        f"'city_lat', CAST({float(r['city_lat'])!r} AS DOUBLE), "
+        f"'city_lon', CAST({float(r['city_lon'])!r} AS DOUBLE))" for r in rows) + ")"
+    dots = []
+    for i, r in enumerate(rows):
+        cphi, clmb = math.radians(float(r["city_lat"])), math.radians(float(r["city_lon"]))
+        dots.append(f"_ux * CAST({math.cos(cphi) * math.cos(clmb)!r} AS DOUBLE) + "
+                    f"_uy * CAST({math.cos(cphi) * math.sin(clmb)!r} AS DOUBLE) + "
+                    f"_uz * CAST({math.sin(cphi)!r} AS DOUBLE) AS _dot{i}")
+    names = [f"_dot{i}" for i in range(len(rows))]
+    best = f"greatest({', '.join(names)})" if len(names) > 1 else names[0]
+    close = ", ".join(f"{n} >= _best - {TIE_MARGIN!r}" for n in names)
+
+    def with_distance(c: str) -> str:
+        return (f"named_struct('distance_km', {_haversine_sql(lat, lon, c + '.city_lat', c + '.city_lon')}, "
+                f"'city_name', {c}.city_name, 'city_timezone', {c}.city_timezone, "
+                f"'city_lat', {c}.city_lat, 'city_lon', {c}.city_lon)")
+
+    nearest = (f"CASE WHEN {lat} IS NULL OR {lon} IS NULL THEN NULL "
+               f"WHEN size(array_remove(_close, false)) = 1 "
+               f"THEN {with_distance('_win')} "
+               f"ELSE array_min(transform({cities}, c -> {with_distance('c')})) END AS {out}")
+    step = df.selectExpr("*", f"cos(radians({lat})) * cos(radians({lon})) AS _ux",
+                         f"cos(radians({lat})) * sin(radians({lon})) AS _uy", f"sin(radians({lat})) AS _uz")
+    step = step.selectExpr("*", *dots)
+    step = step.selectExpr("*", f"{best} AS _best")
+    step = step.selectExpr("*", f"array({close}) AS _close")
+    step = step.selectExpr("*", f"CASE WHEN _best IS NOT NULL THEN element_at({cities}, "
+                           f"CAST(array_position(_close, true) AS INT)) END AS _win")
+    return step.selectExpr("*", nearest).drop("_ux", "_uy", "_uz", *names, "_best", "_close", "_win")
 
 
 def with_nearest_city(events: DataFrame, cities: DataFrame, lat: str = "lat", lon: str = "lon",
@@ -56,9 +110,14 @@ def with_nearest_city(events: DataFrame, cities: DataFrame, lat: str = "lat", lo
         ["city_lat", "city_lon"] if keep_centre else [])
     rows = _city_list(cities, MAX_INLINE_CITIES)
     if rows is not None:
-        best = nearest_city_expr(F.col(lat), F.col(lon), rows)
-        return events.withColumn("_nc", best).select(
-            *[F.col(c) for c in events.columns], *[F.col(f"_nc.{f}").alias(f) for f in fields])
+        found = add_nearest_city(events, lat, lon, rows, "_nc")
+        # The fields leave through a one-row generator.  A filter on them (or
+        # on anything derived from them) stays above it, instead of being
+        # pushed down with a copy of the whole search inlined into it.
+        empty = F.struct(*[F.lit(None).cast(t).alias(f) for f, t in NEAREST_TYPES])
+        return found.select(*[F.col(c) for c in events.columns],
+                            F.inline(F.array(F.coalesce(F.col("_nc"), empty)))).select(
+            *[F.col(c) for c in events.columns], *fields)
     found = _nearest_by_grid(events.select(lat, lon).where(
         F.col(lat).isNotNull() & F.col(lon).isNotNull()).distinct(), cities, lat, lon)
     joined = events.join(found, [lat, lon], "left")

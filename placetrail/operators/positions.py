@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placetrail.operators.runs import run_starts
-from placetrail.sources.events import is_message
+from placetrail.sources.events import is_located, is_message
 
 # Tie order of one user's messages: time, then message id, then position,
 # NULL lowest.  ``max`` of a struct in this field order picks the latest.
@@ -35,7 +35,7 @@ def latest_message(events: DataFrame) -> DataFrame:
 
 def current_city(enriched: DataFrame) -> DataFrame:
     """City and zone of each user's newest *located* message: ``user_id, act_city, act_timezone, ts``."""
-    located = timed_messages(enriched).where(F.col("city_name").isNotNull())
+    located = timed_messages(enriched).where(is_located())
     best = located.groupBy("user_id").agg(
         F.max(F.struct(*MESSAGE_ORDER, "city_name", "city_timezone")).alias("m"))
     return best.select("user_id", F.col("m.city_name").alias("act_city"),
@@ -44,7 +44,7 @@ def current_city(enriched: DataFrame) -> DataFrame:
 
 def daily_current_city(enriched: DataFrame) -> DataFrame:
     """Per user and UTC day with a located message: the city of that day's last message."""
-    located = timed_messages(enriched).where(F.col("city_name").isNotNull())
+    located = timed_messages(enriched).where(is_located())
     per_day = located.groupBy("user_id", F.to_date("ts").alias("day")).agg(
         F.max(F.struct(*MESSAGE_ORDER, "city_name")).alias("m"),
         F.count(F.lit(1)).alias("messages"))
@@ -58,7 +58,7 @@ def current_city_history(enriched: DataFrame, bucket: str = RUN_BUCKET) -> DataF
     whose city differs from the previous one.  ``valid_to`` is the start of
     the next period; the last period is open and current.
     """
-    located = timed_messages(enriched).where(F.col("city_name").isNotNull()).select(
+    located = timed_messages(enriched).where(is_located()).select(
         "user_id", *MESSAGE_ORDER, "city_name")
     starts = run_starts(located, "user_id", MESSAGE_ORDER, "city_name",
                         F.date_trunc(bucket, "ts"), seq_col="seq")

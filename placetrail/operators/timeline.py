@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from placetrail.sources.events import is_located
 from placetrail.functions.geo import haversine_km
 from placetrail.functions.times import utc_to_local
 from placetrail.operators.positions import RUN_BUCKET
@@ -17,7 +18,7 @@ HOME_MIN_DAYS = 27
 def located_timed(enriched: DataFrame) -> DataFrame:
     """Events of known users with a readable time and a nearest city, of every type."""
     return enriched.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()
-                          & F.col("city_name").isNotNull())
+                          & is_located())
 
 
 def daily_presence(enriched: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from placetrail.sources.events import is_located
 from placetrail.functions.times import ntz_literal
 from placetrail.operators.positions import current_city
 from placetrail.plans.marts import user_mart
@@ -58,7 +59,7 @@ def top_travelers(routes: DataFrame, k: int = 100) -> DataFrame:
 def intercity_message_flows(enriched: DataFrame, current: DataFrame) -> DataFrame:
     """Direct messages per month from the sender's city to the recipient's current city."""
     m = enriched.where((F.col("event_type") == "message") & F.col("ts").isNotNull()
-                       & F.col("city_name").isNotNull() & F.col("message_from").isNotNull()
+                       & is_located() & F.col("message_from").isNotNull()
                        & F.col("message_to").isNotNull())
     to = current.select(F.col("user_id").alias("_to"), F.col("act_city").alias("to_city"))
     joined = m.withColumn("_to", F.col("message_to").cast("string")).join(to, "_to", "left")

@@ -17,6 +17,16 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    # Stages whose generated method would exceed the JVM's JIT limit (8000
+    # bytes of bytecode) fall back to split, compiled expressions instead of
+    # running interpreted; the nearest-city expression needs this.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
+# Settings a job applies to whatever session it is given.
+JOB_CONF = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
@@ -38,8 +48,10 @@ def build_session(master: str | None = None, app_name: str = "placetrail",
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC; every time in the feed is UTC."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    """Apply the job settings: UTC session time (every time in the feed is UTC)
+    and the code-generation size limit (see :data:`RECOMMENDED_CONF`)."""
+    for key, value in JOB_CONF.items():
+        spark.conf.set(key, value)
 
 
 def shared_dir(spark: SparkSession) -> str:

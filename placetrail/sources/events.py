@@ -105,3 +105,14 @@ def dedupe_raw_events(raw: DataFrame) -> DataFrame:
 def is_message() -> Column:
     """Case-sensitive test for message rows."""
     return F.col("event_type") == F.lit("message")
+
+
+def is_located() -> Column:
+    """True for rows with a checked position.
+
+    Operators test the position columns rather than the nearest-city
+    columns: a filter on a derived column is pushed below the projection
+    that derives it, which would copy the nearest-city search into the
+    filter.  With a validated, non-empty city list the two tests agree.
+    """
+    return F.col("lat").isNotNull() & F.col("lon").isNotNull()
