@@ -21,6 +21,8 @@ from placetrail.sources import cities as city_source
 from placetrail.sources import events as event_source
 from placetrail.sources.schemas import RAW_FLAT_COLUMNS
 from placetrail.sources.tables import read_table, replace_table
+from placetrail.streaming import jobs as streams
+from placetrail.streaming.core import file_glob
 
 EVENTS = "geo_events"
 LATE_EVENTS = "geo_events_late"
@@ -462,3 +464,62 @@ def contact_components(spark, data_dir):
     """Connected communities of the contact graph."""
     shared_dir(spark)
     return connected_components(social.contact_pairs(flat_events(spark, data_dir)))
+
+
+# ---- streaming -----------------------------------------------------------------------------
+
+def _stream_folder(spark, name: str) -> tuple[str, str]:
+    folder = run_folder(spark, name)
+    return f"{folder}/table", f"{folder}/checkpoint"
+
+
+def stream_enrich_events(spark, data_dir):
+    """Streamed enrichment appended to a Parquet table partitioned by load date."""
+    cities = valid_cities(spark, data_dir)
+    sink, checkpoint = _stream_folder(spark, "stream-enrich")
+    return streams.stream_enrich_events(spark, file_glob(table_path(data_dir, EVENTS)), cities, sink, checkpoint)
+
+
+def stream_zone_daily_counts(spark, data_dir):
+    """Running per-day, per-city counts over the event stream."""
+    cities = valid_cities(spark, data_dir)
+    table, checkpoint = _stream_folder(spark, "stream-zone-daily")
+    return streams.stream_zone_daily_counts(spark, file_glob(table_path(data_dir, EVENTS)), cities, table,
+                                            checkpoint)
+
+
+def stream_latest_positions(spark, data_dir):
+    """Each user's latest message kept current from the stream."""
+    table, checkpoint = _stream_folder(spark, "stream-latest")
+    use_utc(spark)
+    return streams.stream_latest_positions(spark, file_glob(table_path(data_dir, EVENTS)), table, checkpoint)
+
+
+def stream_user_registrations(spark, data_dir):
+    """New users detected from the stream, corrected for late earlier events."""
+    cities = valid_cities(spark, data_dir)
+    table, checkpoint = _stream_folder(spark, "stream-registrations")
+    return streams.stream_user_registrations(spark, file_glob(table_path(data_dir, EVENTS)), cities, table,
+                                             checkpoint)
+
+
+def stream_contact_pairs(spark, data_dir):
+    """Pairs in contact, maintained from the stream."""
+    table, checkpoint = _stream_folder(spark, "stream-contacts")
+    use_utc(spark)
+    return streams.stream_contact_pairs(spark, file_glob(table_path(data_dir, EVENTS)), table, checkpoint)
+
+
+def stream_merge_deliveries(spark, data_dir):
+    """Main feed and late delivery streamed into one store without repeats."""
+    store_path, checkpoint = _stream_folder(spark, "stream-merge")
+    use_utc(spark)
+    sources = [file_glob(table_path(data_dir, EVENTS)), file_glob(table_path(data_dir, LATE_EVENTS))]
+    return streams.stream_merge_deliveries(spark, sources, store_path, checkpoint)
+
+
+def stream_quality_monitor(spark, data_dir):
+    """Running data-quality counts per load date."""
+    table, checkpoint = _stream_folder(spark, "stream-quality")
+    use_utc(spark)
+    return streams.stream_quality_monitor(spark, file_glob(table_path(data_dir, EVENTS)), table, checkpoint)

@@ -43,21 +43,27 @@ def _row_equal(left: DataFrame, right: DataFrame):
 
 
 def merge_delivery(spark: SparkSession, store_path: str, delivery_raw: DataFrame) -> int:
-    """Add the distinct rows of a delivery that the store does not hold yet; returns rows added.
+    """Add the distinct rows of a raw delivery that the store does not hold yet; returns rows added."""
+    return merge_delivery_rows(spark, store_path, raw_event_columns(delivery_raw))
+
+
+def merge_delivery_rows(spark: SparkSession, store_path: str, rows: DataFrame) -> int:
+    """Add distinct rows (``ev_`` layout) that the store does not hold yet; returns rows added.
 
     The store is a Parquet table of delivery folders.  New rows are found
     with a left anti join on all columns (NULL equal to NULL), written in
     full to a staging folder, then renamed into the store in one step, so a
     merge stopped midway leaves the store as it was and can simply be rerun.
-    Merging the same delivery again adds nothing.
+    Merging the same rows again adds nothing.  New rows are sorted by load
+    date within each file, so later merges can skip row groups by date.
     """
-    incoming = raw_event_columns(delivery_raw).distinct()
+    incoming = rows.select(*RAW_FLAT_COLUMNS).distinct()
     if path_exists(spark, store_path):
         stored = read_raw_store(spark, store_path)
         incoming = incoming.join(stored, _row_equal(incoming, stored), "left_anti")
     stamp = uuid.uuid4().hex[:16]
     staging = f"{store_path.rstrip('/')}.staging-{stamp}"
-    incoming.select(*RAW_FLAT_COLUMNS).write.mode("errorifexists").parquet(staging)
+    incoming.sortWithinPartitions("date").write.mode("errorifexists").parquet(staging)
     added = spark.read.parquet(staging).count()
     if added:
         swap_in(spark, staging, f"{store_path.rstrip('/')}/{DELIVERY_PREFIX}{stamp}")
