@@ -16,34 +16,39 @@ COUNT_TYPES = ("message", "reaction", "subscription")
 
 def zone_tagged(events: DataFrame) -> DataFrame:
     """Rows of ``inherit_message_position`` plus ``zone_id``, from events whose
-    message rows already carry their ``city_name``.
+    message rows carry their ``city_name``.
 
     Messages keep their own position and city.  Every other row takes its
-    user's latest-message position and that message's city, through an
-    equi-join on the user; rows without a user or a timed message get NULL.
+    user's latest-message position and that message's city, through one
+    equi-join on the user (adaptive execution splits the partition of a very
+    active user); rows without a user or a timed message get NULL.
     """
     cols = [c for c in events.columns if c not in ("city_name", "city_timezone", "distance_km",
                                                      "city_lat", "city_lon", "day")]
     latest = (timed_messages(events).groupBy("user_id")
               .agg(F.max(F.struct(*MESSAGE_ORDER, "city_name")).alias("m"))
-              .select("user_id", "m.lat", "m.lon", F.col("m.city_name").alias("zone_id")))
-    msgs = events.where(is_message()).withColumn("zone_id", F.col("city_name"))
-    others = (events.where(~is_message() | F.col("event_type").isNull()).drop("lat", "lon")
-              .join(latest, "user_id", "left"))
-    return msgs.select(*cols, "zone_id").unionByName(others.select(*cols, "zone_id"))
+              .select("user_id", F.col("m.lat").alias("_ilat"), F.col("m.lon").alias("_ilon"),
+                      F.col("m.city_name").alias("_izone")))
+    own = F.coalesce(is_message(), F.lit(False))
+    inherited = {"lat": F.when(own, F.col("lat")).otherwise(F.col("_ilat")),
+                 "lon": F.when(own, F.col("lon")).otherwise(F.col("_ilon")),
+                 "zone_id": F.when(own, F.col("city_name")).otherwise(F.col("_izone"))}
+    joined = events.join(latest, "user_id", "left")
+    return joined.select(*[inherited.get(c, F.col(c)).alias(c) for c in cols],
+                         inherited["zone_id"].alias("zone_id"))
 
 
 def zoned_events(events: DataFrame, cities: DataFrame) -> DataFrame:
     """Events at their inherited positions, tagged with the zone (city name) there.
 
-    The city search runs only on message rows; every other row borrows the
-    city of its user's latest message.
+    The city search runs only on message rows (other rows enter it without a
+    position); every other row borrows the city of its user's latest message.
     """
-    null_city = F.lit(None).cast("string")
-    msgs = with_nearest_city(events.where(is_message()), cities).drop("city_timezone", "distance_km")
-    others = events.where(~is_message() | F.col("event_type").isNull()).withColumn(
-        "city_name", null_city)
-    return zone_tagged(msgs.unionByName(others))
+    own = F.coalesce(is_message(), F.lit(False))
+    probe = events.withColumns({"_mlat": F.when(own, F.col("lat")), "_mlon": F.when(own, F.col("lon"))})
+    tagged = with_nearest_city(probe, cities, lat="_mlat", lon="_mlon").drop(
+        "_mlat", "_mlon", "city_timezone", "distance_km")
+    return zone_tagged(tagged)
 
 
 def with_calendar(zoned: DataFrame) -> DataFrame:
@@ -63,22 +68,26 @@ def zone_weekly_counts(zoned: DataFrame) -> DataFrame:
     """Per (month, week, zone): messages, reactions, subscriptions and registrations.
 
     A week that crosses a month boundary gives one row per month.  Rows of
-    unknown type count in no type column.  Registrations come from
-    :func:`user_registrations` and are merged with the counts by a union and
-    a second, tiny aggregation rather than a join, so the NULL zone needs no
-    special care.
+    unknown type count in no type column.  One scan feeds both parts: rows
+    are first reduced to (month, week, zone, user) groups holding the type
+    counts and each group's earliest event; the counts are summed from
+    those groups, and each user's registration is the earliest of its
+    groups (time, then the smallest non-NULL zone and type).  Both
+    aggregations combine map-side, so a very active user is never gathered
+    in one task.
     """
-    cal = with_calendar(zoned)
-    counts = cal.groupBy("month", "week", "zone_id").agg(
-        *_type_counts(), F.lit(0).cast("bigint").alias("registrations"))
-    regs = user_registrations(zoned).withColumns(
-        {"week": week_start("reg_date"), "month": month_start("reg_date")})
-    reg_counts = regs.groupBy("month", "week", "zone_id").agg(
-        F.lit(0).cast("bigint").alias("messages"), F.lit(0).cast("bigint").alias("reactions"),
-        F.lit(0).cast("bigint").alias("subscriptions"),
+    groups = with_calendar(zoned).groupBy("month", "week", "zone_id", "user_id").agg(
+        *_type_counts(),
+        F.min(F.struct("ts", F.col("zone_id").isNull().alias("n"), "zone_id", "month", "week")).alias("z"))
+    counts = groups.groupBy("month", "week", "zone_id").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("messages", "reactions", "subscriptions")],
+        F.lit(0).cast("bigint").alias("registrations"))
+    firsts = groups.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.min("z").alias("z"))
+    regs = firsts.groupBy(F.col("z.month").alias("month"), F.col("z.week").alias("week"),
+                          F.col("z.zone_id").alias("zone_id")).agg(
+        *[F.lit(0).cast("bigint").alias(c) for c in ("messages", "reactions", "subscriptions")],
         F.count(F.lit(1)).alias("registrations"))
-    both = counts.unionByName(reg_counts)
-    return both.groupBy("month", "week", "zone_id").agg(
+    return counts.unionByName(regs).groupBy("month", "week", "zone_id").agg(
         *[F.sum(c).cast("bigint").alias(c)
           for c in ("messages", "reactions", "subscriptions", "registrations")])
 

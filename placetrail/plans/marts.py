@@ -7,12 +7,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placetrail.functions.times import utc_to_local
 from placetrail.operators.activity import zone_mart_rows, zone_tagged, zone_weekly_counts, zoned_events
 from placetrail.operators.nearest import with_nearest_city
-from placetrail.operators.positions import current_city
+from placetrail.operators.positions import MESSAGE_ORDER
 from placetrail.operators.social import FRIEND_RADIUS_KM, friend_candidates, friend_mart_rows
-from placetrail.operators.timeline import (HOME_MIN_DAYS, city_stays, city_transitions, daily_presence,
-                                           home_city, last_event_local_time, user_routes)
+from placetrail.operators.timeline import (HOME_MIN_DAYS, city_stays, city_transitions, home_city,
+                                           located_timed, user_routes)
 from placetrail.sources.cities import load_cities, read_city_table
 from placetrail.sources.events import flatten_events, read_raw_events
 from placetrail.sources.tables import read_table, replace_table
@@ -37,20 +38,45 @@ def user_mart(enriched: DataFrame, min_days: int = HOME_MIN_DAYS) -> DataFrame:
 
     Current city uses messages only; stays, route and clock use located
     events of every type at their own positions.  Users without a stay of
-    ``min_days`` have their current city as home.  All four parts are
-    per-user aggregates, so the joins are between tables of one row per user.
+    ``min_days`` have their current city as home.
+
+    Two passes over the events: one aggregation to (user, city, day) rows
+    that also keep each day's latest message and latest event, from which
+    the current city, the stays and the clock follow; and the run detection
+    for the route, which needs event order.  All joins are between tables
+    of one row per user.
     """
-    current = current_city(enriched)
-    home = home_city(city_stays(daily_presence(enriched)), min_days)
+    days = user_city_days(enriched)
+    current = (days.where(F.col("last_message").isNotNull()).groupBy("user_id")
+               .agg(F.max("last_message").alias("m"))
+               .select("user_id", F.col("m.city_name").alias("act_city")))
+    clock = (days.groupBy("user_id").agg(F.max("last_event").alias("e"))
+             .select("user_id", utc_to_local("e.ts", "e.city_timezone").alias("local_time")))
+    presence = days.select("user_id", "city_name", "day", "last_ts", "events")
+    home = home_city(city_stays(presence), min_days)
     routes = user_routes(city_transitions(enriched))
-    clock = last_event_local_time(enriched)
     return (current.join(home.select("user_id", "home_city"), "user_id", "left")
             .join(routes, "user_id", "left")
-            .join(clock.select("user_id", "local_time"), "user_id", "left")
+            .join(clock, "user_id", "left")
             .select("user_id", "act_city", F.coalesce("home_city", "act_city").alias("home_city"),
                     "travel_count", "travel_array", "local_time"))
 
 
+def user_city_days(enriched: DataFrame) -> DataFrame:
+    """``daily_presence`` rows plus the day's latest located message and latest event there.
+
+    ``last_message`` orders messages as ``current_city`` does; ``last_event``
+    orders events as ``last_event_local_time`` does, so the maxima over a
+    user's day rows equal those over the user's events.
+    """
+    msg = F.col("event_type") == F.lit("message")
+    return (located_timed(enriched)
+            .groupBy("user_id", "city_name", F.to_date("ts").alias("day"))
+            .agg(F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("events"),
+                 F.max(F.when(msg, F.struct(*MESSAGE_ORDER, "city_name", "city_timezone"))).alias("last_message"),
+                 F.max(F.struct("ts", "city_name", "city_timezone")).alias("last_event")))
+
+
 def zone_mart(events: DataFrame, cities: DataFrame) -> DataFrame:
     """Weekly and monthly activity per zone from flat events (cities searched for messages only)."""
     return zone_mart_rows(zone_weekly_counts(zoned_events(events, cities)))

@@ -53,6 +53,10 @@ QUERY_FILES = {
     "contact_degree": "operators/social_contact_degree.sql",
     "late_arrival_report": "operators/quality_late_arrival_report.sql",
     "event_quality_report": "operators/quality_event_quality_report.sql",
+    "user_geo_mart": "plans/user_geo_mart.sql",
+    "zone_geo_mart": "plans/zone_geo_mart.sql",
+    "shared_channel_counts_nearby": "operators/social_friend_candidates.sql",
+    "uncontacted_channel_pairs": "operators/social_uncontacted_channel_pairs.sql",
 }
 
 

@@ -18,7 +18,23 @@ def read_raw_events(spark: SparkSession, path: str) -> DataFrame:
     Fields missing from a file read as NULL; fields not declared are not read.
     No filter is applied, so every job sees the full history.
     """
-    return spark.read.schema(RAW_EVENT_SCHEMA).parquet(path)
+    return spread(spark.read.schema(RAW_EVENT_SCHEMA).parquet(path))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Parallelism floor for the per-row work that follows a scan.
+
+    Parquet splits at row-group boundaries, so a feed stored as one large
+    row group is read by one task, and time parsing and city search would
+    then run on one core.  When a scan yields fewer partitions than the
+    cluster has cores, its rows are spread round-robin over that many
+    partitions.  A feed of many files already yields enough partitions and
+    is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def raw_event_columns(raw: DataFrame) -> DataFrame:
