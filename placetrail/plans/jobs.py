@@ -257,17 +257,18 @@ def zone_local_hourly_activity(spark, data_dir):
 
 def user_geo_mart(spark, data_dir):
     """The user mart, written as Parquet and read back."""
-    mart = marts.user_mart(enriched_events(spark, data_dir))
+    enriched = enriched_events(spark, data_dir)
     out = f"{run_folder(spark, 'marts')}/user"
-    marts.write_mart(mart, out)
+    marts.write_mart(marts.user_mart(enriched), out, shared=enriched)
     return read_table(spark, out).select(*marts.USER_MART_COLUMNS)
 
 
 def zone_geo_mart(spark, data_dir):
     """The zone mart, written as Parquet and read back."""
-    mart = marts.zone_mart(flat_events(spark, data_dir), valid_cities(spark, data_dir))
+    cities = valid_cities(spark, data_dir)
+    zoned = activity.zoned_events(flat_events(spark, data_dir), cities)
     out = f"{run_folder(spark, 'marts')}/zone"
-    marts.write_mart(mart, out)
+    marts.write_mart(activity.zone_mart_rows(activity.zone_weekly_counts(zoned)), out, shared=zoned)
     return read_table(spark, out)
 
 

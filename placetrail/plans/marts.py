@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,9 +94,21 @@ def friend_mart(events: DataFrame, cities: DataFrame, as_of: dt.datetime,
     return friend_mart_rows(friend_candidates(events, cities, km), as_of)
 
 
-def write_mart(df: DataFrame, path: str) -> int:
-    """Replace the mart at ``path`` as a whole and return the number of rows written."""
-    replace_table(df, path)
+def write_mart(df: DataFrame, path: str, shared: DataFrame | None = None) -> int:
+    """Replace the mart at ``path`` as a whole and return the number of rows written.
+
+    ``shared`` is an input that several branches of the mart's plan read
+    (the enriched events); it is kept on the executors (memory, spilling to
+    disk) for the duration of the write so that parsing and city search run
+    once, and released afterwards.
+    """
+    if shared is not None:
+        shared.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        replace_table(df, path)
+    finally:
+        if shared is not None:
+            shared.unpersist()
     return read_table(df.sparkSession, path).count()
 
 
