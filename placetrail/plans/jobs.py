@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placetrail.operators import activity, approx, nearest, positions, quality, social, timeline
+from placetrail.operators import activity, approx, hotspots, nearest, positions, quality, social, timeline
 from placetrail.operators.graph import connected_components
 from placetrail.plans import marts, reports, store
 from placetrail.session import run_folder, shared_dir, use_utc
@@ -467,6 +467,12 @@ def contact_components(spark, data_dir):
     return connected_components(social.contact_pairs(flat_events(spark, data_dir)))
 
 
+def message_hotspot_clusters(spark, data_dir):
+    """Dense clusters of message positions, with their nearest listed city."""
+    shared_dir(spark)
+    return hotspots.message_hotspot_clusters(flat_events(spark, data_dir), valid_cities(spark, data_dir))
+
+
 # ---- streaming -----------------------------------------------------------------------------
 
 def _stream_folder(spark, name: str) -> tuple[str, str]:

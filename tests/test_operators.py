@@ -184,3 +184,28 @@ def test_quarantine_and_clean_partition_the_feed(spark):
     r = quarantine_reason(raw)
     total, bad = raw.count(), r.where(F.col("reason").isNotNull()).count()
     assert r.where(F.col("reason").isNull()).count() + bad == total and bad > 0
+
+
+def test_hotspot_clusters_on_built_points(spark):
+    import datetime as dt
+    from placetrail.operators.hotspots import message_hotspot_clusters
+    rng = random.Random(3)
+    rows = []
+    # Two dense blobs about 300 km apart, and scattered single messages.
+    for blob, (la, lo) in enumerate([(10.0, 10.0), (12.0, 11.0)]):
+        for i in range(60):
+            rows.append((f"b{blob}u{i % 6}", la + rng.uniform(-0.003, 0.003), lo + rng.uniform(-0.003, 0.003)))
+    for i in range(30):
+        rows.append((f"n{i}", rng.uniform(-60, 60), rng.uniform(-170, 170)))
+    ts = dt.datetime(2026, 1, 1)
+    events = spark.createDataFrame(
+        [(u, "message", ts, la, lo, ts.date(), None, None, None, None, k) for k, (u, la, lo) in enumerate(rows)],
+        "user_id string, event_type string, ts timestamp_ntz, lat double, lon double, date date, "
+        "message_from bigint, message_to bigint, channel_id bigint, subscription_channel bigint, message_id bigint")
+    cities = spark.createDataFrame([(1, "Near", 10.0, 10.0, "UTC")],
+                                   "city_id int, city_name string, city_lat double, city_lon double, "
+                                   "city_timezone string")
+    got = message_hotspot_clusters(events, cities, cell_km=1.0, min_messages=5, min_users=3).collect()
+    assert len(got) == 2
+    assert sorted(r.messages for r in got)[0] >= 5 and sum(r.messages for r in got) <= 120
+    assert sorted(round(r.city_distance_km) for r in got)[0] == 0
