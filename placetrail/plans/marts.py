@@ -15,6 +15,7 @@ from placetrail.operators.positions import MESSAGE_ORDER
 from placetrail.operators.social import FRIEND_RADIUS_KM, friend_candidates, friend_mart_rows
 from placetrail.operators.timeline import (HOME_MIN_DAYS, city_stays, city_transitions, home_city,
                                            located_timed, user_routes)
+from placetrail.plans.layout import by_event_day
 from placetrail.sources.cities import load_cities, read_city_table
 from placetrail.sources.events import flatten_events, read_raw_events
 from placetrail.sources.tables import read_table, replace_table
@@ -124,8 +125,7 @@ def refresh_marts(spark: SparkSession, events_path: str, cities_path: str, out_d
     and ``out_dir/friend`` only when complete.  Returns (mart, rows).
     """
     events, cities = load_inputs(spark, events_path, cities_path)
-    replace_table(enrich(events, cities).withColumn("day", F.to_date("ts")), store_path,
-                  partition_by=["day"])
+    replace_table(by_event_day(enrich(events, cities)), store_path, partition_by=["day"])
     enriched = read_table(spark, store_path).drop("day")
     base = out_dir.rstrip("/")
     counts = [

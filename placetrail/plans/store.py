@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placetrail.plans.layout import by_event_day
 from placetrail.plans.marts import USER_MART_COLUMNS, user_mart
 from placetrail.sources.events import dedupe_raw_events, raw_event_columns
 from placetrail.sources.schemas import RAW_FLAT_COLUMNS
@@ -23,7 +24,7 @@ def write_enriched_store(enriched: DataFrame, path: str) -> DataFrame:
     Writing again replaces the whole table; a stopped write leaves the
     previous table readable (see :func:`replace_table`).
     """
-    replace_table(enriched.withColumn("day", F.to_date("ts")), path, partition_by=["day"])
+    replace_table(by_event_day(enriched), path, partition_by=["day"])
     cols = enriched.columns + ["day"]
     return read_table(enriched.sparkSession, path).select(*cols)
 
