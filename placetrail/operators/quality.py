@@ -16,18 +16,23 @@ QUALITY_ISSUES = ("no_actor", "bad_time", "unlocated", "bad_position", "unknown_
 
 
 def issue_flags(flat_raw: DataFrame) -> DataFrame:
-    """Adds one boolean column per row-level issue to rows of :func:`raw_event_columns`."""
-    ts = parse_utc_timestamp(F.col("ev_datetime"))
+    """Adds one boolean column per row-level issue to rows of :func:`raw_event_columns`.
+
+    The parsed time is produced once, through a one-row generator, so the
+    two flags that use it do not each carry a copy of the parser.
+    """
     t = F.col("event_type")
     both = F.col("lat").isNotNull() & F.col("lon").isNotNull()
-    return flat_raw.withColumns({
+    parsed = flat_raw.select("*", F.inline(F.array(F.struct(
+        parse_utc_timestamp(F.col("ev_datetime")).alias("_ts")))))
+    return parsed.withColumns({
         "no_actor": flat_actor_id().isNull(),
-        "bad_time": ts.isNull(),
+        "bad_time": F.col("_ts").isNull(),
         "unlocated": ~valid_position("lat", "lon"),
         "bad_position": both & ~valid_position("lat", "lon"),
         "unknown_type": t.isNull() | ~t.isin(*KNOWN_EVENT_TYPES),
-        "late": ts.isNotNull() & (F.to_date(ts) < F.col("date")),
-    })
+        "late": F.col("_ts").isNotNull() & (F.to_date("_ts") < F.col("date")),
+    }).drop("_ts")
 
 
 def event_quality_report(raw: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placetrail.operators import activity, approx, hotspots, nearest, positions, quality, social, timeline
+from placetrail.operators import routes as route_model
 from placetrail.operators.graph import connected_components
 from placetrail.plans import marts, reports, store
 from placetrail.session import run_folder, shared_dir, use_utc
@@ -473,6 +474,11 @@ def message_hotspot_clusters(spark, data_dir):
     return hotspots.message_hotspot_clusters(flat_events(spark, data_dir), valid_cities(spark, data_dir))
 
 
+def next_city_prediction(spark, data_dir):
+    """Each user's likely next city, from all users' past city transitions."""
+    return route_model.predict_next_city(timeline.city_transitions(enriched_events(spark, data_dir)))
+
+
 # ---- streaming -----------------------------------------------------------------------------
 
 def _stream_folder(spark, name: str) -> tuple[str, str]:

@@ -75,21 +75,27 @@ def flatten_events(raw: DataFrame) -> DataFrame:
     Positions are kept only when both coordinates are present, not NaN and in
     range; otherwise both become NULL and the row is unlocated.  Repeated raw
     rows stay repeated.
+
+    The derived columns leave through a one-row generator: a later filter on
+    them (``ts IS NOT NULL``, ``user_id IS NOT NULL``) stays above it instead
+    of being pushed down with a copy of the time parser inlined, while
+    filters on stored columns still reach the Parquet scan.
     """
     located = valid_position("lat", "lon")
-    return raw.select(
+    derived = F.struct(
         actor_id().alias("user_id"),
-        F.col("event_type"),
         parse_utc_timestamp(F.col("event.datetime")).alias("ts"),
         F.when(located, F.col("lat")).alias("lat"),
-        F.when(located, F.col("lon")).alias("lon"),
-        F.col("date"),
-        F.col("event.message_from").alias("message_from"),
-        F.col("event.message_to").alias("message_to"),
-        F.col("event.channel_id").alias("channel_id"),
-        F.col("event.subscription_channel").alias("subscription_channel"),
-        F.col("event.message_id").alias("message_id"),
-    )
+        F.when(located, F.col("lon")).alias("lon"))
+    stored = [F.col("event_type"), F.col("date"),
+              F.col("event.message_from").alias("message_from"),
+              F.col("event.message_to").alias("message_to"),
+              F.col("event.channel_id").alias("channel_id"),
+              F.col("event.subscription_channel").alias("subscription_channel"),
+              F.col("event.message_id").alias("message_id")]
+    return raw.select(*stored, F.inline(F.array(derived))).select(
+        "user_id", "event_type", "ts", "lat", "lon", "date", "message_from", "message_to",
+        "channel_id", "subscription_channel", "message_id")
 
 
 def parse_event_times(raw: DataFrame) -> DataFrame:

@@ -209,3 +209,19 @@ def test_hotspot_clusters_on_built_points(spark):
     assert len(got) == 2
     assert sorted(r.messages for r in got)[0] >= 5 and sum(r.messages for r in got) <= 120
     assert sorted(round(r.city_distance_km) for r in got)[0] == 0
+
+
+def test_next_city_model_and_held_out_accuracy(spark):
+    import datetime as dt
+    from placetrail.operators.routes import held_out_accuracy, predict_next_city
+    rows = []
+    # Made-up routes: five users go A -> B -> A -> B, one user A -> D.
+    for u in range(5):
+        for seq, (city, prev) in enumerate([("A", None), ("B", "A"), ("A", "B"), ("B", "A")], start=1):
+            rows.append((f"u{u}", seq, dt.datetime(2026, 1, seq), city, prev))
+    rows += [("x", 1, dt.datetime(2026, 1, 1), "A", None), ("x", 2, dt.datetime(2026, 1, 2), "D", "A")]
+    t = spark.createDataFrame(rows, "user_id string, seq long, ts timestamp_ntz, city_name string, prev_city string")
+    pred = {r.user_id: (r.last_city, r.next_city) for r in predict_next_city(t).collect()}
+    assert pred["x"] == ("D", None) and pred["u0"] == ("B", "A")
+    acc = held_out_accuracy(t).collect()[0]
+    assert acc.users == 6 and acc.correct == 5
