@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several queries return.
+"""Expected-result SQL (DuckDB dialect) stating what several queries return.
 
 Each query's SQL sits in a ``.sql`` file beside the operator that computes
 it, written in the plain, brute-force form (cross join and rank, channel
@@ -68,12 +68,12 @@ def _read(rel: str, subs: dict[str, str] | None = None) -> str:
     return "\n".join(lines).strip().rstrip(";")
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """Complete DuckDB query for ``name`` over the raw tables."""
     views = ",\n".join(f"{v} AS (\n{_read(f, s)}\n)" for v, f, s in _VIEWS)
     return f"WITH {views}\nSELECT * FROM (\n{_read(QUERY_FILES[name])}\n) AS q"
 
 
-def all_reference_sql() -> dict[str, str]:
-    """Reference SQL of every query that has one."""
-    return {name: reference_sql(name) for name in QUERY_FILES}
+def all_expected_sql() -> dict[str, str]:
+    """Expected-result SQL of every query that has one."""
+    return {name: expected_sql(name) for name in QUERY_FILES}

@@ -1,4 +1,4 @@
-"""Each query with reference SQL returns the same rows as that SQL run by DuckDB."""
+"""Each query with expected-result SQL returns the same rows as that SQL run by DuckDB."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from placetrail.plans import jobs
-from placetrail.reference_sql import QUERY_FILES, reference_sql
+from placetrail.expected_sql import QUERY_FILES, expected_sql
 from placetrail.sources.cities import CityListError
 from tests.conftest import data_root, rows_match
 
@@ -18,14 +18,14 @@ def duck_rows(folder: str, name: str):
     con.execute("SET TimeZone = 'UTC'")
     for table in ("geo_events", "geo_events_late", "geo_cities"):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
-    cur = con.execute(reference_sql(name))
+    cur = con.execute(expected_sql(name))
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
 
 
 @pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("name", sorted(QUERY_FILES))
-def test_query_matches_reference_sql(spark, dataset_dirs, name, dataset):
+def test_query_matches_expected_sql(spark, dataset_dirs, name, dataset):
     folder = dataset_dirs[dataset]
     cols, expected = duck_rows(folder, name)
     df = getattr(jobs, name)(spark, folder)
