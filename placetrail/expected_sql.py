@@ -57,6 +57,17 @@ QUERY_FILES = {
     "zone_geo_mart": "plans/zone_geo_mart.sql",
     "shared_channel_counts_nearby": "operators/social_friend_candidates.sql",
     "uncontacted_channel_pairs": "operators/social_uncontacted_channel_pairs.sql",
+    "event_local_times": "operators/event_local_times.sql",
+    "zone_local_hourly_activity": "operators/zone_local_hourly_activity.sql",
+    "city_distance_matrix": "sources/city_distance_matrix.sql",
+    "dedupe_raw_events": "sources/dedupe_raw_events.sql",
+    "read_raw_events": "sources/read_raw_events.sql",
+    "city_stay_stats": "plans/city_stay_stats.sql",
+    "top_travelers": "plans/top_travelers.sql",
+    "channel_city_audience": "operators/social_channel_city_audience.sql",
+    "top_channels_per_city": "operators/social_top_channels_per_city.sql",
+    "intercity_message_flows": "plans/intercity_message_flows.sql",
+    "user_city_changes_between": "plans/user_city_changes_between.sql",
 }
 
 
