@@ -84,8 +84,9 @@ def load_cities(raw: DataFrame) -> DataFrame:
     if stats["no_name"]:
         raise CityListError(f"{stats['no_name']} cities have no name")
     known = iana_zone_ids()
-    # Distinct zones are bounded by the list size checked above.
-    zones = [r[0] for r in cities.select("city_timezone").distinct().collect()]
+    # A valid list has at most as many distinct zones as the tz database; more means bad ones,
+    # so a bounded sample of them is enough to report.
+    zones = [r[0] for r in cities.select("city_timezone").distinct().limit(len(known) + 10).collect()]
     unknown = sorted(str(z) for z in zones if z not in known)
     if unknown:
         raise CityListError(f"unknown time zones: {', '.join(unknown[:10])}")
