@@ -29,7 +29,7 @@ from placetrail.llm.fingerprints import RangeHasher
 from placetrail.session import shared_dir
 
 WIDTH = 200
-GRAM = 32
+GRAM = 64
 CELL = 8
 _ROWS = "core bigint, whole bigint, owner bigint, at bigint"
 _SIGN = np.uint64(1 << 63)
