@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import json
 import mmap
+import re
 import tempfile
+from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -38,6 +40,9 @@ def _byte_letters() -> dict[str, int]:
     rest = [b for b in range(256) if b not in plain]
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
+# A faster cut that differs for rare characters only; good enough to count words.
+_ROUGH_WORDS = re.compile(r" ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+")
+
 
 class Tokenizer:
     """The merge rules and tokens of a tokenizer file's text."""
@@ -49,22 +54,25 @@ class Tokenizer:
         self.byte_ids = [0] * 256
         for letter, byte in letters.items():
             self.byte_ids[byte] = vocabulary[letter]
-        self.merges = {}
-        for rank, (a, b) in enumerate(spec["model"]["merges"]):
-            self.merges.setdefault((vocabulary[a], vocabulary[b]), (rank, vocabulary[a + b]))
+        rules = spec["model"]["merges"]
+        self.ranks = {(vocabulary[a], vocabulary[b]): rank for rank, (a, b) in reversed(list(enumerate(rules)))}
+        self.made = [vocabulary[a + b] for a, b in rules]
         self.token_bytes = {i: bytes(letters[c] for c in token) for token, i in vocabulary.items()}
         self.token_bytes |= {i: token.encode() for token, i in self.special.items()}
         self.cut = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
 
     def merge(self, word: bytes) -> list[int]:
         """Token ids of one word: the pair with the earliest rule merges first, the leftmost of equals."""
-        ids, rules = [self.byte_ids[b] for b in word], self.merges
-        while len(ids) > 1:
-            found = [(rule, i) for i, pair in enumerate(zip(ids, ids[1:])) if (rule := rules.get(pair))]
-            if not found:
-                break
-            (_, new), at = min(found)
-            ids[at:at + 2] = [new]
+        ids, rank, never = [self.byte_ids[b] for b in word], self.ranks.get, len(self.made)
+        waiting = [rank(pair, never) for pair in zip(ids, ids[1:])]
+        while waiting and (least := min(waiting)) != never:
+            at = waiting.index(least)
+            ids[at:at + 2] = [self.made[least]]
+            del waiting[at]
+            if at:
+                waiting[at - 1] = rank((ids[at - 1], ids[at]), never)
+            if at < len(waiting):
+                waiting[at] = rank((ids[at], ids[at + 1]), never)
         return ids
 
 
@@ -151,7 +159,7 @@ class _Memo(dict):
 
     def __missing__(self, word: str) -> bytes:
         raw = word.encode()
-        ids = self._known(raw) or np.array(self._merge(raw), np.int32).tobytes()
+        ids = self._known(raw) or array("i", self._merge(raw)).tobytes()
         if len(self) >= MEMO_WORDS:
             self.clear()
         self[word] = ids
@@ -188,7 +196,7 @@ def frequent_words(docs: DataFrame, count: int = LEXICON_WORDS) -> list[str]:
         for batch in batches:
             seen: Counter[str] = Counter()
             for text in batch.column("text").to_pylist():
-                seen.update(WORDS.findall(text or ""))
+                seen.update(_ROUGH_WORDS.findall(text or ""))
             least = max(2, FREQUENT_SHARE * seen.total())
             often = [(w, n) for w, n in seen.items() if n >= least]
             yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in often], pa.string()),
@@ -239,8 +247,9 @@ def decode_ids(encoded: DataFrame, description: str) -> DataFrame:
         known = _tokenizer(shared.value).token_bytes
         for batch in batches:
             ids = batch.column("ids")
-            texts = [b"".join(map(known.__getitem__, ids[i].values.to_numpy(zero_copy_only=False).tolist() if ids[i].is_valid else ()))
-                     .decode("utf-8", "replace") for i in range(len(ids))]
+            flat, bounds = ids.flatten().to_numpy(zero_copy_only=False), np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()])
+            texts = [b"".join(map(known.__getitem__, flat[a:b].tolist())).decode("utf-8", "replace")
+                     for a, b in zip(bounds[:-1], bounds[1:])]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
