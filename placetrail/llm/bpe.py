@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import json
 import mmap
-import re
 import tempfile
 from array import array
 from collections import Counter
@@ -28,7 +27,7 @@ LEXICON_WORDS = 50_000
 # A word belongs to the candidates of the lexicon where it makes up this share of a batch's words.
 FREQUENT_SHARE = 1e-5
 # Words kept ready per Python worker.
-MEMO_WORDS = 400_000
+MEMO_WORDS = 500_000
 # How byte-level tokenizers cut text before merging.
 WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
@@ -40,9 +39,6 @@ def _byte_letters() -> dict[str, int]:
     rest = [b for b in range(256) if b not in plain]
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
-# A faster cut that differs for rare characters only; good enough to count words.
-_ROUGH_WORDS = re.compile(r" ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+")
-
 
 class Tokenizer:
     """The merge rules and tokens of a tokenizer file's text."""
@@ -152,15 +148,22 @@ class Lexicon:
 
 
 class _Memo(dict):
-    """Packed ids by word, filled from the lexicon or by merging."""
+    """Packed ids by word, filled from the lexicon or by merging.
+
+    When half of MEMO_WORDS are new, they become the older half, and of the
+    older ones only those asked for again stay.
+    """
 
     def __init__(self, tokenizer: Tokenizer, lexicon: Lexicon):
-        self._merge, self._known = tokenizer.merge, lexicon.get
+        self._merge, self._known, self._older = tokenizer.merge, lexicon.get, {}
 
     def __missing__(self, word: str) -> bytes:
-        raw = word.encode()
-        ids = self._known(raw) or array("i", self._merge(raw)).tobytes()
-        if len(self) >= MEMO_WORDS:
+        ids = self._older.get(word)
+        if ids is None:
+            raw = word.encode()
+            ids = self._known(raw) or array("i", self._merge(raw)).tobytes()
+        if len(self) >= MEMO_WORDS // 2:
+            self._older = dict(self)
             self.clear()
         self[word] = ids
         return ids
@@ -189,18 +192,21 @@ def frequent_words(docs: DataFrame, count: int = LEXICON_WORDS) -> list[str]:
     """The most frequent words of all texts, ``count`` at most.
 
     Every batch of documents reports the words that reach FREQUENT_SHARE in
-    it.  A word with that share of the corpus reaches it in some batch.
+    it.  A word with that share of the corpus reaches it in some batch.  Only
+    those are then cut as the tokenizer cuts them, each with a blank before it.
     """
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen: Counter[str] = Counter()
             for text in batch.column("text").to_pylist():
-                seen.update(_ROUGH_WORDS.findall(text or ""))
-            least = max(2, FREQUENT_SHARE * seen.total())
-            often = [(w, n) for w, n in seen.items() if n >= least]
-            yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in often], pa.string()),
-                                              pa.array([n for _, n in often], pa.int64())], ["word", "n"])
+                seen.update((text or "").split())
+            least, often = max(2, FREQUENT_SHARE * seen.total()), Counter()
+            for run, n in seen.items():
+                if n >= least:
+                    for word in WORDS.findall(f" {run}"):
+                        often[word] += n
+            yield pa.RecordBatch.from_arrays([pa.array(often, pa.string()), pa.array(often.values(), pa.int64())], ["word", "n"])
 
     counts = docs.select("text").mapInArrow(words, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
     return [r.word for r in counts.orderBy(F.desc("n"), "word").limit(count).collect()]
