@@ -25,11 +25,16 @@ SPELLINGS = (
 )
 
 
-def canonical(text: Column) -> Column:
-    """Lower-case words with one blank between them, without copyright lines and in one spelling."""
-    plain = F.regexp_replace(F.lower(text), r"(?m)^[^a-z\n]*(?:copyright (?:\(c\)|©|[0-9])|\(c\)|©|all rights reserved)[^\n]*$", " ")
-    plain = F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
-    return reduce(lambda t, pair: F.replace(t, F.lit(pair[0]), F.lit(pair[1])), SPELLINGS, plain)
+def _plain(text: Column) -> Column:
+    """Lower-case words, blanks and line breaks, without copyright lines."""
+    kept = F.regexp_replace(F.lower(text), r"(?m)^[^a-z\n]*(?:copyright (?:\(c\)|©|[0-9])|\(c\)|©|all rights reserved)[^\n]*$", " ")
+    return F.regexp_replace(kept, r"[^\p{L}\p{N}\n]+", " ")
+
+
+def _canonical(plain: Column) -> Column:
+    """Plain text in one spelling, with one blank between words."""
+    form = F.trim(F.regexp_replace(plain, r"\s+", " "))
+    return reduce(lambda t, pair: F.replace(t, F.lit(pair[0]), F.lit(pair[1])), SPELLINGS, form)
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
@@ -45,10 +50,15 @@ def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     match nothing; a NULL text has no match.  Known texts with equal forms
     are all reported.  Repeated rows give repeated matches.
     """
-    digests = known.select("licence", canonical(F.col("text")).alias("form")).where("form <> ''").select(
-        "licence", F.md5("form").alias("digest")).distinct()
-    whole = docs.select("doc_id", F.lit(0).alias("line"), F.col("text").alias("part"))
-    lines = (docs.where("text LIKE '%\n%'").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "part"))
-             .withColumn("line", F.col("line") + 1))
-    forms = whole.unionByName(lines).select("doc_id", "line", canonical(F.col("part")).alias("form")).where("form <> ''")
-    return forms.select("doc_id", "line", F.md5("form").alias("digest")).join(digests, "digest").select("doc_id", "licence", "line")
+    digests = known.select("licence", _canonical(_plain(F.col("text"))).alias("form")).where("form <> ''").select(
+        "licence", F.md5("form").alias("digest"), F.length("form").alias("size")).distinct()
+    # No spelling doubles a text's length, so a part twice as long as every known form equals none of them.
+    longest = 2 * (digests.agg(F.max("size")).first()[0] or 0)
+    plain = docs.select("doc_id", _plain(F.col("text")).alias("plain"))
+    lines = F.transform(F.split("plain", "\n"), lambda part, i: F.struct((i + 1).alias("line"), part.alias("part")))
+    whole = F.array(F.struct(F.lit(0).alias("line"), F.col("plain").alias("part")))
+    parts = plain.select("doc_id", F.inline(F.filter(
+        F.when(F.contains("plain", F.lit("\n")), F.concat(whole, lines)).otherwise(whole),
+        lambda p: F.length(p["part"]).between(1, longest))))
+    forms = parts.select("doc_id", "line", F.md5(_canonical(F.col("part"))).alias("digest"))
+    return forms.join(digests, "digest").select("doc_id", "licence", "line")
