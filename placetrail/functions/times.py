@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Readable event-time text: date, a space or 'T', time with an optional
 # fraction of 1 to 6 digits, then optionally 'Z' or a +HH:MM / -HH:MM offset.
 EVENT_TIME_PATTERN = (
-    r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(Z|[+-]\d{2}:\d{2})?$")
+    r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(Z|[+-]\d{2}:\d{2})?\z")
 
 
 def parse_utc_timestamp(text) -> Column:
@@ -32,7 +32,7 @@ def parse_utc_timestamp(text) -> Column:
     off_h = F.substring(zone, 2, 2).try_cast("int")
     off_m = F.substring(zone, 5, 2).try_cast("int")
     offset_min = F.when(zone_len < 6, F.lit(0)).when(
-        (off_h <= 18) & (off_m <= 59), sign * (off_h * 60 + off_m))
+        (off_h <= 23) & (off_m <= 59), sign * (off_h * 60 + off_m))
     utc = wall.try_cast("timestamp_ntz") - F.make_dt_interval(mins=offset_min)
     return F.when((n > 0) & offset_min.isNotNull(), utc)
 

@@ -11,8 +11,8 @@ from placetrail.operators.social import subscriptions
 # percentile_approx accuracy: rank error at most 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
 
-# Users sampled for the distinct shared-channel pair estimate.
-PAIR_SAMPLE_USERS = 20_000
+# Sketch size for distinct counts: 2**12 registers, a standard error of about 1.6 %.
+SKETCH_BITS = 12
 
 
 def approx_city_distance_quantiles(enriched: DataFrame) -> DataFrame:
@@ -31,36 +31,20 @@ def approx_stay_length_quantiles(stays: DataFrame) -> DataFrame:
         F.col("q")[1].cast("int").alias("p90_days"))
 
 
-def approx_shared_channel_pair_count(events: DataFrame, sample_users: int = PAIR_SAMPLE_USERS,
-                                     heavy_channels: int = 50) -> DataFrame:
+def approx_shared_channel_pair_count(events: DataFrame) -> DataFrame:
     """Upper bound and estimate of distinct user pairs sharing a channel.
 
-    ``pairs_upper`` sums ``n(n-1)/2`` over channels (exact).  ``pairs_est``
-    is half the sum of each user's number of distinct co-subscribers, a
-    Horvitz-Thompson estimate over a sample: users with at least
-    ``heavy_channels`` subscriptions are always measured; the others are
-    sampled by a hash of their id with probability ``p`` and weighted
-    ``1/p``.  ``p`` is chosen so that about ``sample_users`` users are
-    measured, so the cost stays flat as the feed grows; small feeds are
-    measured in full.
+    ``pairs_upper`` sums ``n(n-1)/2`` over channels (exact).  ``pairs_est`` is
+    half the sum of each user's number of distinct co-subscribers.  Every
+    channel has one HyperLogLog sketch of its subscribers; a user's sketch is
+    the union of those of their channels, so no pair is ever built.
     """
     subs = subscriptions(events)
-    per_channel = subs.groupBy("channel_id").agg(F.count(F.lit(1)).alias("n"))
-    degree = subs.groupBy("user_id").agg(F.count(F.lit(1)).alias("k"))
-    light_users = degree.where(F.col("k") < heavy_channels).count()
-    p = min(1.0, sample_users / light_users) if light_users else 1.0
-    bucket = F.pmod(F.xxhash64("user_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    heavy = F.col("k") >= heavy_channels
-    chosen = degree.where(heavy | (bucket < F.lit(p))).select(
-        "user_id", F.when(heavy, F.lit(1.0)).otherwise(F.lit(1.0 / p)).alias("w"))
-    mine = subs.join(chosen, "user_id")
-    others = subs.select(F.col("user_id").alias("other"), "channel_id")
-    partners = (mine.join(others, "channel_id").where(F.col("other") != F.col("user_id"))
-                .select("user_id", "w", "other").distinct())
-    n = F.col("n")
-    contributions = per_channel.select((n * (n - 1) / 2).cast("bigint").alias("u"),
-                                       F.lit(0.0).alias("w")).unionByName(
-        partners.select(F.lit(0).cast("bigint").alias("u"), "w"))
-    return contributions.agg(
-        F.coalesce(F.sum("u"), F.lit(0)).cast("bigint").alias("pairs_upper"),
-        F.coalesce(F.round(F.sum("w") / 2), F.lit(0)).cast("bigint").alias("pairs_est"))
+    channels = subs.groupBy("channel_id").agg(F.count(F.lit(1)).alias("n"),
+                                              F.hll_sketch_agg("user_id", F.lit(SKETCH_BITS)).alias("sketch"))
+    partners = (subs.join(channels.select("channel_id", "sketch"), "channel_id").groupBy("user_id")
+                .agg((F.hll_sketch_estimate(F.hll_union_agg("sketch")) - 1).alias("partners")))
+    parts = channels.select(F.expr("n * (n - 1) div 2").alias("u"), F.lit(0).alias("p")).unionByName(
+        partners.select(F.lit(0).cast("bigint").alias("u"), F.col("partners").alias("p")))
+    return parts.agg(F.coalesce(F.sum("u"), F.lit(0)).cast("bigint").alias("pairs_upper"),
+                     F.coalesce(F.round(F.sum("p") / 2), F.lit(0)).cast("bigint").alias("pairs_est"))

@@ -85,7 +85,9 @@ def load_cities(spark, data_dir):
 
 def sample_events(spark, data_dir, fraction: float = 1.0, seed: int = 42):
     """Reproducible Bernoulli sample of flat events."""
-    return event_source.sample_events(flat_events(spark, data_dir), fraction, seed)
+    use_utc(spark)
+    return event_source.flatten_events(
+        event_source.sample_raw_events(spark, table_path(data_dir, EVENTS), fraction, seed))
 
 
 def dedupe_raw_events(spark, data_dir):
@@ -256,38 +258,48 @@ def zone_local_hourly_activity(spark, data_dir):
 
 # ---- marts ---------------------------------------------------------------------------
 
-def user_geo_mart(spark, data_dir):
-    """The user mart, written as Parquet and read back."""
-    enriched = enriched_events(spark, data_dir)
-    out = f"{run_folder(spark, 'marts')}/user"
-    marts.write_mart(marts.user_mart(enriched), out, shared=enriched)
+def _sampled_events(spark, data_dir, fraction: float, seed: int) -> DataFrame:
+    """Flat events, or a repeatable part of them for a trial run."""
+    return sample_events(spark, data_dir, fraction, seed) if fraction < 1 else flat_events(spark, data_dir)
+
+
+def user_geo_mart(spark, data_dir, out_dir: str | None = None, min_days: int = timeline.HOME_MIN_DAYS,
+                  fraction: float = 1.0, seed: int = 42):
+    """The user mart, written as Parquet and read back.
+
+    It replaces the mart in ``out_dir``; without one it goes to a new folder.
+    ``fraction`` below 1 builds it from a sample of the events.
+    """
+    enriched = nearest.nearest_city(_sampled_events(spark, data_dir, fraction, seed), valid_cities(spark, data_dir))
+    out = f"{out_dir or run_folder(spark, 'marts')}/user"
+    marts.write_mart(marts.user_mart(enriched, min_days), out, shared=enriched)
     return read_table(spark, out).select(*marts.USER_MART_COLUMNS)
 
 
-def zone_geo_mart(spark, data_dir):
-    """The zone mart, written as Parquet and read back."""
-    cities = valid_cities(spark, data_dir)
-    zoned = activity.zoned_events(flat_events(spark, data_dir), cities)
-    out = f"{run_folder(spark, 'marts')}/zone"
+def zone_geo_mart(spark, data_dir, out_dir: str | None = None, fraction: float = 1.0, seed: int = 42):
+    """The zone mart, written as Parquet and read back; parameters as in :func:`user_geo_mart`."""
+    zoned = activity.zoned_events(_sampled_events(spark, data_dir, fraction, seed), valid_cities(spark, data_dir))
+    out = f"{out_dir or run_folder(spark, 'marts')}/zone"
     marts.write_mart(activity.zone_mart_rows(activity.zone_weekly_counts(zoned)), out, shared=zoned)
     return read_table(spark, out)
 
 
-def friend_recommendation_mart(spark, data_dir):
-    """The friend mart, written as Parquet and read back."""
-    cities = valid_cities(spark, data_dir)
-    mart = marts.friend_mart(flat_events(spark, data_dir), cities, _run_time())
-    out = f"{run_folder(spark, 'marts')}/friend"
+def friend_recommendation_mart(spark, data_dir, out_dir: str | None = None, km: float = marts.FRIEND_RADIUS_KM,
+                               as_of: dt.datetime | None = None, fraction: float = 1.0, seed: int = 42):
+    """The friend mart within ``km``, stamped ``as_of`` (now by default); other parameters as in :func:`user_geo_mart`."""
+    mart = marts.friend_mart(_sampled_events(spark, data_dir, fraction, seed), valid_cities(spark, data_dir),
+                             as_of or _run_time(), km)
+    out = f"{out_dir or run_folder(spark, 'marts')}/friend"
     marts.write_mart(mart, out)
     return read_table(spark, out)
 
 
-def refresh_geo_marts(spark, data_dir):
+def refresh_geo_marts(spark, data_dir, out_dir: str | None = None, as_of: dt.datetime | None = None):
     """Daily rebuild of all three marts from one enrichment; row counts per mart."""
     use_utc(spark)
-    work = run_folder(spark, "refresh")
+    work = out_dir or run_folder(spark, "refresh")
     return marts.refresh_marts(spark, table_path(data_dir, EVENTS), table_path(data_dir, CITIES),
-                               f"{work}/marts", f"{work}/enriched", _run_time())
+                               f"{work}/marts", f"{work}/enriched", as_of or _run_time())
 
 
 def enriched_events_store(spark, data_dir):

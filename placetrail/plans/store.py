@@ -11,11 +11,11 @@ from placetrail.plans.layout import by_event_day
 from placetrail.plans.marts import USER_MART_COLUMNS, user_mart
 from placetrail.sources.events import dedupe_raw_events, raw_event_columns
 from placetrail.sources.schemas import RAW_FLAT_COLUMNS
-from placetrail.sources.tables import (path_exists, read_table, remove_own_folder, replace_table,
-                                       swap_in)
+from placetrail.sources.tables import (current_version, move_in, read_table, remove_own_folder,
+                                       replace_table)
 
-# Sub-folder prefix of one delivery inside the raw store.
-DELIVERY_PREFIX = "delivery="
+# Partition column that keeps the deliveries of a raw store apart.
+DELIVERY = "delivery"
 
 
 def write_enriched_store(enriched: DataFrame, path: str) -> DataFrame:
@@ -53,30 +53,37 @@ def merge_delivery_rows(spark: SparkSession, store_path: str, rows: DataFrame) -
 
     The store is a Parquet table of delivery folders.  New rows are found
     with a left anti join on all columns (NULL equal to NULL), written in
-    full to a staging folder, then renamed into the store in one step, so a
-    merge stopped midway leaves the store as it was and can simply be rerun.
+    full to a staging folder, then renamed into the store's current version
+    in one step, so a merge stopped midway leaves the store as it was and can simply be rerun.
     Merging the same rows again adds nothing.  New rows are sorted by load
     date within each file, so later merges can skip row groups by date.
     """
     incoming = rows.select(*RAW_FLAT_COLUMNS).distinct()
-    if path_exists(spark, store_path):
+    version = current_version(spark, store_path)
+    if version:
         stored = read_raw_store(spark, store_path)
         incoming = incoming.join(stored, _row_equal(incoming, stored), "left_anti")
+    else:
+        _start_store(store_path, incoming.limit(0))
+        version = current_version(spark, store_path)
     stamp = uuid.uuid4().hex[:16]
-    staging = f"{store_path.rstrip('/')}.staging-{stamp}"
+    staging = f"{store_path.rstrip('/')}/_staging-{stamp}"
     incoming.sortWithinPartitions("date").write.mode("errorifexists").parquet(staging)
     added = spark.read.parquet(staging).count()
     if added:
-        swap_in(spark, staging, f"{store_path.rstrip('/')}/{DELIVERY_PREFIX}{stamp}")
+        move_in(spark, staging, f"{version}/{DELIVERY}={stamp}")
     else:
         remove_own_folder(spark, staging)
     return added
 
 
+def _start_store(store_path: str, rows: DataFrame) -> None:
+    replace_table(rows.withColumn(DELIVERY, F.lit("initial")), store_path, partition_by=[DELIVERY])
+
+
 def create_raw_store(spark: SparkSession, store_path: str, feed_raw: DataFrame) -> None:
-    """Start a store from a feed, keeping one row per distinct raw row."""
-    replace_table(dedupe_raw_events(feed_raw).select(*RAW_FLAT_COLUMNS),
-                  f"{store_path.rstrip('/')}/{DELIVERY_PREFIX}initial")
+    """Start a store from a feed, one row per distinct raw row, replacing any store at the path."""
+    _start_store(store_path, dedupe_raw_events(feed_raw).select(*RAW_FLAT_COLUMNS))
 
 
 def upsert_user_mart(stored_mart: DataFrame, refreshed: DataFrame, touched: DataFrame) -> DataFrame:

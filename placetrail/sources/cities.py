@@ -2,47 +2,43 @@
 
 from __future__ import annotations
 
-import zoneinfo
-from functools import lru_cache
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placetrail.functions.geo import haversine_km
 from placetrail.sources.schemas import CITY_COLUMNS, RAW_CITY_SCHEMA
 
-# A city list is a dimension table.  Lists up to this size are validated and
-# handled in one piece; nearest-city search switches to a grid join beyond
-# a much smaller size (see operators.nearest).
-MAX_CITY_ROWS = 1_000_000
-# The all-pairs distance matrix is only built for lists up to this size.
-MAX_MATRIX_CITIES = 10_000
+# Decimal text: digits with at most one point or comma, and an optional exponent.
+DECIMAL = r"^[+-]?(?:[0-9]+(?:[.,][0-9]*)?|[.,][0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 
 class CityListError(ValueError):
     """The city list cannot be used: empty, bad coordinates or unknown zones."""
 
 
-@lru_cache(maxsize=1)
-def iana_zone_ids() -> frozenset[str]:
-    """The IANA time-zone ids known to the tz database installed with Python."""
-    return frozenset(zoneinfo.available_timezones())
+def iana_zone_ids(spark: SparkSession) -> frozenset[str]:
+    """The IANA time-zone ids that Spark can convert times with."""
+    return frozenset(spark.sparkContext._jvm.java.time.ZoneId.getAvailableZoneIds())
 
 
 def read_city_table(spark: SparkSession, path: str) -> DataFrame:
     """The raw city list, every cell as text.
 
     Parquet is read under the declared schema; a ``.csv`` path is read as a
-    ``;``-separated file with a header, also without type inference.
+    ``;``-separated file by the names in its header, in any order; a file
+    without an ``id`` column gives NULL ids.
     """
     if path.lower().endswith(".csv"):
-        return spark.read.schema(RAW_CITY_SCHEMA).csv(path, sep=";", header=True)
+        raw = spark.read.csv(path, sep=";", header=True, inferSchema=False)
+        raw = raw if "id" in raw.columns else raw.withColumn("id", F.lit(None).cast("string"))
+        return raw.select("id", "city", "lat", "lng", "timezone")
     return spark.read.schema(RAW_CITY_SCHEMA).parquet(path)
 
 
 def parse_decimal(text: Column) -> Column:
     """Decimal text with a point or a comma, surrounding blanks allowed; NULL if unreadable."""
-    return F.regexp_replace(F.trim(text), ",", ".").try_cast("double")
+    plain = F.trim(text)
+    return F.when(plain.rlike(DECIMAL), F.replace(plain, F.lit(","), F.lit(".")).try_cast("double"))
 
 
 def typed_cities(raw: DataFrame) -> DataFrame:
@@ -73,17 +69,12 @@ def load_cities(raw: DataFrame) -> DataFrame:
     stats = cities.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(bad_centre(F.col("city_lat"), F.col("city_lon"))).alias("bad_centres"),
-        F.count_if(F.col("city_name").isNull() | (F.col("city_name") == "")).alias("no_name"),
     ).collect()[0]
     if stats["rows"] == 0:
         raise CityListError("the city list is empty")
-    if stats["rows"] > MAX_CITY_ROWS:
-        raise CityListError(f"the city list has {stats['rows']} rows, over {MAX_CITY_ROWS}")
     if stats["bad_centres"]:
         raise CityListError(f"{stats['bad_centres']} cities have a missing or invalid centre")
-    if stats["no_name"]:
-        raise CityListError(f"{stats['no_name']} cities have no name")
-    known = iana_zone_ids()
+    known = iana_zone_ids(raw.sparkSession)
     # A valid list has at most as many distinct zones as the tz database; more means bad ones,
     # so a bounded sample of them is enough to report.
     zones = [r[0] for r in cities.select("city_timezone").distinct().limit(len(known) + 10).collect()]
@@ -119,7 +110,7 @@ def city_dictionary_issues(raw: DataFrame, close_km: float = 10.0) -> DataFrame:
         "name_rows": F.count(F.lit(1)).over(Window.partitionBy("city_name")),
         "bad_coords": bad_centre(F.col("city_lat"), F.col("city_lon")),
     })
-    zones = spark.createDataFrame([(z,) for z in sorted(iana_zone_ids())], "zone string")
+    zones = spark.createDataFrame([(z,) for z in sorted(iana_zone_ids(spark))], "zone string")
     rows = rows.join(F.broadcast(zones), rows["city_timezone"] == zones["zone"], "left")
     located = rows.where(~F.col("bad_coords")).select(
         "city_name", "row_no", "city_lat", "city_lon")
@@ -161,18 +152,14 @@ def city_distance_matrix(cities: DataFrame) -> DataFrame:
     """Great-circle distances between all ordered pairs of different city rows.
 
     Rows are numbered 1.. in the order of name, latitude, longitude.  The
-    list is a validated dimension (see :data:`MAX_CITY_ROWS`), and the output
-    is every pair by definition, so this is a bounded nested-loop join.
+    output is every pair by definition.
     """
-    rows = cities.count()
-    if rows > MAX_MATRIX_CITIES:
-        raise CityListError(f"{rows} cities give too many pairs for a full matrix")
     order = Window.orderBy("city_name", "city_lat", "city_lon", "city_timezone", "city_id")
     numbered = cities.withColumn("row", F.row_number().over(order))
     a = numbered.select(F.col("row").alias("from_row"), F.col("city_name").alias("from_city"),
                         F.col("city_lat").alias("lat1"), F.col("city_lon").alias("lon1"))
     b = numbered.select(F.col("row").alias("to_row"), F.col("city_name").alias("to_city"),
                         F.col("city_lat").alias("lat2"), F.col("city_lon").alias("lon2"))
-    return (a.join(F.broadcast(b), F.col("from_row") != F.col("to_row"))
+    return (a.join(b, F.col("from_row") != F.col("to_row"))
             .select(F.col("from_row").cast("int"), F.col("to_row").cast("int"), "from_city",
                     "to_city", haversine_km("lat1", "lon1", "lat2", "lon2").alias("distance_km")))

@@ -105,13 +105,18 @@ def parse_event_times(raw: DataFrame) -> DataFrame:
                       ts.isNotNull().alias("ok"))
 
 
-def sample_events(events: DataFrame, fraction: float = 1.0, seed: int | None = None) -> DataFrame:
-    """Bernoulli sample of rows (not users); every row is kept when ``fraction >= 1``."""
-    if fraction >= 1.0:
-        return events
-    if fraction <= 0.0:
-        return events.limit(0)
-    return events.sample(withReplacement=False, fraction=fraction, seed=seed)
+def sample_raw_events(spark: SparkSession, path: str, fraction: float = 1.0, seed: int = 42) -> DataFrame:
+    """Independent sample of the feed's rows (not users); every row is kept when ``fraction >= 1``.
+
+    A row is drawn by a hash of the seed, its file and its place in the file,
+    so the same seed gives the same rows however the scan is split, and
+    repeated rows are drawn independently.
+    """
+    rows = spark.read.schema(RAW_EVENT_SCHEMA).parquet(path)
+    if fraction < 1.0:
+        draw = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1 << 40))
+        rows = rows.where(draw < F.lit(int(max(fraction, 0.0) * (1 << 40))))
+    return spread(rows)
 
 
 def dedupe_raw_events(raw: DataFrame) -> DataFrame:

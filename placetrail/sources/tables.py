@@ -1,19 +1,21 @@
 """Writing tables so that a failed or stopped write never damages the previous version.
 
-A new version is written in full to a staging folder beside the table, then
-swapped in with two renames on the table's file system.  Readers see the old
-or the new version, never a partial one.  The displaced version is kept
-beside the table as ``<table>.replaced-<stamp>`` so that a bad run can be
-rolled back; pruning old versions is left to the storage retention policy.
+A table is a folder of versions.  A new version is written in full to its own
+sub-folder and counts from the moment its marker file exists, which is one
+atomic step.  Readers take the newest version with a marker, so at any time
+they see a whole table, the old or the new one.  Earlier versions stay for
+rolling back; pruning them is left to the storage retention policy.
 """
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_VERSION = "version-"
+_MARKER = "_published"
+
 
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -22,61 +24,66 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return fs, hpath, jvm
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    """Names of all version folders, complete or not, oldest first."""
     fs, hpath, _ = _hadoop_fs(spark, path)
-    return bool(fs.exists(hpath))
+    if not fs.exists(hpath):
+        return []
+    return sorted(n for s in fs.listStatus(hpath) if (n := s.getPath().getName()).startswith(_VERSION))
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest complete version of the table at ``path``; None if there is none."""
+    base = path.rstrip("/")
+    for name in reversed(_versions(spark, base)):
+        fs, marker, _ = _hadoop_fs(spark, f"{base}/{name}/{_MARKER}")
+        if fs.exists(marker):
+            return f"{base}/{name}"
+    return None
 
 
-def _stamp() -> str:
-    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when the table at ``path`` has a complete version."""
+    return current_version(spark, path) is not None
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as Parquet at ``path``, replacing any previous version as a whole.
 
     Returns ``path``.  If the write fails, the previous version is untouched
-    and the incomplete staging folder (made by this call) is removed.
+    and the incomplete version folder (made by this call) is removed.
     """
-    spark = df.sparkSession
-    base = path.rstrip("/")
-    stamp = _stamp()
-    staging = f"{base}.staging-{stamp}"
+    spark, base = df.sparkSession, path.rstrip("/")
+    last = _versions(spark, base)[-1:]
+    number = int(last[0].split("-")[1]) + 1 if last else 1
+    folder = f"{base}/{_VERSION}{number:010d}-{uuid.uuid4().hex[:8]}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     try:
-        writer.parquet(staging)
+        writer.parquet(folder)
     except Exception:
-        fs, hstaging, _ = _hadoop_fs(spark, staging)
-        if fs.exists(hstaging):
-            fs.delete(hstaging, True)
+        remove_own_folder(spark, folder)
         raise
-    swap_in(spark, staging, base, stamp)
+    fs, marker, _ = _hadoop_fs(spark, f"{folder}/{_MARKER}")
+    fs.create(marker).close()
     return base
 
 
-def swap_in(spark: SparkSession, staging: str, path: str, stamp: str | None = None) -> None:
-    """Make the complete folder ``staging`` the table at ``path``."""
-    fs, hpath, jvm = _hadoop_fs(spark, path)
-    hstaging = jvm.org.apache.hadoop.fs.Path(staging)
-    parent = hpath.getParent()
-    if parent is not None and not fs.exists(parent):
-        fs.mkdirs(parent)
-    if fs.exists(hpath):
-        replaced = jvm.org.apache.hadoop.fs.Path(f"{path}.replaced-{stamp or _stamp()}")
-        if not fs.rename(hpath, replaced):
-            raise OSError(f"could not move the previous version of {path} aside")
-    if not fs.rename(hstaging, hpath):
-        raise OSError(f"could not move the new version into {path}")
+def move_in(spark: SparkSession, staging: str, target: str) -> None:
+    """Rename the complete folder ``staging`` to ``target``, which must not exist yet."""
+    fs, hstaging, jvm = _hadoop_fs(spark, staging)
+    if not fs.rename(hstaging, jvm.org.apache.hadoop.fs.Path(target)):
+        raise OSError(f"could not move {staging} to {target}")
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table written by :func:`replace_table`."""
-    return spark.read.parquet(path)
+    """Read the current version of a table; a plain Parquet folder is read as it is."""
+    return spark.read.parquet(current_version(spark, path) or path)
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder that the calling job created itself in this run."""
+    """Delete a folder that the calling job created itself in this run."""
     fs, hpath, _ = _hadoop_fs(spark, path)
     if fs.exists(hpath):
         fs.delete(hpath, True)
