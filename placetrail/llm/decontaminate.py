@@ -102,7 +102,7 @@ def _finder(shared):
                 here = np.unique(_rolling(words))
                 low, high = np.searchsorted(seeds, here, "left"), np.searchsorted(seeds, here, "right")
                 for k in sorted({int(o) for a, b in zip(low[high > low], high[high > low]) for o in owner[a:b]}):
-                    tiles = [t for t in tile(items[k], words)]
+                    tiles = tile(items[k], words)
                     covered = sum(size for *_, size in tiles)
                     if covered >= MIN_COVERAGE * len(items[k]):
                         rows.append((doc, names[k], len(items[k]), covered, len(tiles)))

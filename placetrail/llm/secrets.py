@@ -8,8 +8,6 @@ is built-in column expressions, joins and aggregations.
 
 from __future__ import annotations
 
-from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
