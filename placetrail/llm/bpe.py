@@ -4,7 +4,8 @@ The corpus's frequent words are encoded once and compiled into a minimal
 acyclic automaton: words share prefixes and suffixes, and the counts summed
 along a word's edges give its number, which leads to its token ids.  Tasks
 map the automaton into memory.  Every other word is merged by the tokenizer's
-rules when it first occurs, so ids never depend on the lexicon.
+rules when it first occurs, so ids never depend on the lexicon.  Both look at
+all new words of a batch that have the same length at once.
 """
 
 from __future__ import annotations
@@ -12,10 +13,10 @@ from __future__ import annotations
 import json
 import mmap
 import tempfile
-from array import array
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,11 @@ LEXICON_WORDS = 50_000
 # A word belongs to the candidates of the lexicon where it makes up this share of a batch's words.
 FREQUENT_SHARE = 1e-5
 # Words kept ready per Python worker.
-MEMO_WORDS = 500_000
+MEMO_WORDS = 300_000
+# Documents that a Python worker holds as words or token ids at once.
+SLICE_ROWS = 250
+# Words of more bytes are merged one by one, in a time that grows with their length.
+LONG_WORD = 100
 # How byte-level tokenizers cut text before merging.
 WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
@@ -53,23 +58,59 @@ class Tokenizer:
         rules = spec["model"]["merges"]
         self.ranks = {(vocabulary[a], vocabulary[b]): rank for rank, (a, b) in reversed(list(enumerate(rules)))}
         self.made = [vocabulary[a + b] for a, b in rules]
+        pairs = sorted((a << 32 | b, rank) for (a, b), rank in self.ranks.items())
+        self._pairs, self._pair_ranks = np.array([*pairs, (1 << 62, len(rules))], np.int64).T.copy()
         self.token_bytes = {i: bytes(letters[c] for c in token) for token, i in vocabulary.items()}
         self.token_bytes |= {i: token.encode() for token, i in self.special.items()}
         self.cut = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
 
     def merge(self, word: bytes) -> list[int]:
         """Token ids of one word: the pair with the earliest rule merges first, the leftmost of equals."""
-        ids, rank, never = [self.byte_ids[b] for b in word], self.ranks.get, len(self.made)
-        waiting = [rank(pair, never) for pair in zip(ids, ids[1:])]
-        while waiting and (least := min(waiting)) != never:
-            at = waiting.index(least)
-            ids[at:at + 2] = [self.made[least]]
-            del waiting[at]
-            if at:
-                waiting[at - 1] = rank((ids[at - 1], ids[at]), never)
-            if at < len(waiting):
-                waiting[at] = rank((ids[at], ids[at + 1]), never)
-        return ids
+        ids, rank, end = [self.byte_ids[b] for b in word], self.ranks.get, len(word)
+        before, after = list(range(-1, end)), list(range(1, end + 2))
+        waiting = [(r, at) for at, pair in enumerate(zip(ids, ids[1:])) if (r := rank(pair)) is not None]
+        heapify(waiting)
+        while waiting:
+            least, at = heappop(waiting)
+            gone = after[at]
+            if gone >= end or rank((ids[at], ids[gone])) != least:
+                continue  # one of the two has merged with another since
+            ids[at], ids[gone], after[at] = self.made[least], None, after[gone]
+            before[after[at]] = at
+            for left in (before[at], at):
+                if left >= 0 and after[left] < end and (r := rank((ids[left], ids[after[left]]))) is not None:
+                    heappush(waiting, (r, left))
+        return [i for i in ids if i is not None]
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        wanted = left << 32 | right
+        at = np.searchsorted(self._pairs, wanted)
+        return np.where(self._pairs[at] == wanted, self._pair_ranks[at], len(self.made))
+
+    def merge_all(self, letters: np.ndarray) -> list[bytes]:
+        """:meth:`merge` for words of one length, a row of bytes each; ids are packed as 32-bit integers.
+
+        Each step merges one pair in every word that still has one, so all rows shrink alike.
+        """
+        made, out = np.array(self.made, np.int64), [b""] * len(letters)
+        ids, rows = np.array(self.byte_ids, np.int64)[letters], np.arange(len(letters))
+        ranks = self._rank(ids[:, :-1], ids[:, 1:])
+        while len(rows):
+            at = ranks.argmin(1) if ranks.shape[1] else np.zeros(len(rows), np.int64)
+            least = ranks[np.arange(len(rows)), at] if ranks.shape[1] else np.full(len(rows), len(made))
+            more = least < len(made)
+            for row, word in zip(rows[~more].tolist(), ids[~more].astype(np.int32)):
+                out[row] = word.tobytes()
+            ids, ranks, rows, at, least = (x[more] for x in (ids, ranks, rows, at, least))
+            every = np.arange(len(rows))
+            ids[every, at] = made[least]
+            ids = ids[np.arange(ids.shape[1]) != at[:, None] + 1].reshape(len(rows), ids.shape[1] - 1)
+            ranks = ranks[np.arange(ranks.shape[1]) != at[:, None]].reshape(len(rows), max(ranks.shape[1] - 1, 0))
+            for left in (at - 1, at):
+                some = np.flatnonzero((left >= 0) & (left < ranks.shape[1]))
+                left = left[some]
+                ranks[some, left] = self._rank(ids[some, left], ids[some, left + 1])
+        return out
 
 
 def compile_lexicon(entries: dict[bytes, list[int]]) -> bytes:
@@ -101,19 +142,18 @@ def compile_lexicon(entries: dict[bytes, list[int]]) -> bytes:
     root = freeze(*path[0])
 
     reached = [0] * len(nodes)  # words that end at or below each node; children come first
-    first, labels, targets, before = [0], bytearray(), [], []
+    edges_out, targets, before = [], [], []
     for i, (final, edges) in enumerate(nodes):
         reached[i] = int(final)
         for label, target in edges:
-            labels.append(label)
+            edges_out.append(i << 8 | label)
             targets.append(target)
             before.append(reached[i])
             reached[i] += reached[target]
-        first.append(len(targets))
     ids = [entries[w] for w in words]
-    parts = [[root, len(nodes), len(targets), len(words)], first, targets, before, [int(f) for f, _ in nodes],
+    parts = [[*edges_out, len(nodes) << 8], targets, before, [int(final) for final, _ in nodes],
              np.cumsum([0, *map(len, ids)]), [i for x in ids for i in x]]
-    return np.concatenate([np.asarray(p, np.int32) for p in parts]).tobytes() + bytes(labels)
+    return np.concatenate([np.asarray(p, np.int64) for p in ([root, *map(len, parts)], *parts)]).tobytes()
 
 
 class Lexicon:
@@ -123,50 +163,51 @@ class Lexicon:
         with tempfile.TemporaryFile() as file:
             file.write(block)
             file.flush()
-            self._map = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
-        self._root, nodes, edges, words = np.frombuffer(self._map, np.int32, 4).tolist()
-        at, parts = 16, []
-        for size in (nodes + 1, edges, edges, nodes, words + 1):
-            parts.append(memoryview(self._map)[at:at + 4 * size].cast("i"))
-            at += 4 * size
-        self._first, self._targets, self._before, self._final, self._bounds = parts
-        self._ids = at
-        self._labels = at + 4 * self._bounds[words]
-
-    def get(self, word: bytes) -> bytes | None:
-        """The word's ids as packed 32-bit integers, or None for a word outside the lexicon."""
-        node, number, base = self._root, 0, self._labels
-        for i in range(len(word)):
-            edge = self._map.find(word[i:i + 1], base + self._first[node], base + self._first[node + 1]) - base
-            if edge < 0:
-                return None
-            number += self._before[edge]
-            node = self._targets[edge]
-        if not self._final[node]:
-            return None
-        return self._map[self._ids + 4 * self._bounds[number]:self._ids + 4 * self._bounds[number + 1]]
+            mapped = np.frombuffer(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ), np.int64)
+        self._root = mapped[0]
+        self._edges, self._targets, self._before, self._final, self._bounds, self._ids = np.split(
+            mapped[7:], np.cumsum(mapped[1:6]))
+
+    def get_all(self, letters: np.ndarray) -> list[bytes | None]:
+        """The ids of words of one length, a row of bytes each, as packed 32-bit integers; None outside the lexicon."""
+        rows, out = np.arange(len(letters)), [None] * len(letters)
+        node, number = np.full(len(letters), self._root), np.zeros(len(letters), np.int64)
+        for column in letters.T:
+            wanted = node << 8 | column[rows]
+            edge = np.searchsorted(self._edges, wanted)
+            known = self._edges[edge] == wanted
+            rows, edge = rows[known], edge[known]
+            node, number = self._targets[edge], number[known] + self._before[edge]
+        ends = self._final[node] == 1
+        for row, n in zip(rows[ends].tolist(), number[ends].tolist()):
+            out[row] = self._ids[self._bounds[n]:self._bounds[n + 1]].astype(np.int32).tobytes()
+        return out
 
 
 class _Memo(dict):
-    """Packed ids by word, filled from the lexicon or by merging.
-
-    When half of MEMO_WORDS are new, they become the older half, and of the
-    older ones only those asked for again stay.
-    """
+    """Packed ids by word, found in the lexicon or by merging."""
 
     def __init__(self, tokenizer: Tokenizer, lexicon: Lexicon):
-        self._merge, self._known, self._older = tokenizer.merge, lexicon.get, {}
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self._older.get(word)
-        if ids is None:
-            raw = word.encode()
-            ids = self._known(raw) or array("i", self._merge(raw)).tobytes()
-        if len(self) >= MEMO_WORDS // 2:
-            self._older = dict(self)
+        self._tokenizer, self._lexicon = tokenizer, lexicon
+
+    def learn(self, words: set[str]) -> None:
+        """Have all ``words`` ready; beyond MEMO_WORDS, words of earlier calls are forgotten."""
+        new = words.difference(self)
+        if len(self) + len(new) > MEMO_WORDS:
+            kept = {w: self[w] for w in words.difference(new)}
             self.clear()
-        self[word] = ids
-        return ids
+            self.update(kept)
+        lengths = defaultdict(list)
+        for word in new:
+            lengths[len(word.encode())].append(word)
+        for length, group in lengths.items():
+            if length > LONG_WORD:
+                self.update((w, np.array(self._tokenizer.merge(w.encode()), np.int32).tobytes()) for w in group)
+                continue
+            letters = np.frombuffer("".join(group).encode(), np.uint8).reshape(-1, length)
+            self.update(zip(group, self._lexicon.get_all(letters)))
+            rest = [i for i, w in enumerate(group) if self[w] is None]
+            self.update(zip([group[i] for i in rest], self._tokenizer.merge_all(letters[rest])))
 
 
 @lru_cache(maxsize=2)
@@ -188,6 +229,12 @@ def _cut(text: str, special: regex.Pattern) -> Iterator[tuple[str, str]]:
     yield text[at:], ""
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, SLICE_ROWS):
+            yield batch.slice(at, SLICE_ROWS)
+
+
 def frequent_words(docs: DataFrame, count: int = LEXICON_WORDS) -> list[str]:
     """The most frequent words of all texts, ``count`` at most.
 
@@ -199,8 +246,8 @@ def frequent_words(docs: DataFrame, count: int = LEXICON_WORDS) -> list[str]:
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen: Counter[str] = Counter()
-            for text in batch.column("text").to_pylist():
-                seen.update((text or "").split())
+            for text in batch.column("text"):
+                seen.update((text.as_py() or "").split())
             least, often = max(2, FREQUENT_SHARE * seen.total()), Counter()
             for run, n in seen.items():
                 if n >= least:
@@ -231,15 +278,14 @@ def encode_texts(docs: DataFrame, description: str, lexicon: bytes | None = None
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, memo = _tokenizer(shared.value[0]), _memo(*shared.value)
         special = {"": b""} | {t: np.int32(i).tobytes() for t, i in tokenizer.special.items()}
-        for whole in batches:
-            for at in range(0, whole.num_rows, 1000):
-                batch = whole.slice(at, 1000)
-                packed = [b"".join(b"".join(map(memo.__getitem__, WORDS.findall(part))) + special[token]
-                                   for part, token in _cut(text or "", tokenizer.cut))
-                          for text in batch.column("text").to_pylist()]
-                bounds = np.cumsum([0, *(len(p) // 4 for p in packed)]).astype(np.int32)
-                ids = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.frombuffer(b"".join(packed), np.int32)))
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], ["doc_id", "ids"])
+        for batch in _slices(batches):
+            texts = [[(WORDS.findall(part), special[token]) for part, token in _cut(text or "", tokenizer.cut)]
+                     for text in batch.column("text").to_pylist()]
+            memo.learn(set().union(*(words for text in texts for words, _ in text)))
+            packed = [b"".join(b"".join(map(memo.__getitem__, words)) + token for words, token in text) for text in texts]
+            bounds = np.cumsum([0, *(len(p) // 4 for p in packed)]).astype(np.int32)
+            ids = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], ["doc_id", "ids"])
 
     return docs.mapInArrow(encode, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>")
 
@@ -251,7 +297,7 @@ def decode_ids(encoded: DataFrame, description: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _tokenizer(shared.value).token_bytes
-        for batch in batches:
+        for batch in _slices(batches):
             ids = batch.column("ids")
             flat, bounds = ids.flatten().to_numpy(zero_copy_only=False), np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()])
             texts = [b"".join(map(known.__getitem__, flat[a:b].tolist())).decode("utf-8", "replace")

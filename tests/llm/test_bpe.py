@@ -3,6 +3,7 @@
 import os
 import random
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -43,9 +44,28 @@ def test_lexicon_returns_each_words_ids():
     words = {"".join(rng.choices("abcé", k=rng.randrange(1, 9))).encode(): [rng.randrange(9) for _ in range(rng.randrange(1, 5))]
              for _ in range(3000)}
     lexicon = bpe.Lexicon(bpe.compile_lexicon(words))
-    assert all(memoryview(lexicon.get(w)).cast("i").tolist() == ids for w, ids in words.items())
-    assert lexicon.get(b"") is None and lexicon.get(b"abcabcabcabc") is None and lexicon.get(b"z") is None
-    assert bpe.Lexicon(bpe.compile_lexicon({})).get(b"a") is None
+
+    def get(word, lexicon=lexicon):
+        return lexicon.get_all(np.frombuffer(word, np.uint8).reshape(1, -1))[0]
+
+    assert all(np.frombuffer(get(w), np.int32).tolist() == ids for w, ids in words.items())
+    assert get(b"") is None and get(b"abcabcabcabc") is None and get(b"z") is None
+    assert get(b"a", bpe.Lexicon(bpe.compile_lexicon({}))) is None
+
+
+def test_words_merged_together_equal_words_merged_alone():
+    rng, tokenizer = random.Random(5), bpe.Tokenizer(description())
+    for length in (1, 2, 3, 7, 30):
+        words = ["".join(rng.choices(" aeinrstho'1", k=length)).encode() for _ in range(300)]
+        together = tokenizer.merge_all(np.frombuffer(b"".join(words), np.uint8).reshape(-1, length))
+        assert [np.frombuffer(ids, np.int32).tolist() for ids in together] == [tokenizer.merge(w) for w in words]
+
+
+def test_very_long_word(spark):
+    text = "".join(random.Random(7).choices("aeinrsthoé", k=200_000))
+    docs = spark.createDataFrame([(1, text)], "doc_id bigint, text string")
+    library = Tokenizer.from_file(PATH)
+    assert bpe.encode_texts(docs, description(), bpe.compile_lexicon({})).first().ids == library.encode(text).ids
 
 
 def test_empty_table(spark):
