@@ -375,8 +375,7 @@ def city_stay_stats(spark, data_dir):
 
 def top_travelers(spark, data_dir, k: int = 100):
     """Users with the longest routes."""
-    routes = timeline.user_routes(timeline.city_transitions(enriched_events(spark, data_dir)))
-    return reports.top_travelers(routes, k)
+    return reports.top_travelers(timeline.city_transitions(enriched_events(spark, data_dir)), k)
 
 
 def intercity_message_flows(spark, data_dir):

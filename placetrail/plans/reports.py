@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placetrail.sources.events import is_located
 from placetrail.functions.times import ntz_literal
-from placetrail.operators.positions import current_city
+from placetrail.operators.positions import MESSAGE_ORDER, timed_messages
 from placetrail.plans.marts import user_mart
 
 
@@ -43,17 +43,18 @@ def city_stay_stats(stays: DataFrame, min_days: int = 27) -> DataFrame:
         F.count_if(F.col("days") >= min_days).cast("bigint").alias("long_stays"))
 
 
-def top_travelers(routes: DataFrame, k: int = 100) -> DataFrame:
-    """The ``k`` users with the longest routes (ties by id as text).
+def top_travelers(transitions: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` users who entered a different city most often (ties by id as text).
 
     ``orderBy().limit(k)`` plans as a take-ordered step that keeps ``k`` rows
     per partition before merging, so only ``k`` rows per task move.
     """
-    top = routes.orderBy(F.col("travel_count").desc(), F.col("user_id").asc()).limit(k)
+    counts = transitions.groupBy("user_id").agg(F.count(F.lit(1)).alias("travel_count"),
+                                                F.count_distinct("city_name").alias("distinct_cities"))
+    order = [F.col("travel_count").desc(), F.col("user_id").asc()]
     # At most k rows remain; numbering them in one partition is bounded.
-    w = Window.orderBy(F.col("travel_count").desc(), F.col("user_id").asc())
-    return top.select(F.row_number().over(w).cast("int").alias("rank"), "user_id", "travel_count",
-                      F.size(F.array_distinct("travel_array")).cast("bigint").alias("distinct_cities"))
+    return counts.orderBy(*order).limit(k).select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "user_id", "travel_count", "distinct_cities")
 
 
 def intercity_message_flows(enriched: DataFrame, current: DataFrame) -> DataFrame:
@@ -70,14 +71,13 @@ def intercity_message_flows(enriched: DataFrame, current: DataFrame) -> DataFram
 
 def user_city_changes_between(enriched: DataFrame, t1: dt.datetime, t2: dt.datetime) -> DataFrame:
     """Users whose current city at ``t2`` differs from the one at ``t1`` (NULL before any message)."""
-    def city_at(t: dt.datetime) -> DataFrame:
-        cut = ntz_literal(t)
-        return current_city(enriched.where(F.col("ts") < cut)).select("user_id", "act_city")
-    old = city_at(t1).withColumnRenamed("act_city", "old_city")
-    new = city_at(t2).withColumnRenamed("act_city", "new_city")
-    return (new.join(old, "user_id", "left")
-            .where(~F.col("old_city").eqNullSafe(F.col("new_city")))
-            .select("user_id", "old_city", "new_city"))
+    def city_at(t: dt.datetime) -> Column:
+        return F.max(F.when(F.col("ts") < ntz_literal(t), F.struct(*MESSAGE_ORDER, "city_name")))
+    messages = timed_messages(enriched).where(is_located() & (F.col("ts") < ntz_literal(max(t1, t2))))
+    cities = messages.groupBy("user_id").agg(city_at(t1).alias("old"), city_at(t2).alias("new"))
+    return (cities.where(F.col("new").isNotNull())
+            .select("user_id", F.col("old.city_name").alias("old_city"), F.col("new.city_name").alias("new_city"))
+            .where(~F.col("old_city").eqNullSafe(F.col("new_city"))))
 
 
 def user_mart_as_of(enriched: DataFrame, cutoff: dt.datetime, min_days: int = 27) -> DataFrame:
