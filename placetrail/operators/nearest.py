@@ -9,14 +9,21 @@ from pyspark.sql import functions as F
 
 from placetrail.functions.geo import EARTH_RADIUS_KM, haversine_km
 from placetrail.operators.spatial import expand_to_neighbours, grid_cells
+from placetrail.session import shared_dir
 
 # City lists up to this many rows are compiled into one column expression:
 # no join, no shuffle, and whole-stage code generation over the event scan.
+# Longer lists give the same rows through a join with the table of city_cells.
 MAX_INLINE_CITIES = 512
 
+# Side of a map cell is one degree; no point of a cell is further than this from its middle.
+CELL_REACH_KM = 80.0
+# The table of map cells is broadcast up to this many candidate cities in all (about 100 MB).
+MAX_BROADCAST_CANDIDATES = 1_000_000
+
 # Cell sides (km) of the exact grid search used for larger city lists.  The
 # last side exceeds the Earth's diameter, so every city is a candidate there.
-GRID_LEVELS_KM = (25.0, 200.0, 1600.0, 2.0 * EARTH_RADIUS_KM * 1.01)
+GRID_LEVELS_KM = (25.0, 200.0, 1600.0, 5000.0, 2.0 * EARTH_RADIUS_KM * 1.01)
 
 # Dot products of unit vectors closer than this to the best one are treated
 # as possible ties and settled by exact haversine distances.  Rounding
@@ -103,25 +110,64 @@ def with_nearest_city(events: DataFrame, cities: DataFrame, lat: str = "lat", lo
     """Adds ``city_name``, ``city_timezone``, ``distance_km`` (and the centre if asked).
 
     Small lists (the usual case: a fixed dimension of a few dozen cities) are
-    inlined as one expression.  Larger lists use :func:`_nearest_by_grid`, an
-    exact equi-join on cube cells that never broadcasts the list.
+    inlined as one expression.  With larger lists every event meets the few
+    cities that can be nearest anywhere in its map cell.  Both work on
+    streams as well as on tables, and neither changes the number of rows.
     """
     fields = ["city_name", "city_timezone", "distance_km"] + (
         ["city_lat", "city_lon"] if keep_centre else [])
     rows = _city_list(cities, MAX_INLINE_CITIES)
     if rows is not None:
         found = add_nearest_city(events, lat, lon, rows, "_nc")
-        # The fields leave through a one-row generator.  A filter on them (or
-        # on anything derived from them) stays above it, instead of being
-        # pushed down with a copy of the whole search inlined into it.
-        empty = F.struct(*[F.lit(None).cast(t).alias(f) for f, t in NEAREST_TYPES])
-        return found.select(*[F.col(c) for c in events.columns],
-                            F.inline(F.array(F.coalesce(F.col("_nc"), empty)))).select(
-            *[F.col(c) for c in events.columns], *fields)
-    found = _nearest_by_grid(events.select(lat, lon).where(
-        F.col(lat).isNotNull() & F.col(lon).isNotNull()).distinct(), cities, lat, lon)
-    joined = events.join(found, [lat, lon], "left")
-    return joined.select(*[F.col(c) for c in events.columns], *fields)
+    else:
+        found = events.withColumn("_cell", _map_cell(lat, lon)).join(city_cells(cities), "_cell", "left").withColumn(
+            "_nc", F.array_min(F.transform("_candidates", lambda c: F.struct(
+                haversine_km(lat, lon, c["city_lat"], c["city_lon"]).alias("distance_km"),
+                *[c[f].alias(f) for f in NEAREST_FIELDS[1:]]))))
+    # The fields leave through a one-row generator.  A filter on them (or
+    # on anything derived from them) stays above it, instead of being
+    # pushed down with a copy of the whole search inlined into it.
+    empty = F.struct(*[F.lit(None).cast(t).alias(f) for f, t in NEAREST_TYPES])
+    return found.select(*[F.col(c) for c in events.columns],
+                        F.inline(F.array(F.coalesce(F.col("_nc"), empty)))).select(
+        *[F.col(c) for c in events.columns], *fields)
+
+
+def _map_cell(lat: str, lon: str) -> Column:
+    """Number of the one-degree map cell of a position; the pole and the antimeridian belong to the last cells."""
+    row = F.least(F.floor(lat), F.lit(89)) + 90
+    return F.when(F.col(lat).isNotNull() & F.col(lon).isNotNull(),
+                  row * 360 + F.least(F.floor(lon), F.lit(179)) + 180)
+
+
+def city_cells(cities: DataFrame) -> DataFrame:
+    """(_cell, _candidates) for every map cell: all cities that are nearest to some point of the cell.
+
+    With the city nearest to a cell's middle at distance d, the city nearest
+    to any point of the cell lies within d plus twice the cell's reach of the
+    middle.  Those are found by equi-joins on cubes at least that wide.  The
+    table has a row per cell of the map, however many events there are, and
+    is written once to the shared folder.
+    """
+    shared_dir(cities.sparkSession)
+    points = cities.select("city_name", "city_timezone", "city_lat", "city_lon")
+    number = F.col("id")
+    middles = cities.sparkSession.range(180 * 360).select(
+        (F.floor(number / 360) - 89.5).cast("double").alias("lat"), (number % 360 - 179.5).cast("double").alias("lon"))
+    reaches = _nearest_by_grid(middles, points, "lat", "lon").select(
+        "lat", "lon", (F.col("distance_km") + 2 * CELL_REACH_KM).alias("reach")).checkpoint()
+    near, below = None, 0.0
+    for side in GRID_LEVELS_KM:
+        last = side == GRID_LEVELS_KM[-1]
+        level = reaches.where((F.col("reach") > below) & (F.lit(last) | (F.col("reach") <= side)))
+        found = expand_to_neighbours(grid_cells(level, side)).join(
+            grid_cells(points, side, "city_lat", "city_lon"), ["cx", "cy", "cz"]).where(
+            haversine_km("lat", "lon", "city_lat", "city_lon") <= F.col("reach"))
+        near, below = found if near is None else near.unionByName(found), side
+    table = near.groupBy(_map_cell("lat", "lon").alias("_cell")).agg(
+        F.collect_set(F.struct("city_name", "city_timezone", "city_lat", "city_lon")).alias("_candidates")).checkpoint()
+    total = table.agg(F.sum(F.size("_candidates"))).first()[0]
+    return F.broadcast(table) if total <= MAX_BROADCAST_CANDIDATES else table
 
 
 def nearest_city(events: DataFrame, cities: DataFrame) -> DataFrame:

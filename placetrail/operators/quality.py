@@ -45,7 +45,11 @@ def event_quality_report(raw: DataFrame) -> DataFrame:
     """
     distinct = raw_event_columns(raw).groupBy(*RAW_FLAT_COLUMNS).agg(
         F.count(F.lit(1)).alias("copies"))
-    flagged = issue_flags(distinct)
+    return issues_per_date(issue_flags(distinct))
+
+
+def issues_per_date(flagged: DataFrame) -> DataFrame:
+    """The report from distinct raw rows: their ``date``, issue flags and number of ``copies``."""
     n = F.col("copies")
     per_date = flagged.groupBy("date").agg(
         F.sum(n).alias("_total"),

@@ -24,12 +24,17 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return fs, hpath, jvm
 
 
-def _versions(spark: SparkSession, path: str) -> list[str]:
-    """Names of all version folders, complete or not, oldest first."""
+def child_folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Sorted names of the folders directly in ``path`` that begin with ``prefix``."""
     fs, hpath, _ = _hadoop_fs(spark, path)
     if not fs.exists(hpath):
         return []
-    return sorted(n for s in fs.listStatus(hpath) if (n := s.getPath().getName()).startswith(_VERSION))
+    return sorted(n for s in fs.listStatus(hpath) if (n := s.getPath().getName()).startswith(prefix))
+
+
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    """Names of all version folders, complete or not, oldest first."""
+    return child_folders(spark, path, _VERSION)
 
 
 def current_version(spark: SparkSession, path: str) -> str | None:

@@ -1,14 +1,19 @@
-"""Stream sources, idempotent table upserts and running a stream to completion."""
+"""Stream sources, tables of changed rows and running a stream to completion."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from placetrail.sources.schemas import RAW_EVENT_SCHEMA
-from placetrail.sources.tables import path_exists, read_table, replace_table
+from placetrail.sources.tables import child_folders, current_version, replace_table
+
+_BATCH = "_batch"
+_CHANGES = "changes-"
+_SNAPSHOT = "snapshot-"
 
 
 def raw_event_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -28,32 +33,45 @@ def file_glob(path: str) -> str:
     return f"{base[:-1]}[{base[-1]}]"
 
 
-def upsert_into(path: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that upserts each batch into the table at ``path``.
+def publish_changes(path: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that adds each batch's changed rows to the table at ``path``.
 
-    Rows of the batch replace the stored rows with the same ``keys``; other
-    stored rows stay.  The batch holds absolute values (the current state of
-    each key), so applying one batch twice gives the same table.  Each
-    version replaces the previous one as a whole (see ``replace_table``).
-    Only the keys touched by the batch are compared; the rest of the table
-    is copied through.
+    A batch holds the current state of the keys it touched, and only those
+    are written, to a folder of the batch's own.  A batch that is replayed
+    after a restart publishes a new version of its folder, so it counts once.
+    The table belongs to the stream with one checkpoint.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh = batch.dropDuplicates(keys)
-        if path_exists(spark, path):
-            stored = read_table(spark, path)
-            kept = stored.join(fresh.select(*keys), [stored[k].eqNullSafe(fresh[k]) for k in keys],
-                               "left_anti")
-            table = kept.unionByName(fresh.select(*stored.columns))
-        else:
-            table = fresh
-        # The new version is written in full to a staging folder, reading the
-        # old one, before the old one is moved aside.
-        replace_table(table, path)
+        replace_table(batch.withColumn(_BATCH, F.lit(batch_id).cast("bigint")), f"{path}/{_CHANGES}{batch_id:019d}")
     return apply
 
 
+def read_current(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """The newest row of every key in a table of :func:`publish_changes`."""
+    return _newest(spark, path, keys).drop(_BATCH)
+
+
+def compact_changes(spark: SparkSession, path: str, keys: list[str]) -> None:
+    """Sum up all batches so far in one snapshot, from which later reads go on.
+
+    Run it now and then beside a long-lived stream.  The folders it stands
+    for are no longer read; deleting them is left to the retention policy.
+    """
+    covered = child_folders(spark, path, _CHANGES)[-1].removeprefix(_CHANGES)
+    replace_table(_newest(spark, path, keys, covered), f"{path}/{_SNAPSHOT}{covered}")
+
+
+def _newest(spark: SparkSession, path: str, keys: list[str], until: str = "9" * 19) -> DataFrame:
+    """Newest row per key of the latest complete snapshot and the batches after it, up to batch ``until``."""
+    snapshots = [n for n in child_folders(spark, path, _SNAPSHOT) if current_version(spark, f"{path}/{n}")]
+    covered = snapshots[-1].removeprefix(_SNAPSHOT) if snapshots else ""
+    batches = [n for n in child_folders(spark, path, _CHANGES) if covered < n.removeprefix(_CHANGES) <= until]
+    folders = [current_version(spark, f"{path}/{n}") for n in snapshots[-1:] + batches]
+    rows = spark.read.parquet(*filter(None, folders))
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*rows.columns), _BATCH).alias("row"))
+    return newest.select("row.*")
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an available-now stream to finish and surface its failure, if any."""
     query.awaitTermination()

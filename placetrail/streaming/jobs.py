@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from placetrail.operators.nearest import with_nearest_city
 from placetrail.operators.positions import MESSAGE_ORDER, timed_messages
-from placetrail.operators.quality import QUALITY_ISSUES, issue_flags
+from placetrail.operators.quality import QUALITY_ISSUES, issue_flags, issues_per_date
 from placetrail.operators.social import contact_messages
 from placetrail.plans.store import merge_delivery_rows, read_raw_store
 from placetrail.sources.events import flatten_events, raw_event_columns
 from placetrail.sources.schemas import RAW_FLAT_COLUMNS
 from placetrail.sources.tables import read_table
-from placetrail.streaming.core import raw_event_stream, run_to_end, upsert_into
+from placetrail.streaming.core import publish_changes, raw_event_stream, read_current, run_to_end
 
 
 def _start(df: DataFrame, checkpoint: str, mode: str = "update", batch_fn=None, sink: str | None = None,
@@ -47,7 +47,7 @@ def stream_zone_daily_counts(spark: SparkSession, source: str, cities: DataFrame
     """Running counts per UTC day and city (each event at its own position).
 
     The counts are a streaming aggregation whose state lives in the
-    checkpoint; each micro-batch upserts the changed (day, city) rows.
+    checkpoint; each micro-batch publishes the changed (day, city) rows.
     """
     events = with_nearest_city(flatten_events(raw_event_stream(spark, source)), cities)
     t = F.col("event_type")
@@ -57,8 +57,8 @@ def stream_zone_daily_counts(spark: SparkSession, source: str, cities: DataFrame
                    F.count_if(t == "message").cast("bigint").alias("messages"),
                    F.count_if(t == "reaction").cast("bigint").alias("reactions"),
                    F.count_if(t == "subscription").cast("bigint").alias("subscriptions")))
-    run_to_end(_start(counts, checkpoint, batch_fn=upsert_into(table, ["day", "city_name"])))
-    return read_table(spark, table)
+    run_to_end(_start(counts, checkpoint, batch_fn=publish_changes(table)))
+    return read_current(spark, table, ["day", "city_name"])
 
 
 def stream_latest_positions(spark: SparkSession, source: str, table: str, checkpoint: str) -> DataFrame:
@@ -70,8 +70,8 @@ def stream_latest_positions(spark: SparkSession, source: str, table: str, checkp
     msgs = timed_messages(flatten_events(raw_event_stream(spark, source)))
     latest = (msgs.groupBy("user_id").agg(F.max(F.struct(*MESSAGE_ORDER)).alias("m"))
               .select("user_id", "m.ts", "m.lat", "m.lon", "m.message_id"))
-    run_to_end(_start(latest, checkpoint, batch_fn=upsert_into(table, ["user_id"])))
-    return read_table(spark, table)
+    run_to_end(_start(latest, checkpoint, batch_fn=publish_changes(table)))
+    return read_current(spark, table, ["user_id"])
 
 
 def stream_user_registrations(spark: SparkSession, source: str, cities: DataFrame, table: str,
@@ -89,8 +89,8 @@ def stream_user_registrations(spark: SparkSession, source: str, cities: DataFram
         F.min(F.struct("ts", F.col("event_type").isNull().alias("n"), "event_type")).alias("t"))
         .select("user_id", F.col("c.ts").alias("reg_ts"), F.col("c.city_name").alias("city_name"),
                 F.col("t.event_type").alias("reg_type")))
-    run_to_end(_start(regs, checkpoint, batch_fn=upsert_into(table, ["user_id"])))
-    return read_table(spark, table)
+    run_to_end(_start(regs, checkpoint, batch_fn=publish_changes(table)))
+    return read_current(spark, table, ["user_id"])
 
 
 def stream_contact_pairs(spark: SparkSession, source: str, table: str, checkpoint: str) -> DataFrame:
@@ -99,8 +99,8 @@ def stream_contact_pairs(spark: SparkSession, source: str, table: str, checkpoin
     pairs = m.groupBy(F.least("sender", "recipient").alias("user_left"),
                       F.greatest("sender", "recipient").alias("user_right")).agg(
         F.count(F.lit(1)).alias("messages"), F.min("ts").alias("first_ts"))
-    run_to_end(_start(pairs, checkpoint, batch_fn=upsert_into(table, ["user_left", "user_right"])))
-    return read_table(spark, table)
+    run_to_end(_start(pairs, checkpoint, batch_fn=publish_changes(table)))
+    return read_current(spark, table, ["user_left", "user_right"])
 
 
 def stream_merge_deliveries(spark: SparkSession, sources: list[str], store: str,
@@ -129,28 +129,16 @@ def stream_merge_deliveries(spark: SparkSession, sources: list[str], store: str,
 def stream_quality_monitor(spark: SparkSession, source: str, table: str, checkpoint: str) -> DataFrame:
     """Running data-quality counts per load date, the same as ``event_quality_report``.
 
-    State: per date, the row count and each issue's count, plus per
-    distinct raw row its copy count (so a repeat is any copy after the
-    first, whenever it arrives).  One streaming aggregation keyed by
-    (date, row) holds both; each batch upserts the changed keys, and the
-    report is summed from that table.
+    State: for every distinct raw row a digest of all its columns, its date
+    and issue flags, and the number of its copies, so a repeat is any copy
+    after the first, whenever it arrives.  The report is summed from the
+    published digests; the rows' own content is never kept.
     """
-    flat = raw_event_columns(raw_event_stream(spark, source))
-    per_row = flat.groupBy(*RAW_FLAT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    run_to_end(_start(per_row, f"{checkpoint}", batch_fn=upsert_into(table, RAW_FLAT_COLUMNS)))
-    return quality_report_from_copies(read_table(spark, table))
-
-
-def quality_report_from_copies(copies: DataFrame) -> DataFrame:
-    """The per-date issue report from distinct raw rows with their copy counts."""
-    flagged = issue_flags(copies)
-    n = F.col("copies")
-    per_date = flagged.groupBy("date").agg(
-        F.sum(n).alias("_total"),
-        *[F.sum(F.when(F.col(i), n).otherwise(0)).alias(i) for i in QUALITY_ISSUES if i != "repeat"],
-        F.sum(n - 1).alias("repeat"))
-    stacked = per_date.select("date", "_total", F.explode(F.array(*[
-        F.struct(F.lit(i).alias("issue"), F.col(i).cast("bigint").alias("rows")) for i in QUALITY_ISSUES
-    ])).alias("x"))
-    return (stacked.where(F.col("x.rows") > 0)
-            .select("date", "x.issue", "x.rows", (F.col("x.rows") / F.col("_total")).alias("share")))
+    flagged = issue_flags(raw_event_columns(raw_event_stream(spark, source)))
+    # Adding 0.0 turns -0.0 into 0.0, which counts as the same position.
+    content = [F.col(c) + F.lit(0.0) if c in ("lat", "lon") else F.col(c) for c in RAW_FLAT_COLUMNS]
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*[v.alias(c) for v, c in zip(content, RAW_FLAT_COLUMNS)])), 256))
+    issues = [i for i in QUALITY_ISSUES if i != "repeat"]
+    copies = flagged.groupBy(digest.alias("digest"), "date", *issues).agg(F.count(F.lit(1)).alias("copies"))
+    run_to_end(_start(copies, checkpoint, batch_fn=publish_changes(table)))
+    return issues_per_date(read_current(spark, table, ["digest"]))

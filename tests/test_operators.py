@@ -58,6 +58,19 @@ def test_grid_nearest_city_equals_inline(spark):
     assert a == b and a
 
 
+def test_long_city_list_gives_the_nearest_city_everywhere(spark):
+    rng = random.Random(11)
+    cities = [(f"c{i}", "UTC", rng.uniform(-90, 90), rng.uniform(-180, 180)) for i in range(600)]
+    places = [(90.0, 0.0), (-90.0, 180.0), (0.0, 180.0), (12.0, -180.0), (None, 3.0)]
+    places += [(rng.uniform(-90, 90), rng.uniform(-180, 180)) for _ in range(300)]
+    found = with_nearest_city(spark.createDataFrame(places, "lat double, lon double"), spark.createDataFrame(
+        cities, "city_name string, city_timezone string, city_lat double, city_lon double")).collect()
+    assert len(found) == len(places)
+    for r in found:
+        want = None if r.lat is None else min(haversine_km_py(r.lat, r.lon, c[2], c[3]) for c in cities)
+        assert r.distance_km == (want if want is None else pytest.approx(want, abs=1e-6))
+
+
 def test_equidistant_event_goes_to_smaller_name(spark):
     # Mirror-image centres give bit-for-bit equal haversine distances.
     cities = spark.createDataFrame([(1, "Zeta", 0.0, -5.0, "UTC"), (2, "Alpha", 0.0, 5.0, "UTC")],

@@ -10,6 +10,7 @@ from placetrail.operators.nearest import nearest_city
 from placetrail.sources.cities import load_cities, read_city_table
 from placetrail.sources.events import dedupe_raw_events, flatten_events, read_raw_events
 from placetrail.streaming import jobs as streams
+from placetrail.streaming.core import compact_changes, read_current
 from tests.conftest import rows_match
 
 
@@ -52,6 +53,9 @@ def test_latest_positions(spark, landing):
     got = deliver_twice(spark, landing, "latest",
                         lambda src, out, ck: streams.stream_latest_positions(spark, src, out, ck))
     same(got, positions.latest_message(flatten_events(landing["raw"])))
+    table = str(landing["root"] / "latest" / "out")
+    compact_changes(spark, table, ["user_id"])
+    same(read_current(spark, table, ["user_id"]), got)
 
 
 def test_contact_pairs(spark, landing):
@@ -104,3 +108,19 @@ def test_enrich_events(spark, landing):
     got = deliver_twice(spark, landing, "enrich",
                         lambda src, out, ck: streams.stream_enrich_events(spark, src, landing["cities"], out, ck))
     same(got, nearest_city(flatten_events(landing["raw"]), landing["cities"]))
+
+
+def test_streams_take_a_long_city_list(spark, landing):
+    more = spark.range(600).select(
+        F.col("id").cast("int").alias("city_id"), F.concat(F.lit("c"), "id").alias("city_name"),
+        (F.col("id") % 170 - 85.0).alias("city_lat"), (F.col("id") * 7 % 360 - 180.0).alias("city_lon"),
+        F.lit("UTC").alias("city_timezone"))
+    cities = landing["cities"].select(*more.columns).unionByName(more)
+    want = nearest_city(flatten_events(landing["raw"]), cities)
+    got = deliver_twice(spark, landing, "enrich-long", lambda src, out, ck: streams.stream_enrich_events(
+        spark, src, cities, out, ck))
+    same(got, want)
+    got = deliver_twice(spark, landing, "zone-long", lambda src, out, ck: streams.stream_zone_daily_counts(
+        spark, src, cities, out, ck))
+    same(got.select("day", "city_name", "events"), want.where("ts IS NOT NULL").groupBy(
+        F.to_date("ts").alias("day"), "city_name").agg(F.count(F.lit(1)).alias("events")))
