@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from placetrail.functions.times import month_start, utc_to_local, week_start
 from placetrail.operators.nearest import with_nearest_city
 from placetrail.operators.positions import MESSAGE_ORDER, timed_messages
-from placetrail.operators.timeline import user_registrations
 from placetrail.sources.events import is_located, is_message
 
 COUNT_TYPES = ("message", "reaction", "subscription")
@@ -68,28 +67,18 @@ def zone_weekly_counts(zoned: DataFrame) -> DataFrame:
     """Per (month, week, zone): messages, reactions, subscriptions and registrations.
 
     A week that crosses a month boundary gives one row per month.  Rows of
-    unknown type count in no type column.  One scan feeds both parts: rows
-    are first reduced to (month, week, zone, user) groups holding the type
-    counts and each group's earliest event; the counts are summed from
-    those groups, and each user's registration is the earliest of its
-    groups (time, then the smallest non-NULL zone and type).  Both
-    aggregations combine map-side, so a very active user is never gathered
-    in one task.
+    unknown type count in no type column.  One pass: rows are first reduced
+    to (month, week, zone, user) groups holding the type counts and the
+    group's earliest time.  The earliest group of a user (then the smallest
+    non-NULL zone) is where the user registered.  A user has at most one group
+    per zone and week, so even a very active one is a small window.
     """
     groups = with_calendar(zoned).groupBy("month", "week", "zone_id", "user_id").agg(
-        *_type_counts(),
-        F.min(F.struct("ts", F.col("zone_id").isNull().alias("n"), "zone_id", "month", "week")).alias("z"))
-    counts = groups.groupBy("month", "week", "zone_id").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in ("messages", "reactions", "subscriptions")],
-        F.lit(0).cast("bigint").alias("registrations"))
-    firsts = groups.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.min("z").alias("z"))
-    regs = firsts.groupBy(F.col("z.month").alias("month"), F.col("z.week").alias("week"),
-                          F.col("z.zone_id").alias("zone_id")).agg(
-        *[F.lit(0).cast("bigint").alias(c) for c in ("messages", "reactions", "subscriptions")],
-        F.count(F.lit(1)).alias("registrations"))
-    return counts.unionByName(regs).groupBy("month", "week", "zone_id").agg(
-        *[F.sum(c).cast("bigint").alias(c)
-          for c in ("messages", "reactions", "subscriptions", "registrations")])
+        *_type_counts(), F.min("ts").alias("first_ts"))
+    in_order = Window.partitionBy("user_id").orderBy("first_ts", F.col("zone_id").asc_nulls_last(), "month", "week")
+    registered = F.col("user_id").isNotNull() & (F.row_number().over(in_order) == 1)
+    return groups.withColumn("registrations", registered.cast("bigint")).groupBy("month", "week", "zone_id").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("messages", "reactions", "subscriptions", "registrations")])
 
 
 def zone_monthly_counts(weekly: DataFrame) -> DataFrame:

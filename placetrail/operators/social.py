@@ -33,7 +33,7 @@ def channel_subscriber_counts(events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("subscriptions"),
         F.count_distinct("user_id").alias("subscribers"))
     n = F.col("subscribers")
-    return counts.withColumn("pairs", (n * (n - 1) / 2).cast("bigint"))
+    return counts.withColumn("pairs", F.shiftright(n * (n - 1), 1))
 
 
 def shared_channel_pairs(events: DataFrame) -> DataFrame:

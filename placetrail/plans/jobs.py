@@ -272,7 +272,7 @@ def user_geo_mart(spark, data_dir, out_dir: str | None = None, min_days: int = t
     """
     enriched = nearest.nearest_city(_sampled_events(spark, data_dir, fraction, seed), valid_cities(spark, data_dir))
     out = f"{out_dir or run_folder(spark, 'marts')}/user"
-    marts.write_mart(marts.user_mart(enriched, min_days), out, shared=enriched)
+    marts.write_user_mart(enriched, out, min_days)
     return read_table(spark, out).select(*marts.USER_MART_COLUMNS)
 
 
@@ -280,7 +280,7 @@ def zone_geo_mart(spark, data_dir, out_dir: str | None = None, fraction: float =
     """The zone mart, written as Parquet and read back; parameters as in :func:`user_geo_mart`."""
     zoned = activity.zoned_events(_sampled_events(spark, data_dir, fraction, seed), valid_cities(spark, data_dir))
     out = f"{out_dir or run_folder(spark, 'marts')}/zone"
-    marts.write_mart(activity.zone_mart_rows(activity.zone_weekly_counts(zoned)), out, shared=zoned)
+    marts.write_mart(activity.zone_mart_rows(activity.zone_weekly_counts(zoned)), out)
     return read_table(spark, out)
 
 
@@ -322,7 +322,7 @@ def user_mart_incremental_refresh(spark, data_dir):
     work = run_folder(spark, "user-refresh")
     mart_path = f"{work}/user"
     main_enriched = nearest.nearest_city(flat_events(spark, data_dir), cities)
-    marts.write_mart(marts.user_mart(main_enriched), mart_path)
+    marts.write_user_mart(main_enriched, mart_path)
     raw_path = f"{work}/raw"
     store.create_raw_store(spark, raw_path, raw_events(spark, data_dir))
     store.merge_delivery(spark, raw_path, raw_events(spark, data_dir, LATE_EVENTS))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +15,14 @@ from placetrail.operators.social import FRIEND_RADIUS_KM, friend_candidates, fri
 from placetrail.operators.timeline import (HOME_MIN_DAYS, city_stays, city_transitions, home_city,
                                            located_timed, user_routes)
 from placetrail.plans.layout import by_event_day
+from placetrail.session import run_folder
 from placetrail.sources.cities import load_cities, read_city_table
 from placetrail.sources.events import flatten_events, read_raw_events
-from placetrail.sources.tables import read_table, replace_table
+from placetrail.sources.tables import read_table, remove_own_folder, replace_table
 
 USER_MART_COLUMNS = ["user_id", "act_city", "home_city", "travel_count", "travel_array", "local_time"]
+# What the user mart reads of the enriched events.
+USER_MART_INPUT = ["user_id", "event_type", *MESSAGE_ORDER, "city_name", "city_timezone"]
 
 
 def load_inputs(spark: SparkSession, events_path: str, cities_path: str) -> tuple[DataFrame, DataFrame]:
@@ -95,22 +97,26 @@ def friend_mart(events: DataFrame, cities: DataFrame, as_of: dt.datetime,
     return friend_mart_rows(friend_candidates(events, cities, km), as_of)
 
 
-def write_mart(df: DataFrame, path: str, shared: DataFrame | None = None) -> int:
-    """Replace the mart at ``path`` as a whole and return the number of rows written.
+def write_mart(df: DataFrame, path: str) -> int:
+    """Replace the mart at ``path`` as a whole and return the number of rows written."""
+    replace_table(df, path)
+    return read_table(df.sparkSession, path).count()
+
 
-    ``shared`` is an input that several branches of the mart's plan read
-    (the enriched events); it is kept on the executors (memory, spilling to
-    disk) for the duration of the write so that parsing and city search run
-    once, and released afterwards.
+def write_user_mart(enriched: DataFrame, path: str, min_days: int = HOME_MIN_DAYS) -> int:
+    """Replace the user mart at ``path`` with the one of ``enriched``, and return its number of rows.
+
+    The mart reads its events more than once.  The columns it needs are
+    written to the shared folder first, so parsing and city search run once
+    and a lost executor costs no recomputation, and are removed at the end.
     """
-    if shared is not None:
-        shared.persist(StorageLevel.MEMORY_AND_DISK)
+    spark = enriched.sparkSession
+    work = run_folder(spark, "user-mart-events")
     try:
-        replace_table(df, path)
+        replace_table(enriched.select(*USER_MART_INPUT), work)
+        return write_mart(user_mart(read_table(spark, work), min_days), path)
     finally:
-        if shared is not None:
-            shared.unpersist()
-    return read_table(df.sparkSession, path).count()
+        remove_own_folder(spark, work)
 
 
 def refresh_marts(spark: SparkSession, events_path: str, cities_path: str, out_dir: str,

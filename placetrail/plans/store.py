@@ -6,16 +6,23 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from placetrail.plans.layout import by_event_day
 from placetrail.plans.marts import USER_MART_COLUMNS, user_mart
 from placetrail.sources.events import dedupe_raw_events, raw_event_columns
-from placetrail.sources.schemas import RAW_FLAT_COLUMNS
+from placetrail.sources.schemas import EVENT_PAYLOAD_FIELDS, RAW_EVENT_SCHEMA, RAW_FLAT_COLUMNS
 from placetrail.sources.tables import (current_version, move_in, read_table, remove_own_folder,
                                        replace_table)
 
 # Partition column that keeps the deliveries of a raw store apart.
 DELIVERY = "delivery"
+# Partition column within a delivery: the load date as text.
+LOAD_DAY = "load_day"
+_STORE_SCHEMA = T.StructType([
+    *(f for f in RAW_EVENT_SCHEMA if f.name != "event"),
+    *(T.StructField(f"ev_{name}", kind) for name, kind in EVENT_PAYLOAD_FIELDS),
+    T.StructField(DELIVERY, T.StringType()), T.StructField(LOAD_DAY, T.StringType())])
 
 
 def write_enriched_store(enriched: DataFrame, path: str) -> DataFrame:
@@ -31,7 +38,16 @@ def write_enriched_store(enriched: DataFrame, path: str) -> DataFrame:
 
 def read_raw_store(spark: SparkSession, path: str) -> DataFrame:
     """All rows of a raw store (the ``ev_`` layout), deliveries together."""
-    return read_table(spark, path).select(*RAW_FLAT_COLUMNS)
+    return _stored(spark, current_version(spark, path)).select(*RAW_FLAT_COLUMNS)
+
+
+def _stored(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(_STORE_SCHEMA).parquet(folder)
+
+
+def _by_load_day(rows: DataFrame) -> DataFrame:
+    """Rows with the partition column LOAD_DAY, large days cut over several tasks and small ones merged."""
+    return rows.withColumn(LOAD_DAY, F.coalesce(F.col("date").cast("string"), F.lit("none"))).hint("rebalance", LOAD_DAY)
 
 
 def _row_equal(left: DataFrame, right: DataFrame):
@@ -51,25 +67,26 @@ def merge_delivery(spark: SparkSession, store_path: str, delivery_raw: DataFrame
 def merge_delivery_rows(spark: SparkSession, store_path: str, rows: DataFrame) -> int:
     """Add distinct rows (``ev_`` layout) that the store does not hold yet; returns rows added.
 
-    The store is a Parquet table of delivery folders.  New rows are found
-    with a left anti join on all columns (NULL equal to NULL), written in
-    full to a staging folder, then renamed into the store's current version
-    in one step, so a merge stopped midway leaves the store as it was and can simply be rerun.
-    Merging the same rows again adds nothing.  New rows are sorted by load
-    date within each file, so later merges can skip row groups by date.
+    The store is a Parquet table of delivery folders, each partitioned by load
+    day.  Equal rows have equal load dates, so only the days that occur in
+    ``rows`` are read to find the new ones, with a left anti join on all
+    columns (NULL equal to NULL).  These are written in full to a staging
+    folder, then renamed into the store's current version in one step, so a
+    merge stopped midway leaves the store as it was and can simply be rerun.
+    Merging the same rows again adds nothing.
     """
-    incoming = rows.select(*RAW_FLAT_COLUMNS).distinct()
     version = current_version(spark, store_path)
-    if version:
-        stored = read_raw_store(spark, store_path)
-        incoming = incoming.join(stored, _row_equal(incoming, stored), "left_anti")
-    else:
-        _start_store(store_path, incoming.limit(0))
+    if not version:
+        _start_store(store_path, rows.select(*RAW_FLAT_COLUMNS).limit(0))
         version = current_version(spark, store_path)
+    days = [r[0] for r in _by_load_day(rows.select("date").distinct()).select(LOAD_DAY).collect()]  # a few at most: calendar days
+    incoming = rows.select(*RAW_FLAT_COLUMNS).distinct()
+    stored = _stored(spark, version).where(F.col(LOAD_DAY).isin(days)).select(*RAW_FLAT_COLUMNS)
+    fresh = _by_load_day(incoming.join(stored, _row_equal(incoming, stored), "left_anti"))
     stamp = uuid.uuid4().hex[:16]
     staging = f"{store_path.rstrip('/')}/_staging-{stamp}"
-    incoming.sortWithinPartitions("date").write.mode("errorifexists").parquet(staging)
-    added = spark.read.parquet(staging).count()
+    fresh.write.mode("errorifexists").partitionBy(LOAD_DAY).parquet(staging)
+    added = _stored(spark, staging).count()
     if added:
         move_in(spark, staging, f"{version}/{DELIVERY}={stamp}")
     else:
@@ -78,7 +95,7 @@ def merge_delivery_rows(spark: SparkSession, store_path: str, rows: DataFrame) -
 
 
 def _start_store(store_path: str, rows: DataFrame) -> None:
-    replace_table(rows.withColumn(DELIVERY, F.lit("initial")), store_path, partition_by=[DELIVERY])
+    replace_table(_by_load_day(rows).withColumn(DELIVERY, F.lit("initial")), store_path, partition_by=[DELIVERY, LOAD_DAY])
 
 
 def create_raw_store(spark: SparkSession, store_path: str, feed_raw: DataFrame) -> None:

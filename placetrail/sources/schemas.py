@@ -39,10 +39,4 @@ RAW_CITY_SCHEMA = T.StructType([
     T.StructField("timezone", T.StringType()),
 ])
 
-# Flat, typed events: the common input of all operators.
-FLAT_EVENT_COLUMNS = [
-    "user_id", "event_type", "ts", "lat", "lon", "date", "message_from",
-    "message_to", "channel_id", "subscription_channel", "message_id",
-]
-
 CITY_COLUMNS = ["city_id", "city_name", "city_lat", "city_lon", "city_timezone"]

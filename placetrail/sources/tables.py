@@ -47,11 +47,6 @@ def current_version(spark: SparkSession, path: str) -> str | None:
     return None
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when the table at ``path`` has a complete version."""
-    return current_version(spark, path) is not None
-
-
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as Parquet at ``path``, replacing any previous version as a whole.
 

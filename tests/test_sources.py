@@ -71,6 +71,15 @@ def test_creating_a_store_twice_keeps_one_copy(spark, tmp_path):
     assert read_raw_store(spark, path).count() == size + added
 
 
+def test_an_empty_delivery_and_one_without_a_load_date(spark, tmp_path):
+    path = str(tmp_path / "store")
+    feed = read_raw_events(spark, f"{data_root()}/sf0.001/geo_events.parquet")
+    assert merge_delivery(spark, path, feed.limit(0)) == 0 and read_raw_store(spark, path).count() == 0
+    undated = feed.limit(5).withColumn("date", F.lit(None).cast("date")).checkpoint()
+    assert merge_delivery(spark, path, undated) == undated.distinct().count()
+    assert merge_delivery(spark, path, undated.unionByName(undated)) == 0
+
+
 def test_a_mart_replaces_its_previous_version(spark, tmp_path):
     folder, out = f"{data_root()}/sf0.001", str(tmp_path / "marts")
     whole = jobs.friend_recommendation_mart(spark, folder, out).count()
