@@ -3,6 +3,8 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from placetrail.llm import quality
 
 LABELS = "doc_id bigint, quality int, toxic int"
@@ -47,3 +49,12 @@ def test_verdict_and_columns(spark):
     without = quality.keep_good(docs, spark.createDataFrame([], LABELS))
     assert without.count() == 200
     assert quality.keep_good(spark.createDataFrame([], docs.schema), labels).count() == 0
+
+
+def test_junk_is_found_among_many_distinct_words(spark):
+    """Made-up documents with four million different words and pairs; a hundred junk ones share a vocabulary."""
+    docs = spark.range(0, 10_100, 1, 8).selectExpr("id AS doc_id", """array_join(transform(sequence(1, 200), i ->
+        if(id < 100, concat('buy', pmod(xxhash64(id, i), 2000)), concat('own', id, '_', i))), ' ') AS text""")
+    labels = docs.selectExpr("doc_id", "int(doc_id >= 100) AS quality", "0 AS toxic")
+    kept = quality.judge_quality(docs, labels).groupBy((F.col("doc_id") < 100).alias("junk"), "kept").count().collect()
+    assert {tuple(r) for r in kept} == {(True, False, 100), (False, True, 10_000)}
