@@ -31,14 +31,19 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
+# A key reaches to its END line whatever stands between.  A key that is cut off, with no END line before the next
+# key, reaches over its header lines and base64 text; line breaks may be written as escapes.
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:(?:[^-]|-(?!----(?:BEGIN|END) [A-Z ]*PRIVATE KEY-----))*+-----END [A-Z ]*PRIVATE KEY-----"
+    r"|(?:(?:\s|\\[nr])*+[A-Z][A-Za-z-]*+: [^\n\\]*+)*+[A-Za-z0-9+/=\s\\]*)")
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]*PRIVATE KEY-----)?"),
+    Rule("private_key", _PRIVATE_KEY),
     Rule("web_token", r"\beyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
     Rule("service_token", r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}|sk_live_[A-Za-z0-9]{16,})"),
     Rule("url_login", r"\b[a-z][a-z0-9+.-]{1,20}://[^\s:/@]{1,64}:[^\s:/@]{3,64}@"),
 )
 RULES = BASE_RULES + MORE_RULES
-RULES_VERSION = "1"
+RULES_VERSION = "2"
 LEDGER_SCHEMA = "blob binary, version string, spans array<struct<start:int,rank:int,end:int>>"
 
 

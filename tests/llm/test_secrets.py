@@ -54,3 +54,21 @@ def test_redaction(spark):
     assert got == {1: ("a [secret] b", 12, "x", None), 2: (None, None, None, None), 3: ("ok", 2, None, "y"),
                    4: ("[secret] [secret]", 17, None, None)}
     assert secrets.redact_secrets(spark.createDataFrame([], schema)).collect() == []
+
+
+def test_whole_private_keys_are_redacted(spark):
+    """The keys are made up: their bodies are no real keys."""
+    begin, end, body = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----", "MIIabc+/" * 8
+    header = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n"
+    rows = [
+        ('{"key": "' + "\\n".join([begin, body, body, end]) + '\\n", "id": 1}', '{"key": "[secret]\\n", "id": 1}'),
+        (f"a {begin}\n{header}{body}\n{body}\n{end} b", "a [secret] b"),
+        (f"> {begin}\n> {body}\n> {end}\n> b", "> [secret]\n> b"),
+        (f"a {begin}\n{header}{body}\n{body}", "a [secret]"),
+        (f"a {begin}\\n{body}\\n{body}... {begin}\n{body}\n{end} b", "a [secret]... [secret] b"),
+        (f"{begin}. " * 2_000 + "-" * 500_000, "[secret]. " * 2_000 + "-" * 500_000),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(rows)], "doc_id bigint, text string")
+    got = {r.doc_id: r.text for r in secrets.redact_secrets(docs).collect()}
+    for i, (_, want) in enumerate(rows):
+        assert got[i] == want, i
