@@ -2,8 +2,9 @@
 
 Markup is stripped into lines, one per block element.  Lines of menus,
 notices, adverts and the like weigh nothing, the others as much as their text
-outside links.  Summed over a sliding window, the weights surge where the
-article begins and dive where it ends.
+outside links.  A page that names its article with an element keeps all of it.
+On other pages the weights in a sliding window surge where a stretch of the
+article begins and dive where it ends; an article may have several stretches.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-# Lines in a sliding window: shorter gaps inside an article do not end it.
+# Lines in a sliding window: a stretch of text ends where a whole window has no weight.
 WINDOW = 6
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|title|noscript|template|iframe|svg|textarea|select|math|object)\b.*?(?:</\1\s*>|$)"
@@ -103,18 +104,15 @@ def main_text(html: str) -> str:
     lines = [(line, text) for line in _lines(html) if (text := line.text())]
     weights = np.array([0 if line.clutter or 2 * line.linked > len(text) else len(text) for line, text in lines], np.int64)
     owners = np.array([line.article for line, _ in lines], np.int64)
-    if weights[owners > 0].sum():  # the page names its articles: the one with most text counts
-        weights[owners != np.bincount(owners[owners > 0], weights[owners > 0]).argmax()] = 0
-    if not weights.sum():
+    if weights[owners > 0].sum():  # the page names its articles: the one with most text counts, whole
+        chosen = np.bincount(owners[owners > 0], weights[owners > 0]).argmax()
+        return " ".join(text for line, text in lines if line.article == chosen and not line.clutter)
+    heavy = np.flatnonzero(weights)
+    if not len(heavy):
         return ""
-    ahead = np.convolve(weights, np.ones(WINDOW, np.int64))[WINDOW - 1:]  # text in the window that begins at a line
-    behind = np.convolve(weights, np.ones(WINDOW, np.int64))[:len(weights)]  # and in the one that ends there
-    peak = int(ahead.argmax())
-    start = peak - int(np.argmax(np.r_[behind[:peak][::-1] == 0, True]))
-    end = peak + int(np.argmax(np.r_[ahead[peak:] == 0, True]))
-    inside = owners[start:end].max(initial=0)
-    return " ".join(text for (line, text), w in zip(lines[start:end], weights[start:end])
-                    if w or (inside and line.article == inside and not line.clutter))
+    dives = np.flatnonzero(np.diff(heavy) > WINDOW)
+    stretches = zip(heavy[np.r_[0, dives + 1]], heavy[np.r_[dives, len(heavy) - 1]] + 1)
+    return " ".join(text for surge, dive in stretches for line, text in lines[surge:dive] if not line.clutter)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

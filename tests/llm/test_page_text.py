@@ -17,6 +17,13 @@ PAGES = {
         f'<div id="comments"><p>{LONG} I agree.</p></div><form><p>Write to us</p></form></body>', f"Title {LONG} first second"),
     "truncated": (f"<main><header><h1>Head</h1></header><p>{LONG}<p>1 &lt; 2 &amp; x<footer>end", f"Head {LONG} 1 < 2 & x"),
     "largest article": (f"<article><p>Teaser</p></article><article><p>{LONG}</p></article>", LONG),
+    "interrupted article": (
+        f'<article><h1><a href="/x">Linked headline</a></h1><p>{LONG}</p><div class="related">{"<p>Other story</p>" * 8}</div>'
+        f'<p>{LONG}</p><ol>{"<li><a href=r>Source</a>" * 7}</ol><p>Last words.</p><p><a href="/y">Read on</a></p></article>',
+        f"Linked headline {LONG} {LONG} {'Source ' * 7}Last words. Read on"),
+    "interrupted text without an element": (
+        f'<ul>{"<li><a href=m>Menu</a>" * 3}</ul><p>{LONG}</p><p>And.</p><ul>{"<li><a href=r>Other story</a>" * 6}</ul><p>{LONG}</p>'
+        '<p><a href="/z">A linked line.</a></p><p>End.</p>', f"{LONG} And. {LONG} A linked line. End."),
     "no markup": ("just  text\n here", "just text here"),
     "nothing": ("<nav>menu</nav>", ""),
     "empty": ("", ""),
