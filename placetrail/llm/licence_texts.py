@@ -1,4 +1,9 @@
-"""Texts of common short licences, and the one-line notices that name a licence."""
+"""Texts of common licences, and the one-line notices that name a licence.
+
+The long texts are the files of ``full_licences``, named after their licence.
+"""
+
+from importlib.resources import files
 
 _PERMISSION = (
     "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted")
@@ -19,6 +24,38 @@ MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVE
 ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH \
 THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
 
+_BSD_START = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following \
+conditions are met:"
+_BSD_CLAUSES = (
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in "
+    "the documentation and/or other materials provided with the distribution.",
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from "
+    "this software without specific prior written permission.")
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, \
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT \
+SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES \
+(INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) \
+HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING \
+IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+
+def _bsd(clauses: int) -> list[tuple[str, str]]:
+    """The BSD licence of so many clauses, with and without a title and numbers."""
+    return [(f"BSD-{clauses}-Clause", "\n\n".join(
+        [title, _BSD_START, *(f"{i + 1 if numbered else '*'} {c}" for i, c in enumerate(_BSD_CLAUSES[:clauses])), _BSD_DISCLAIMER]))
+        for title in ("", f"BSD {clauses}-Clause License") for numbered in (True, False)]
+
+
+def full_licences() -> list[tuple[str, str]]:
+    """(licence, text) of the long licences; those with an appendix on their use also without it."""
+    end, found = "END OF TERMS AND CONDITIONS", _bsd(2) + _bsd(3)
+    for file in files(__package__).joinpath("full_licences").iterdir():
+        name, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        found += [(name, text)] + [(name, text[:text.index(end)] + form) for form in ("", end) if end in text]
+    return found
+
+
 LICENCES = (
     ("MIT", _MIT),
     ("MIT", "MIT License\n\n" + _MIT),

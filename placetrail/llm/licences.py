@@ -13,13 +13,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placetrail.llm.licence_texts import LICENCES
+from placetrail.llm.licence_texts import LICENCES, full_licences
 
 # Spellings that licence texts use for one another; the first stands for the second.
 SPELLINGS = (
     ("acknowledgement", "acknowledgment"), ("analogue", "analog"), ("analyse", "analyze"), ("artefact", "artifact"),
     ("authorisation", "authorization"), ("authorised", "authorized"), ("copyright owner", "copyright holder"),
-    ("favour", "favor"), ("fulfil ", "fulfill "), ("licence", "license"), ("merchantibility", "merchantability"),
+    ("favour", "favor"), ("fulfil ", "fulfill "), ("https ", "http "), ("licence", "license"), ("merchantibility", "merchantability"),
     ("noninfringement", "non infringement"), ("organisation", "organization"), ("per cent", "percent"),
     ("sub license", "sublicense"), ("whilst", "while"), ("wilful", "willful"),
 )
@@ -39,7 +39,7 @@ def _canonical(plain: Column) -> Column:
 
 def known_licences(spark: SparkSession) -> DataFrame:
     """(licence, text) of the licences and licence notices that come with this package."""
-    return spark.createDataFrame(list(LICENCES), "licence string, text string")
+    return spark.createDataFrame([*LICENCES, *full_licences()], "licence string, text string")
 
 
 def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:

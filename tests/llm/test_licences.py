@@ -1,6 +1,6 @@
 """Licence texts that differ only in ways that do not matter are found, others are not."""
 
-from placetrail.llm.licence_texts import LICENCES
+from placetrail.llm.licence_texts import LICENCES, full_licences
 from placetrail.llm.licences import find_licences, known_licences
 
 MIT = LICENCES[1][1]
@@ -18,3 +18,12 @@ def test_variants(spark):
                           (5, "Apache-2.0", 2)], key=str)
     assert find_licences(docs.limit(0), known_licences(spark)).collect() == []
     assert find_licences(docs, known_licences(spark).limit(0)).collect() == []
+
+
+def test_long_licences_are_found_whole(spark):
+    names = {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "Unlicense"}
+    texts = full_licences()
+    assert names <= {name for name, _ in texts}
+    rows = [(i, "Copyright (c) 2020 Some One\n\n" + text.replace("\n\n", "\n\n\n").upper()) for i, (_, text) in enumerate(texts)]
+    got = find_licences(spark.createDataFrame(rows, "doc_id bigint, text string"), known_licences(spark)).where("line = 0").collect()
+    assert sorted((r.doc_id, r.licence) for r in got) == [(i, name) for i, (name, _) in enumerate(texts)]
