@@ -56,7 +56,7 @@ def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     longest = 2 * (digests.agg(F.max("size")).first()[0] or 0)
     plain = docs.select("doc_id", _plain(F.col("text")).alias("plain"))
     lines = F.transform(F.split("plain", "\n"), lambda part, i: F.struct((i + 1).alias("line"), part.alias("part")))
-    whole = F.array(F.struct(F.lit(0).alias("line"), F.col("plain").alias("part")))
+    whole = F.array(F.struct(F.lit(0).alias("line"), F.regexp_replace("plain", r"\s+", " ").alias("part")))
     parts = plain.select("doc_id", F.inline(F.filter(
         F.when(F.contains("plain", F.lit("\n")), F.concat(whole, lines)).otherwise(whole),
         lambda p: F.length(p["part"]).between(1, longest))))

@@ -27,3 +27,8 @@ def test_long_licences_are_found_whole(spark):
     rows = [(i, "Copyright (c) 2020 Some One\n\n" + text.replace("\n\n", "\n\n\n").upper()) for i, (_, text) in enumerate(texts)]
     got = find_licences(spark.createDataFrame(rows, "doc_id bigint, text string"), known_licences(spark)).where("line = 0").collect()
     assert sorted((r.doc_id, r.licence) for r in got) == [(i, name) for i, (name, _) in enumerate(texts)]
+
+
+def test_blank_lines_do_not_hide_a_licence(spark):
+    docs = spark.createDataFrame([(1, MIT.replace("\n\n", "\n. \n" * 60_000))], "doc_id bigint, text string")
+    assert [tuple(r) for r in find_licences(docs, known_licences(spark)).collect()] == [(1, "MIT", 0)]
