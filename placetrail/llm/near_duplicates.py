@@ -1,4 +1,4 @@
-"""Near-duplicate documents: an LSH forest finds candidates, full shingle sets confirm them."""
+"""Near-duplicate documents: bands of minimum hashes find candidates, full shingle sets confirm them."""
 
 from __future__ import annotations
 
@@ -81,11 +81,11 @@ def _links(a: list, b: list, region: list) -> pa.RecordBatch:
 
 
 def forest_links(sketches: DataFrame) -> DataFrame:
-    """Candidate links (a, b) between shingle sets that are neighbours in any sorted order.
+    """Candidate links (a, b) between shingle sets that share a region in any sorted order.
 
     Each order sorts all distinct sets by its own sequence of minimum hashes.
-    Neighbours there are those with the longest common prefix, however long
-    it is in a region, from MIN_DEPTH hashes up.  The orders are cut into
+    Sets with the same first MIN_DEPTH hashes form a region, and all of them
+    are linked to its first.  The orders are cut into
     ranges by sampled splitters, so that even a region holding a large part
     of all sets spreads over many tasks.
     """
