@@ -5,17 +5,18 @@ Everything here is built-in column expressions and aggregations.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placetrail.session import shared_dir
+
 WORD = r"[^\x20\x09-\x0D]+"
 REPEAT_WINDOW = 8
-# Distinct n-grams that share a hash bucket of the model on average; the number of buckets grows with the corpus.
-NGRAMS_PER_BUCKET = 8
-# A bucket with more than this fraction of all n-grams is frequent; there are fewer than 1 / FREQUENT of them.
-FREQUENT = 2.0 ** -20
+# Characters of trusted text for every hash bucket of the model: about 30 words and word pairs.
+CHARS_PER_BUCKET = 100
 # The trusted model learns from at most this many labelled good documents.
 MAX_TRUSTED = 50_000
 # Added to the trusted count and to the count expected from the raw corpus.
@@ -77,46 +78,51 @@ def word_statistics(docs: DataFrame) -> DataFrame:
             .withColumn("base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))))
 
 
-def _ngrams(text: Column) -> Column:
-    """Fingerprints of a text's words and word pairs."""
-    words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0))
+def _buckets(words: Column, count: int) -> Column:
+    """Hash buckets (0 to count - 1) of a text's words and word pairs."""
     hashed = F.transform(words, lambda w: F.xxhash64(w))
-    return _let(hashed, lambda h: F.concat(h, F.transform(h, lambda x, i: F.xxhash64(x, F.get(h, i + 1)))))
-
+    return _let(hashed, lambda h: F.concat(
+        F.transform(h, lambda x: F.pmod(x, F.lit(count)).cast("int")),
+        F.transform(h, lambda x, i: F.pmod(F.xxhash64(x, F.get(h, i + 1)), F.lit(count)).cast("int"))))
 
-def mean_log_ratios(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(key, llr): the mean log ratio of trusted to raw frequency over the n-grams of every text that has words.
 
-    ``docs`` has key, doc_id and text; rows with equal keys must have equal
-    texts.  Raw counts cover all documents; trusted counts those that
-    ``labels`` marks with quality 1 (the first MAX_TRUSTED in order of a hash
-    of their id).  Raw counts are scaled to the size of the trusted ones, and
-    SMOOTHING added to both keeps rare n-grams near 0.  Without any trusted
-    document every ratio is 0.
+def _bucket_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(bucket, raw, trusted): the n-grams of all documents and of the trusted ones by bucket, a row for every bucket.
 
-    Frequent buckets, a bounded number with about half of all n-grams, are
-    broadcast; the others are joined by bucket, so neither the size of the
-    model nor a common word limits the corpus.  Ratios are summed as whole
-    billionths, which gives the same sum in any order.
+    Trusted are the documents that ``labels`` marks with quality 1, the first
+    MAX_TRUSTED in order of a hash of their id.
+    """
+    shared_dir(docs.sparkSession)
+    trusted = F.broadcast(labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
+                          .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRUSTED).withColumn("good", F.lit(1)))
+    chars = docs.join(trusted, "doc_id").agg(F.sum(F.length("text"))).first()[0]
+    count = (chars or 0) // CHARS_PER_BUCKET + 1
+    words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD), F.lit(0))
+    found = docs.select("doc_id", "text").join(trusted, "doc_id", "left").select(
+        F.explode(_buckets(words, count)).alias("bucket"), F.lit(1).alias("raw"), F.coalesce("good", F.lit(0)).alias("trusted"))
+    every = docs.sparkSession.range(count).select(F.col("id").cast("int").alias("bucket"), F.lit(0), F.lit(0))
+    return found.unionAll(every).groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("trusted").alias("trusted")).checkpoint()
+
+
+def ratio_model(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """One row with ``ratios``: by bucket, the log ratio of trusted to raw frequency in thousandths.
+
+    Raw counts cover all documents and are scaled to the size of the trusted
+    ones; SMOOTHING added to both keeps rare n-grams near 0.  Without any
+    trusted document every ratio is 0.  The buckets grow with the trusted
+    text, so a bucket holds equally many n-grams whatever the corpus, and
+    MAX_TRUSTED bounds the row.
     """
-    trusted = (labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
-               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRUSTED).withColumn("good", F.lit(1)))
-    marked = docs.join(F.broadcast(trusted), "doc_id", "left").select(
-        F.coalesce("good", F.lit(0)).alias("good"), F.explode(_ngrams(F.col("text"))).alias("ngram"))
-    distinct, total, good = marked.agg(F.approx_count_distinct("ngram", 0.02), F.count(F.lit(1)), F.sum("good")).first()
-    bucket = F.pmod("ngram", F.lit(distinct // NGRAMS_PER_BUCKET + 1).cast("bigint")).alias("bucket")
-    counts = marked.select("good", bucket).groupBy("bucket").agg(F.count(F.lit(1)).alias("raw"), F.sum("good").alias("trusted"))
-    ratio = F.log((F.col("trusted") + SMOOTHING) / (F.col("raw") * ((good or 0) / max(total, 1)) + SMOOTHING))
-    model = counts.select("bucket", "raw", F.round(ratio * 1e9).cast("bigint").alias("ratio"))
-    frequent = F.broadcast(model.where(F.col("raw") > total * FREQUENT).select("bucket", "ratio"))
-    rare = model.where(F.col("raw") <= total * FREQUENT).select("bucket", "ratio")
-
-    found = docs.select("key", F.explode(_ngrams(F.col("text"))).alias("ngram")).select("key", bucket)
-    sums = [part.groupBy("key").agg(F.sum("ratio").alias("sum"), F.count(F.lit(1)).alias("n")) for part in (
-        found.join(frequent, "bucket"),
-        # Not an anti join: it would read fewer columns, and the buckets would be counted once more for it.
-        found.join(frequent, "bucket", "left").where("ratio IS NULL").select("key", "bucket").join(rare, "bucket"))]
-    return sums[0].unionAll(sums[1]).groupBy("key").agg((F.sum("sum") / F.sum("n") / 1e9).alias("llr"))
+    counts = _bucket_counts(docs, labels)
+    share = counts.agg(F.try_divide(F.sum("trusted"), F.sum("raw"))).first()[0] or 0.0
+    ratio = F.log((F.col("trusted") + SMOOTHING) / (F.col("raw") * share + SMOOTHING))
+
+    def in_order(key: str, value: str) -> Column:
+        return F.transform(F.sort_array(F.collect_list(F.struct(key, value))), lambda x: x[value])
+
+    parts = (counts.select("bucket", F.round(ratio * 1000).cast("smallint").alias("ratio"))
+             .groupBy(F.shiftright("bucket", 12).alias("part")).agg(in_order("bucket", "ratio").alias("ratios")))
+    return parts.agg(F.flatten(in_order("part", "ratios")).alias("ratios"))
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, min_ratio: float = MIN_RATIO) -> DataFrame:
@@ -124,13 +130,19 @@ def judge_quality(docs: DataFrame, labels: DataFrame, min_ratio: float = MIN_RAT
 
     ``llr`` is the mean, over a text's words and word pairs, of the log ratio
     between trusted and raw frequency; 0 for a text without words.  kept is
-    false when a base rule fails or ``llr`` lies below ``min_ratio``.
+    false when a base rule fails or ``llr`` lies below ``min_ratio``.  Every
+    text is scored in its own row: the model reaches the tasks as a constant.
     """
-    key = F.xxhash64("doc_id", "text")
-    ratios = mean_log_ratios(docs.select(key.alias("key"), "doc_id", "text"), labels).withColumnRenamed("key", "_key")
-    return (word_statistics(docs).drop("words").withColumn("_key", key).join(ratios.withColumnRenamed("llr", "_llr"), "_key", "left")
-            .withColumn("llr", F.coalesce("_llr", F.lit(0.0))).drop("_key", "_llr")
-            .withColumn("kept", ~F.col("base_failed") & (F.col("llr") >= min_ratio)))
+    spark, name = docs.sparkSession, f"ratios_{uuid.uuid4().hex}"
+    spark.sql(f"DECLARE VARIABLE {name} array<smallint>")
+    spark.sql(f"SET VAR {name} = (SELECT ratios FROM {{model}})", model=ratio_model(docs, labels))
+    model, count = F.expr(name), spark.sql(f"SELECT size({name})").first()[0]
+    total = F.aggregate(_buckets(F.col("words"), count), F.lit(0).cast("bigint"), lambda acc, b: acc + F.get(model, b))
+    judged = (word_statistics(docs)
+              .withColumn("llr", F.when(F.col("n_words") == 0, 0.0).otherwise(total / (2000 * F.col("n_words"))))
+              .drop("words").withColumn("kept", ~F.col("base_failed") & (F.col("llr") >= min_ratio)))
+    spark.sql(f"DROP TEMPORARY VARIABLE {name}")
+    return judged
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -1,8 +1,12 @@
 """Quality statistics against plain Python, and the verdict on separable made-up text."""
 
+import math
 import random
 import re
+import struct
+from collections import Counter
 
+import xxhash
 from pyspark.sql import functions as F
 
 from placetrail.llm import quality
@@ -51,6 +55,31 @@ def test_verdict_and_columns(spark):
     assert quality.keep_good(spark.createDataFrame([], docs.schema), labels).count() == 0
 
 
+def ngram_hashes(text):
+    """Words and word pairs as the 64-bit hashes that Spark gives them; the last word stands alone once more."""
+    words = [xxhash.xxh64_intdigest(w.encode(), 42) for w in re.findall(r"[^\x20\x09-\x0D]+", text or "")]
+    one = [xxhash.xxh64_intdigest(struct.pack("<Q", w), 42) for w in words]
+    return words + [xxhash.xxh64_intdigest(struct.pack("<Q", b), a) for a, b in zip(one, words[1:])] + one[-1:]
+
+
+def test_ratios_equal_plain_python(spark):
+    rng = random.Random(6)
+    words = ["über", "a", "#", *(f"w{i}" for i in range(60))]
+    texts = [" ".join(rng.choices(words, [1 + i % (2 + d % 3) for i in range(63)], k=rng.randrange(90))) for d in range(60)] + [None, ""]
+    good = set(range(0, 62, 3))
+    count = sum(len(texts[i] or "") for i in good) // quality.CHARS_PER_BUCKET + 1
+    buckets = [[(h - (h >> 63 << 64)) % count for h in ngram_hashes(t)] for t in texts]
+    raw, trusted = Counter(b for x in buckets for b in x), Counter(b for i in good for b in buckets[i])
+    share = trusted.total() / raw.total()
+    ratio = {b: math.log((trusted[b] + 5) / (n * share + 5)) for b, n in raw.items()}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, int(i in good), 0) for i in range(62)], LABELS)
+    for r in quality.judge_quality(docs, labels).collect():
+        want = sum(ratio[b] for b in buckets[r.doc_id]) / max(1, len(buckets[r.doc_id]))
+        assert abs(r.llr - want) < 1e-3
+        assert r.kept == (not r.base_failed and r.llr >= quality.MIN_RATIO)
+
+
 def test_junk_is_found_among_many_distinct_words(spark):
     """Made-up documents with four million different words and pairs; a hundred junk ones share a vocabulary."""
     docs = spark.range(0, 10_100, 1, 8).selectExpr("id AS doc_id", """array_join(transform(sequence(1, 200), i ->
