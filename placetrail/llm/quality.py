@@ -15,8 +15,11 @@ from placetrail.session import shared_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
 REPEAT_WINDOW = 8
-# Characters of trusted text for every hash bucket of the model: about 30 words and word pairs.
-CHARS_PER_BUCKET = 100
+# Characters of trusted text for every hash bucket of the model: about 40 words and word pairs.
+CHARS_PER_BUCKET = 128
+MIN_BUCKETS = 1 << 16
+# A counting task reads at most about this many characters.
+TASK_CHARS = 1 << 27
 # The trusted model learns from at most this many labelled good documents.
 MAX_TRUSTED = 50_000
 # Added to the trusted count and to the count expected from the raw corpus.
@@ -30,12 +33,19 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def _repeated_words(words: Column) -> Column:
-    """Number of words inside windows of REPEAT_WINDOW words that occur at least twice.
+def _ngrams(words: Column) -> Column:
+    """Fingerprints of a text's words and word pairs."""
+    return _let(F.transform(words, lambda w: F.xxhash64(w)),
+                lambda h: F.concat(h, F.transform(h, lambda x, i: F.xxhash64(x, F.get(h, i + 1)))))
 
-    Windows are compared by fingerprint.  Only texts with an equal pair pay
-    for the sort that finds the places; neighbouring windows overlap, so each
-    covers the words up to the next repeated window, and at most its own.
+
+def _repeated_words(ngrams: Column) -> Column:
+    """Number of words inside windows of REPEAT_WINDOW words that occur at least twice, from a text's :func:`_ngrams`.
+
+    Windows are compared by a fingerprint of their word pairs.  Only texts
+    with an equal pair of windows pay for the sort that finds the places;
+    neighbouring windows overlap, so each covers the words up to the next
+    repeated window, and at most its own.
     """
     n = REPEAT_WINDOW
 
@@ -49,19 +59,16 @@ def _repeated_words(words: Column) -> Column:
             F.filter(r, lambda x, i: (x["h"] == F.get(r, i - 1)["h"]).eqNullSafe(True)
                      | (x["h"] == F.get(r, i + 1)["h"]).eqNullSafe(True)), lambda x: x["i"])))
 
-    def windows(hashes: Column) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.size(hashes) - n),
-                           lambda i: F.xxhash64(*(F.get(hashes, i + k) for k in range(n))))
-
     def count(w: Column) -> Column:
         return F.when(F.size(F.array_distinct(w)) == F.size(w), 0).otherwise(covered(places(w)))
 
-    hashed = F.transform(words, lambda w: F.xxhash64(w))
-    return F.when(F.size(words) <= n, 0).otherwise(_let(hashed, lambda h: _let(windows(h), count))).cast("bigint")
+    words = (F.size(ngrams) / 2).cast("int")
+    windows = F.transform(F.sequence(words, 2 * words - n), lambda i: F.xxhash64(*(F.get(ngrams, i + k) for k in range(0, n, 2))))
+    return F.when(words <= n, 0).otherwise(_let(windows, count)).cast("bigint")
 
 
 def word_statistics(docs: DataFrame) -> DataFrame:
-    """``docs`` plus words (array), n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words and base_failed.
+    """``docs`` plus words and ngrams (arrays), n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words and base_failed.
 
     A NULL text counts as empty.  base_failed: fewer than 20 words, or more
     than 30 % of the words inside repeated windows.
@@ -69,38 +76,41 @@ def word_statistics(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     return (docs.withColumn("words", F.regexp_extract_all(text, F.lit(WORD), F.lit(0)))
+            .withColumn("ngrams", _ngrams(F.col("words")))
             .withColumns({
                 "n_words": F.size("words").cast("bigint"),
                 "word_chars": F.length(F.array_join("words", "")).cast("bigint"),
                 "n_symbols": F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("bigint"),
                 "n_dup_lines": _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("bigint"),
-                "n_repeat_words": _repeated_words(F.col("words"))})
+                "n_repeat_words": _repeated_words(F.col("ngrams"))})
             .withColumn("base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))))
 
 
-def _buckets(words: Column, count: int) -> Column:
-    """Hash buckets (0 to count - 1) of a text's words and word pairs."""
-    hashed = F.transform(words, lambda w: F.xxhash64(w))
-    return _let(hashed, lambda h: F.concat(
-        F.transform(h, lambda x: F.pmod(x, F.lit(count)).cast("int")),
-        F.transform(h, lambda x, i: F.pmod(F.xxhash64(x, F.get(h, i + 1)), F.lit(count)).cast("int"))))
+def _bucket(ngram: Column, count: int) -> Column:
+    return F.pmod(ngram, F.lit(count).cast("bigint")).cast("int")
 
 
 def _bucket_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """(bucket, raw, trusted): the n-grams of all documents and of the trusted ones by bucket, a row for every bucket.
 
     Trusted are the documents that ``labels`` marks with quality 1, the first
-    MAX_TRUSTED in order of a hash of their id.
+    MAX_TRUSTED in order of a hash of their id.  A task counts as much text as
+    keeps all cores busy, up to TASK_CHARS: the more it reads, the more equal
+    n-grams it sums up before the shuffle.
     """
-    shared_dir(docs.sparkSession)
+    spark = docs.sparkSession
+    shared_dir(spark)
     trusted = F.broadcast(labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
                           .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRUSTED).withColumn("good", F.lit(1)))
-    chars = docs.join(trusted, "doc_id").agg(F.sum(F.length("text"))).first()[0]
-    count = (chars or 0) // CHARS_PER_BUCKET + 1
+    marked = docs.select("doc_id", "text").join(trusted, "doc_id", "left").select("text", F.coalesce("good", F.lit(0)).alias("good"))
+    length = F.coalesce(F.length("text"), F.lit(0))
+    chars, good = marked.agg(F.sum(length), F.sum(length * F.col("good"))).first()
+    count = max(MIN_BUCKETS, (good or 0) // CHARS_PER_BUCKET)
+    tasks = max(spark.sparkContext.defaultParallelism, (chars or 0) // TASK_CHARS)
     words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD), F.lit(0))
-    found = docs.select("doc_id", "text").join(trusted, "doc_id", "left").select(
-        F.explode(_buckets(words, count)).alias("bucket"), F.lit(1).alias("raw"), F.coalesce("good", F.lit(0)).alias("trusted"))
-    every = docs.sparkSession.range(count).select(F.col("id").cast("int").alias("bucket"), F.lit(0), F.lit(0))
+    found = (marked.coalesce(tasks).select("good", F.explode(_ngrams(words)).alias("ngram"))
+             .select(_bucket(F.col("ngram"), count).alias("bucket"), F.lit(1).alias("raw"), F.col("good").alias("trusted")))
+    every = spark.range(0, count, 1, 1).select(F.col("id").cast("int").alias("bucket"), F.lit(0), F.lit(0))
     return found.unionAll(every).groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("trusted").alias("trusted")).checkpoint()
 
 
@@ -137,10 +147,10 @@ def judge_quality(docs: DataFrame, labels: DataFrame, min_ratio: float = MIN_RAT
     spark.sql(f"DECLARE VARIABLE {name} array<smallint>")
     spark.sql(f"SET VAR {name} = (SELECT ratios FROM {{model}})", model=ratio_model(docs, labels))
     model, count = F.expr(name), spark.sql(f"SELECT size({name})").first()[0]
-    total = F.aggregate(_buckets(F.col("words"), count), F.lit(0).cast("bigint"), lambda acc, b: acc + F.get(model, b))
+    total = F.aggregate("ngrams", F.lit(0).cast("bigint"), lambda acc, x: acc + F.get(model, _bucket(x, count)))
     judged = (word_statistics(docs)
               .withColumn("llr", F.when(F.col("n_words") == 0, 0.0).otherwise(total / (2000 * F.col("n_words"))))
-              .drop("words").withColumn("kept", ~F.col("base_failed") & (F.col("llr") >= min_ratio)))
+              .drop("words", "ngrams").withColumn("kept", ~F.col("base_failed") & (F.col("llr") >= min_ratio)))
     spark.sql(f"DROP TEMPORARY VARIABLE {name}")
     return judged
 
