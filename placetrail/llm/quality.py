@@ -42,10 +42,11 @@ def _ngrams(words: Column) -> Column:
 def _repeated_words(ngrams: Column) -> Column:
     """Number of words inside windows of REPEAT_WINDOW words that occur at least twice, from a text's :func:`_ngrams`.
 
-    Windows are compared by a fingerprint of their word pairs.  Only texts
-    with an equal pair of windows pay for the sort that finds the places;
-    neighbouring windows overlap, so each covers the words up to the next
-    repeated window, and at most its own.
+    Windows are compared by a fingerprint of their word pairs.  A repeated
+    window repeats all its pairs, so texts with fewer repeated pairs have
+    none.  Only texts with an equal pair of windows pay for the sort that finds
+    the places; neighbouring windows overlap, so each covers the words up to
+    the next repeated window, and at most its own.
     """
     n = REPEAT_WINDOW
 
@@ -62,9 +63,10 @@ def _repeated_words(ngrams: Column) -> Column:
     def count(w: Column) -> Column:
         return F.when(F.size(F.array_distinct(w)) == F.size(w), 0).otherwise(covered(places(w)))
 
-    words = (F.size(ngrams) / 2).cast("int")
+    words = F.shiftright(F.size(ngrams), 1)
+    pairs = F.slice(ngrams, words + 1, words)
     windows = F.transform(F.sequence(words, 2 * words - n), lambda i: F.xxhash64(*(F.get(ngrams, i + k) for k in range(0, n, 2))))
-    return F.when(words <= n, 0).otherwise(_let(windows, count)).cast("bigint")
+    return F.when((words <= n) | (words - F.size(F.array_distinct(pairs)) < n - 1), 0).otherwise(_let(windows, count)).cast("bigint")
 
 
 def word_statistics(docs: DataFrame) -> DataFrame:
@@ -87,7 +89,8 @@ def word_statistics(docs: DataFrame) -> DataFrame:
 
 
 def _bucket(ngram: Column, count: int) -> Column:
-    return F.pmod(ngram, F.lit(count).cast("bigint")).cast("int")
+    """The hash bucket of an n-gram, 0 to count - 1; ``count`` is a power of two."""
+    return ngram.bitwiseAND(F.lit(count - 1).cast("bigint"))
 
 
 def _bucket_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -105,12 +108,12 @@ def _bucket_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     marked = docs.select("doc_id", "text").join(trusted, "doc_id", "left").select("text", F.coalesce("good", F.lit(0)).alias("good"))
     length = F.coalesce(F.length("text"), F.lit(0))
     chars, good = marked.agg(F.sum(length), F.sum(length * F.col("good"))).first()
-    count = max(MIN_BUCKETS, (good or 0) // CHARS_PER_BUCKET)
+    count = max(MIN_BUCKETS, 1 << ((good or 0) // CHARS_PER_BUCKET).bit_length())
     tasks = max(spark.sparkContext.defaultParallelism, (chars or 0) // TASK_CHARS)
     words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD), F.lit(0))
     found = (marked.coalesce(tasks).select("good", F.explode(_ngrams(words)).alias("ngram"))
              .select(_bucket(F.col("ngram"), count).alias("bucket"), F.lit(1).alias("raw"), F.col("good").alias("trusted")))
-    every = spark.range(0, count, 1, 1).select(F.col("id").cast("int").alias("bucket"), F.lit(0), F.lit(0))
+    every = spark.range(0, count, 1, 1).select(F.col("id").alias("bucket"), F.lit(0), F.lit(0))
     return found.unionAll(every).groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("trusted").alias("trusted")).checkpoint()
 
 

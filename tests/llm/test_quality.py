@@ -68,7 +68,7 @@ def test_ratios_equal_plain_python(spark):
     texts = [" ".join(rng.choices(words, [1 + i % (2 + d % 3) for i in range(63)], k=rng.randrange(90))) for d in range(60)] + [None, ""]
     good = set(range(0, 62, 3))
     count = quality.MIN_BUCKETS
-    buckets = [[(h - (h >> 63 << 64)) % count for h in ngram_hashes(t)] for t in texts]
+    buckets = [[h % count for h in ngram_hashes(t)] for t in texts]
     raw, trusted = Counter(b for x in buckets for b in x), Counter(b for i in good for b in buckets[i])
     share = trusted.total() / raw.total()
     ratio = {b: math.log((trusted[b] + 5) / (n * share + 5)) for b, n in raw.items()}
