@@ -1,7 +1,7 @@
 """Corpus jobs over a folder of tables; each takes (spark, data_dir) and returns a DataFrame.
 
-The folder holds ``documents``, ``pages``, ``benchmark`` and ``labels`` as
-Parquet.  Jobs that need a tokenizer take the folder of its files, which
+The folder holds ``documents``, ``pages``, ``benchmark``, ``labels`` and
+``embeddings`` as Parquet.  Jobs that need a tokenizer take the folder of its files, which
 defaults to the environment variable TOKENIZER_DIR.
 """
 
@@ -11,8 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placetrail.llm import (bpe, decontaminate, language, licences, near_duplicates as nd, packing, page_text, quality,
-                            repeats, secrets)
+from placetrail.llm import (bpe, decontaminate, language, licences, near_duplicates as nd, packing, page_text, pieces, quality,
+                            repeats, secrets, vector_codes as codes, whitening)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -75,3 +75,18 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items found in documents."""
     return decontaminate.benchmark_matches(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def piece_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text decoded from them."""
+    return pieces.piece_digests(table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 16-byte code for every embedding, with its error."""
+    return codes.vector_codes(table(spark, data_dir, "embeddings"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the eight strongest components, with unit variance."""
+    return whitening.whiten(table(spark, data_dir, "embeddings"))
