@@ -9,6 +9,7 @@ other, and each distinct word only once per worker.
 from __future__ import annotations
 
 import codecs
+import hashlib
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -19,7 +20,6 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 BLANK = "▁"  # stands for a space inside pieces
@@ -233,8 +233,22 @@ def library_differences(docs: DataFrame, model: bytes) -> DataFrame:
 
 
 def piece_digests(docs: DataFrame, model: bytes) -> DataFrame:
-    """Per document: n_tokens, and SHA-256 digests of its comma-joined ids and of the decoded text."""
-    return decode_ids(encode_texts(docs, model), model).select(
-        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"))
+    """Per document: n_tokens, and SHA-256 digests of its comma-joined ids and of the text decoded from them."""
+    docs = docs.select("doc_id", "text")
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = _model(shared.value)
+        names = [str(i) for i in range(pieces.library.vocab_size())]
+        for batch in _slices(batches):
+            counts, digests = [], []
+            for packed in pieces.encode([text or "" for text in batch.column("text").to_pylist()]):
+                ids = np.frombuffer(packed, np.int32).tolist()
+                counts.append(len(ids))
+                digests.append([hashlib.sha256(x.encode()).hexdigest() for x in (",".join(map(names.__getitem__, ids)), pieces.decode(ids))])
+            columns = zip(*digests) if digests else ([], [])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts, pa.int64()), *(pa.array(c, pa.string()) for c in columns)],
+                                             ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.mapInArrow(digest, f"doc_id {kind}, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
