@@ -208,3 +208,10 @@ def contact_degree(events: DataFrame) -> DataFrame:
                                        one.alias("c"))))
     return parts.groupBy("user_id").agg(
         F.sum("s").alias("sent_to"), F.sum("r").alias("received_from"), F.sum("c").alias("contacts"))
+
+
+def friend_mart_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Pairs in exactly one of two friend marts: ``added`` or ``withdrawn``, with the zone of the mart that holds them."""
+    keys = ["user_left", "user_right"]
+    added = after.join(before, keys, "left_anti").select(*keys, F.lit("added").alias("change"), "zone_id")
+    return added.unionAll(before.join(after, keys, "left_anti").select(*keys, F.lit("withdrawn"), "zone_id"))

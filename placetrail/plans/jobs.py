@@ -13,10 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placetrail.operators import activity, approx, hotspots, nearest, positions, quality, social, timeline
+from placetrail.operators import activity, approx, encounters, hotspots, nearest, positions, quality, social, timeline
 from placetrail.operators import routes as route_model
 from placetrail.operators.graph import connected_components
-from placetrail.plans import marts, reports, store
+from placetrail.plans import backfill, erasure, marts, reports, store
 from placetrail.session import run_folder, shared_dir, use_utc
 from placetrail.sources import cities as city_source
 from placetrail.sources import events as event_source
@@ -33,6 +33,8 @@ CITIES = "geo_cities"
 DEFAULT_CUTOFF = dt.datetime(2026, 4, 1)
 DEFAULT_CHANGE_FROM = dt.datetime(2026, 3, 1)
 DEFAULT_CHANGE_TO = dt.datetime(2026, 5, 1)
+# The last days of the first six months of the feed.
+DEFAULT_RUN_DATES = [dt.date(2026, month + 1, 1) - dt.timedelta(days=1) for month in range(1, 7)]
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -90,6 +92,12 @@ def sample_events(spark, data_dir, fraction: float = 1.0, seed: int = 42):
         event_source.sample_raw_events(spark, table_path(data_dir, EVENTS), fraction, seed))
 
 
+def import_city_file(spark, path: str):
+    """Validated, typed city list from a delivered text file."""
+    use_utc(spark)
+    return city_source.load_cities(city_source.read_city_file(spark, path))
+
+
 def dedupe_raw_events(spark, data_dir):
     """Raw feed without re-delivered copies."""
     return event_source.dedupe_raw_events(raw_events(spark, data_dir))
@@ -299,13 +307,30 @@ def refresh_geo_marts(spark, data_dir, out_dir: str | None = None, as_of: dt.dat
     use_utc(spark)
     work = out_dir or run_folder(spark, "refresh")
     return marts.refresh_marts(spark, table_path(data_dir, EVENTS), table_path(data_dir, CITIES),
-                               f"{work}/marts", f"{work}/enriched", as_of or _run_time())
+                                work, as_of or _run_time())
+
+
+def backfill_geo_marts(spark, data_dir, run_dates: list[dt.date] | None = None, out_dir: str | None = None,
+                       min_days: int = timeline.HOME_MIN_DAYS, km: float = marts.FRIEND_RADIUS_KM):
+    """All marts for past run dates, each in its own folder, and the cities' history across the runs."""
+    cities, work = valid_cities(spark, data_dir), run_folder(spark, "backfill")
+    return backfill.backfill_marts(flat_events(spark, data_dir), cities, run_dates or DEFAULT_RUN_DATES,
+                                   out_dir or f"{work}/marts", f"{work}/enriched", min_days, km)
 
 
-def enriched_events_store(spark, data_dir):
-    """Enriched events written partitioned by event day, read back."""
+def erase_users(spark, data_dir, requests: DataFrame, work_dir: str | None = None, as_of: dt.datetime | None = None):
+    """Store the feed and its marts, erase the requested users (user_id) from all of them; the remaining raw rows."""
+    cities, work = valid_cities(spark, data_dir), work_dir or run_folder(spark, "erasure")
+    store.replace_raw_store(f"{work}/events", read_raw_events(spark, data_dir))
+    marts.rebuild_marts(flat_events(spark, data_dir), cities, f"{work}/marts", as_of or _run_time())
+    erasure.erase_users(spark, f"{work}/events", f"{work}/marts", cities, requests, as_of or _run_time())
+    return store.read_raw_store(spark, f"{work}/events")
+
+
+def enriched_events_store(spark, data_dir, out_dir: str | None = None):
+    """Enriched events written partitioned by event day, read back; replaces the table in ``out_dir``."""
     enriched = enriched_events(spark, data_dir)
-    return store.write_enriched_store(enriched, f"{run_folder(spark, 'store')}/enriched")
+    return store.write_enriched_store(enriched, f"{out_dir or run_folder(spark, 'store')}/enriched")
 
 
 def merge_late_events(spark, data_dir):
@@ -335,15 +360,31 @@ def user_mart_incremental_refresh(spark, data_dir):
     return read_table(spark, mart_path).select(*marts.USER_MART_COLUMNS)
 
 
-def zone_mart_after_late_events(spark, data_dir):
-    """Zone mart rebuilt over the merged, de-duplicated store."""
+def friend_mart_after_late_events(spark, data_dir, out_dir: str | None = None, km: float = marts.FRIEND_RADIUS_KM,
+                                  as_of: dt.datetime | None = None):
+    """Friend mart replaced by that of the merged store; returns the suggestions added and withdrawn."""
+    cities, work, now = valid_cities(spark, data_dir), run_folder(spark, "friend-refresh"), as_of or _run_time()
+    out = f"{out_dir or work}/friend"
+    marts.write_mart(marts.friend_mart(flat_events(spark, data_dir), cities, now, km), out)
+    before = read_table(spark, out)
+    merged = quality.flat_events_of(_merged_store(spark, data_dir, f"{work}/raw"))
+    marts.write_mart(marts.friend_mart(merged, cities, now, km), out)
+    return social.friend_mart_changes(before, read_table(spark, out))
+
+
+def _merged_store(spark, data_dir, path: str) -> DataFrame:
+    """The raw store of the feed with the late delivery merged in."""
+    store.create_raw_store(spark, path, raw_events(spark, data_dir))
+    store.merge_delivery(spark, path, raw_events(spark, data_dir, LATE_EVENTS))
+    return store.read_raw_store(spark, path)
+
+
+def zone_mart_after_late_events(spark, data_dir, out_dir: str | None = None):
+    """Zone mart rebuilt over the merged, de-duplicated store; replaces the one in ``out_dir``."""
     cities = valid_cities(spark, data_dir)
     work = run_folder(spark, "zone-refresh")
-    raw_path = f"{work}/raw"
-    store.create_raw_store(spark, raw_path, raw_events(spark, data_dir))
-    store.merge_delivery(spark, raw_path, raw_events(spark, data_dir, LATE_EVENTS))
-    events = quality.flat_events_of(store.read_raw_store(spark, raw_path))
-    out = f"{work}/zone"
+    events = quality.flat_events_of(_merged_store(spark, data_dir, f"{work}/raw"))
+    out = f"{out_dir or work}/zone"
     marts.write_mart(marts.zone_mart(events, cities), out)
     return read_table(spark, out)
 
@@ -432,6 +473,11 @@ def nearby_user_pairs(spark, data_dir, km: float = social.FRIEND_RADIUS_KM):
     return social.nearby_user_pairs(flat_events(spark, data_dir), km)
 
 
+def encounter_pairs(spark, data_dir, km: float = 0.1, minutes: float = 30):
+    """Pairs of users who were at the same place at the same time."""
+    return encounters.encounter_pairs(flat_events(spark, data_dir), km, minutes)
+
+
 def shared_channel_counts_nearby(spark, data_dir):
     """Friend suggestions with distance and shared channel count."""
     c = social.friend_candidates(flat_events(spark, data_dir), valid_cities(spark, data_dir))

@@ -119,20 +119,9 @@ def write_user_mart(enriched: DataFrame, path: str, min_days: int = HOME_MIN_DAY
         remove_own_folder(spark, work)
 
 
-def refresh_marts(spark: SparkSession, events_path: str, cities_path: str, out_dir: str,
-                  store_path: str, as_of: dt.datetime, min_days: int = HOME_MIN_DAYS,
-                  km: float = FRIEND_RADIUS_KM) -> DataFrame:
-    """The daily run: rebuild the user, zone and friend marts from one enrichment.
-
-    The city list is validated before anything is written.  Events are
-    enriched once and written as a Parquet table at ``store_path``, which
-    cuts the lineage and is read back by all three marts.  Each mart
-    replaces its previous version under ``out_dir/user``, ``out_dir/zone``
-    and ``out_dir/friend`` only when complete.  Returns (mart, rows).
-    """
-    events, cities = load_inputs(spark, events_path, cities_path)
-    replace_table(by_event_day(enrich(events, cities)), store_path, partition_by=["day"])
-    enriched = read_table(spark, store_path).drop("day")
+def build_marts(enriched: DataFrame, cities: DataFrame, out_dir: str, as_of: dt.datetime,
+                min_days: int = HOME_MIN_DAYS, km: float = FRIEND_RADIUS_KM) -> DataFrame:
+    """Replace the marts in ``out_dir/user``, ``zone`` and ``friend``, each only when complete; returns (mart, rows)."""
     base = out_dir.rstrip("/")
     counts = [
         ("user", write_mart(user_mart(enriched, min_days), f"{base}/user")),
@@ -140,4 +129,24 @@ def refresh_marts(spark: SparkSession, events_path: str, cities_path: str, out_d
         ("friend", write_mart(friend_mart(enriched.drop("city_name", "city_timezone", "distance_km"),
                                           cities, as_of, km), f"{base}/friend")),
     ]
-    return spark.createDataFrame(counts, "mart string, rows bigint")
+    return enriched.sparkSession.createDataFrame(counts, "mart string, rows bigint")
+
+
+def rebuild_marts(events: DataFrame, cities: DataFrame, out_dir: str, as_of: dt.datetime,
+                  min_days: int = HOME_MIN_DAYS, km: float = FRIEND_RADIUS_KM) -> DataFrame:
+    """Build all marts from one enrichment of flat events, and return (mart, rows).
+
+    The enriched events are written once, day-partitioned, as
+    ``out_dir/enriched``, which cuts the lineage and is read back by all three
+    marts; see :func:`build_marts`.
+    """
+    spark, path = events.sparkSession, f"{out_dir.rstrip('/')}/enriched"
+    replace_table(by_event_day(enrich(events, cities)), path, partition_by=["day"])
+    return build_marts(read_table(spark, path).drop("day"), cities, out_dir, as_of, min_days, km)
+
+
+def refresh_marts(spark: SparkSession, events_path: str, cities_path: str, out_dir: str, as_of: dt.datetime,
+                  min_days: int = HOME_MIN_DAYS, km: float = FRIEND_RADIUS_KM) -> DataFrame:
+    """The daily run: validate the city list, then :func:`rebuild_marts` from the feed."""
+    events, cities = load_inputs(spark, events_path, cities_path)
+    return rebuild_marts(events, cities, out_dir, as_of, min_days, km)

@@ -98,6 +98,11 @@ def _start_store(store_path: str, rows: DataFrame) -> None:
     replace_table(_by_load_day(rows).withColumn(DELIVERY, F.lit("initial")), store_path, partition_by=[DELIVERY, LOAD_DAY])
 
 
+def replace_raw_store(store_path: str, rows: DataFrame) -> None:
+    """Replace the store as a whole with the given rows (``ev_`` layout), repeats included."""
+    _start_store(store_path, rows.select(*RAW_FLAT_COLUMNS))
+
+
 def create_raw_store(spark: SparkSession, store_path: str, feed_raw: DataFrame) -> None:
     """Start a store from a feed, one row per distinct raw row, replacing any store at the path."""
     _start_store(store_path, dedupe_raw_events(feed_raw).select(*RAW_FLAT_COLUMNS))

@@ -24,17 +24,30 @@ def iana_zone_ids(spark: SparkSession) -> frozenset[str]:
 def read_city_table(spark: SparkSession, path: str) -> DataFrame:
     """The raw city list, every cell as text.
 
-    Parquet is read under the declared schema; a ``.csv`` path is read as a
-    ``;``-separated file by the names in its header, in any order; a file
-    without an ``id`` column gives NULL ids.
+    Parquet is read under the declared schema, a ``.csv`` path by
+    :func:`read_city_file`.
     """
     if path.lower().endswith(".csv"):
-        raw = spark.read.csv(path, sep=";", header=True, inferSchema=False)
-        raw = raw if "id" in raw.columns else raw.withColumn("id", F.lit(None).cast("string"))
-        return raw.select("id", "city", "lat", "lng", "timezone")
+        return read_city_file(spark, path)
     return spark.read.schema(RAW_CITY_SCHEMA).parquet(path)
 
 
+def read_city_file(spark: SparkSession, path: str) -> DataFrame:
+    """A delivered ``;``-separated text file with a header line, every cell as text.
+
+    Columns are found by their header names, in any order; further ones are
+    ignored.  A missing ``id`` column or an empty id gives NULL, an empty city
+    an empty name.  Cells in double quotes may hold ``;``, line breaks and
+    doubled quotes.  Raises :class:`CityListError` when another column is missing.
+    """
+    raw = spark.read.csv(path, sep=";", header=True, inferSchema=False, multiLine=True, quote='"', escape='"', encoding="UTF-8")
+    missing = [name for name in ("city", "lat", "lng", "timezone") if name not in raw.columns]
+    if missing:
+        raise CityListError(f"the city file has no column {', '.join(missing)}")
+    known = F.col("id") if "id" in raw.columns else F.lit(None)
+    return raw.select(known.cast("string").alias("id"), F.coalesce("city", F.lit("")).alias("city"), "lat", "lng", "timezone")
+
+
 def parse_decimal(text: Column) -> Column:
     """Decimal text with a point or a comma, surrounding blanks allowed; NULL if unreadable."""
     plain = F.trim(text)

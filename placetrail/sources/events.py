@@ -114,7 +114,9 @@ def sample_raw_events(spark: SparkSession, path: str, fraction: float = 1.0, see
     """
     rows = spark.read.schema(RAW_EVENT_SCHEMA).parquet(path)
     if fraction < 1.0:
-        draw = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1 << 40))
+        # Below the table's folder: one write gives its files the same name in every partition folder.
+        file = F.substring_index("_metadata.file_path", path.rstrip("/").rsplit("/", 1)[-1], -1)
+        draw = F.pmod(F.xxhash64(F.lit(seed), file, "_metadata.row_index"), F.lit(1 << 40))
         rows = rows.where(draw < F.lit(int(max(fraction, 0.0) * (1 << 40))))
     return spread(rows)
 

@@ -4,7 +4,9 @@ A table is a folder of versions.  A new version is written in full to its own
 sub-folder and counts from the moment its marker file exists, which is one
 atomic step.  Readers take the newest version with a marker, so at any time
 they see a whole table, the old or the new one.  Earlier versions stay for
-rolling back; pruning them is left to the storage retention policy.
+rolling back; pruning them is left to the storage retention policy.  Each
+version is a plain Parquet folder, so other programs read the one that
+:func:`current_version` names.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 _VERSION = "version-"
 _MARKER = "_published"
+# Version folders that this process has written.
+_written: set[str] = set()
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -57,6 +61,7 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     last = _versions(spark, base)[-1:]
     number = int(last[0].split("-")[1]) + 1 if last else 1
     folder = f"{base}/{_VERSION}{number:010d}-{uuid.uuid4().hex[:8]}"
+    _written.add(folder)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -70,6 +75,17 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return base
 
 
+def remove_replaced_versions(spark: SparkSession, path: str) -> list[str]:
+    """Delete the versions before the current one that this process wrote; returns the folders of all others."""
+    base, current = path.rstrip("/"), current_version(spark, path)
+    replaced = [folder for name in _versions(spark, base) if (folder := f"{base}/{name}") != current]
+    own = _written.intersection(replaced)
+    for folder in own:
+        remove_own_folder(spark, folder)
+    _written.difference_update(own)
+    return [folder for folder in replaced if folder not in own]
+
+
 def move_in(spark: SparkSession, staging: str, target: str) -> None:
     """Rename the complete folder ``staging`` to ``target``, which must not exist yet."""
     fs, hstaging, jvm = _hadoop_fs(spark, staging)
