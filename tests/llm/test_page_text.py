@@ -1,5 +1,7 @@
 """Main text of made-up pages with known articles."""
 
+import time
+
 import pytest
 
 from placetrail.llm.page_text import extract_pages, main_text
@@ -24,6 +26,17 @@ PAGES = {
     "interrupted text without an element": (
         f'<ul>{"<li><a href=m>Menu</a>" * 3}</ul><p>{LONG}</p><p>And.</p><ul>{"<li><a href=r>Other story</a>" * 6}</ul><p>{LONG}</p>'
         '<p><a href="/z">A linked line.</a></p><p>End.</p>', f"{LONG} And. {LONG} A linked line. End."),
+    "layout classes": (
+        f'<body class="widget"><div class="no-sidebar share"><article class="post has-sidebar tags-politics"><p>{LONG}</p></article></div>'
+        '<p>Opening hours 9 to 5</p></body>', LONG),
+    "layout class without an element": (f'<div class="page no-sidebar"><p>{LONG}</p></div>', LONG),
+    "everything under a hint": (f'<div class="widget"><p>{LONG}</p></div>', LONG),
+    "comment as an article": (
+        f'<div class="content"><p>{LONG}</p><p>{LONG}</p></div><div id="comments"><article class="comment"><p>I agree.</p></article></div>',
+        f"{LONG} {LONG}"),
+    "hidden as a word": (f'<article><p title="a hidden gem">{LONG}</p><p hidden>No.</p><p hidden="">No.</p></article>', LONG),
+    "odd quotes": (f"<article><p class=it's>{LONG}</p><p title=\"a > b\">And.</p></article>", f"{LONG} And."),
+    "unrelated box": (f'<p>{LONG}</p><p>{LONG}</p><ul>{"<li><a href=m>Menu</a>" * 9}</ul><p>Opening hours 9 to 5</p>', f"{LONG} {LONG}"),
     "no markup": ("just  text\n here", "just text here"),
     "nothing": ("<nav>menu</nav>", ""),
     "empty": ("", ""),
@@ -36,6 +49,12 @@ def test_known_articles(name):
     assert main_text(html) == want
 
 
+def test_deep_nesting_takes_little_time():
+    start = time.monotonic()
+    assert main_text("<div>" * 20_000 + LONG + "</b></i>" * 20_000 + "<p " * 20_000) != ""
+    assert time.monotonic() - start < 5
+
+
 def test_table(spark):
     schema = "page_id bigint, url string, html string, text string"
     rows = [(1, "u", PAGES["no markup"][0], "x"), (1, "u", None, None), (None, None, "<p>" + "word " * 50_000, None)]
