@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 # Shortest matching run in words; also the length of the seeds that select candidates.
 MIN_RUN = 5
+# Pairs of equal seeds that are compared at once; bounds the memory that repetitive texts take.
+SEED_PAIRS = 1 << 20
 # Share of an item's words that must be covered.
 MIN_COVERAGE = 0.5
 # Benchmark items are compared in blocks of at most about this many words.
@@ -34,6 +36,29 @@ def _rolling(words: np.ndarray) -> np.ndarray:
     return total
 
 
+def _joined(i: np.ndarray, j: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of equal seeds (start in item, start in text, seeds) with those that follow each other on a diagonal made one."""
+    order = np.lexsort((i, j - i))
+    i, j, seeds = i[order], j[order], seeds[order]
+    new = np.r_[True, (np.diff(j - i) != 0) | (i[1:] != i[:-1] + seeds[:-1])] if len(i) else np.zeros(0, bool)
+    starts = np.flatnonzero(new)
+    return i[starts], j[starts], np.add.reduceat(seeds, starts) if len(starts) else seeds
+
+
+def _matches(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All maximal runs of equal seeds, found in stretches of the text with about SEED_PAIRS pairs each."""
+    order = np.argsort(left, kind="stable")
+    low, high = np.searchsorted(left[order], right, "left"), np.searchsorted(left[order], right, "right")
+    pairs, runs = np.cumsum(high - low), []
+    cuts = np.searchsorted(pairs, np.arange(SEED_PAIRS, pairs[-1] if len(pairs) else 0, SEED_PAIRS))
+    for a, b in zip(np.r_[0, cuts], np.r_[cuts, len(right)]):
+        some = high[a:b] - low[a:b]
+        within = np.arange(some.sum()) - np.repeat(np.cumsum(some) - some, some)
+        i, j = order[np.repeat(low[a:b], some) + within], np.repeat(np.arange(a, b), some)
+        runs.append(_joined(i, j, np.ones(len(i), np.int64)))
+    return _joined(*(np.concatenate(x) for x in zip(*runs)))
+
+
 def tile(item: np.ndarray, text: np.ndarray) -> list[tuple[int, int, int]]:
     """Greedy tiling of two word sequences: (start in item, start in text, length), longest first.
 
@@ -41,17 +66,8 @@ def tile(item: np.ndarray, text: np.ndarray) -> list[tuple[int, int, int]]:
     is marked in both sequences; what is left of a partly marked match goes
     back to wait for its turn.
     """
-    left, right = _rolling(item), _rolling(text)
-    order = np.argsort(left, kind="stable")
-    low, high = np.searchsorted(left[order], right, "left"), np.searchsorted(left[order], right, "right")
-    j = np.repeat(np.arange(len(right)), high - low)
-    within = np.arange(len(j)) - np.repeat(np.cumsum(high - low) - (high - low), high - low)
-    i = order[np.repeat(low, high - low) + within]
-    by_diagonal = np.lexsort((i, j - i))
-    i, j = i[by_diagonal], j[by_diagonal]
-    starts = np.flatnonzero(np.r_[True, (np.diff(i) != 1) | (np.diff(j) != 1)]) if len(i) else np.zeros(0, int)
-    sizes = np.diff(np.r_[starts, len(i)]) + MIN_RUN - 1
-    waiting = [(-int(n), int(i[s]), int(j[s])) for s, n in zip(starts, sizes)]
+    i, j, seeds = _matches(_rolling(item), _rolling(text))
+    waiting = list(zip((1 - MIN_RUN - seeds).tolist(), i.tolist(), j.tolist()))
     heapq.heapify(waiting)
     marked_item, marked_text, tiles = np.zeros(len(item), bool), np.zeros(len(text), bool), []
     while waiting and not marked_item.all():
@@ -138,5 +154,5 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text contains no benchmark item, with all their columns."""
     digest = F.md5(F.coalesce("text", F.lit("")))
     found = benchmark_matches(docs.select(digest.alias("doc_id"), "text"), benchmark).select("doc_id").distinct()
-    return docs.withColumn("_text", digest).join(
-        found.withColumnRenamed("doc_id", "_text"), "_text", "left_anti").drop("_text")
+    rows = docs.select(digest.alias("digest"), F.struct(*docs.columns).alias("row"))
+    return rows.join(found.withColumnRenamed("doc_id", "digest"), "digest", "left_anti").select("row.*")

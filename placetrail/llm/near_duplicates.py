@@ -222,7 +222,8 @@ def keep_one_per_group(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     and text agree, so a doc_id that occurs with different texts loses none of
     them, and a NULL doc_id (smaller than any other) is an id like the rest.
     """
-    keyed = docs.withColumn("_row", F.struct("doc_id", F.md5(F.coalesce("text", F.lit(""))).alias("digest")))
-    groups = near_duplicate_groups(keyed.select(F.col("_row").alias("doc_id"), "text"), width, percent)
-    kept = groups.where("kept").select(F.col("doc_id").alias("_row"))
-    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+    key = F.struct("doc_id", F.md5(F.coalesce("text", F.lit(""))).alias("digest"))
+    groups = near_duplicate_groups(docs.select(key.alias("doc_id"), "text"), width, percent)
+    kept = groups.where("kept").select(F.col("doc_id").alias("key"))
+    rows = docs.select(key.alias("key"), F.struct(*docs.columns).alias("row"))
+    return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")

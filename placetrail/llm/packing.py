@@ -12,6 +12,8 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from placetrail.llm.bpe import WORDS
+
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Pieces are packed in blocks of about this many tokens, which bounds a task's memory.
 BLOCK_TOKENS = 4_000_000
@@ -23,6 +25,14 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("packing", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
 
 
+def token_ids(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The ids of a text; its special tokens are ordinary text."""
+    try:
+        return encoding.encode_to_numpy(text, disallowed_special=())
+    except ValueError:  # a run so long that the library's own pattern gives up on it
+        return np.array([i for word in WORDS.findall(text) for i in encoding._encode_single_piece(word)])
+
+
 class _Capacities:
     """Open rows by remaining capacity: a segment tree over 0..length finds the tightest fit."""
 
@@ -77,7 +87,8 @@ def pack_tokens(docs: DataFrame, ranks: bytes, length: int = 2048, end_id: int =
     as empty) is encoded and closed by ``end_id``.  A longer one is cut into
     pieces of ``length``, none lost.  Pieces fill rows best-fit decreasing
     within blocks of about BLOCK_TOKENS; the rest of a row is ``end_id``.
-    Nothing is shuffled: every task packs what it reads.
+    Nothing is shuffled: every task packs what it reads.  Repeated rows are
+    packed as often as they occur; other columns are ignored.
 
     Columns: row_id; input_ids and position_ids, binary, ``length``
     little-endian unsigned 16-bit integers each (ids must lie below 65,536),
@@ -108,11 +119,11 @@ def pack_tokens(docs: DataFrame, ranks: bytes, length: int = 2048, end_id: int =
             "doc_ids": pa.array(owners), "doc_offsets": pa.array(offsets, pa.list_(pa.int64()))})
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = _encoding(shared.value).encode_to_numpy, np.array([end_id], "<u2")
+        encoding, end = _encoding(shared.value), np.array([end_id], "<u2")
         pieces, held, row_id = [], 0, TaskContext.get().partitionId() << 33
         for batch in batches:
             for owner, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = np.concatenate([encode(text or "", disallowed_special=()).astype("<u2"), end])
+                ids = np.concatenate([token_ids(encoding, text or "").astype("<u2"), end])
                 pieces += [(owner, at, ids[at:at + length]) for at in range(0, len(ids), length)]
                 held += len(ids)
                 if held >= BLOCK_TOKENS:

@@ -70,7 +70,7 @@ def _scan(blobs: DataFrame) -> DataFrame:
 
 
 def find_secrets(docs: DataFrame, ledger: str | None = None) -> DataFrame:
-    """``docs`` with ``secret_spans``: all findings as (start, rank, end), sorted; NULL where there is none.
+    """``docs`` with ``secret_spans`` (an earlier column of that name is replaced): all findings as (start, rank, end), sorted; NULL where there is none.
 
     Places count code points, ends are exclusive, and rank is the place of
     the rule in RULES.  ``ledger`` is the folder of the ledger table; texts
@@ -90,7 +90,7 @@ def find_secrets(docs: DataFrame, ledger: str | None = None) -> DataFrame:
     found = (spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
              .where((F.col("version") == RULES_VERSION) & F.col("spans").isNotNull())
              .dropDuplicates(["blob"]).select(F.col("blob").alias("_blob"), F.col("spans").alias("secret_spans")))
-    return docs.withColumn("_blob", blob).join(found, "_blob", "left").drop("_blob")
+    return docs.drop("secret_spans").withColumn("_blob", blob).join(found, "_blob", "left").drop("_blob")
 
 
 def _record(texts: DataFrame, ledger: str) -> None:
@@ -128,7 +128,7 @@ def redact_secrets(docs: DataFrame, mark: str = "[secret]", ledger: str | None =
 
     ``n_chars``, where ``docs`` has it, follows the new text.
     """
-    found = find_secrets(docs, ledger)
+    found = find_secrets(docs.select("text", F.struct(*docs.columns).alias("row")), ledger)
     merged = F.expr("""aggregate(secret_spans, cast(array() as array<struct<start:int,end:int>>), (acc, s) ->
         CASE WHEN size(acc) > 0 AND s.start < element_at(acc, -1).end
              THEN concat(slice(acc, 1, size(acc) - 1), array(struct(element_at(acc, -1).start AS start,
@@ -136,8 +136,9 @@ def redact_secrets(docs: DataFrame, mark: str = "[secret]", ledger: str | None =
              ELSE concat(acc, array(struct(s.start AS start, s.end AS end))) END)""")
     pieces = F.expr("""transform(concat(_merged, array(struct(length(text) AS start, length(text) AS end))),
         (s, i) -> substring(text, coalesce(get(_merged, i - 1).end, 0) + 1, s.start - coalesce(get(_merged, i - 1).end, 0)))""")
-    clean = found.withColumn("_merged", merged).withColumn(
-        "text", F.when(F.col("_merged").isNull(), F.col("text")).otherwise(F.array_join(pieces, mark)))
+    text = F.array_join(pieces, mark)
+    row = F.col("row").withField("text", text)
     if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.when(F.col("_merged").isNull(), F.col("n_chars")).otherwise(F.length("text")))
-    return clean.select(*docs.columns)
+        row = row.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
+    clean = found.withColumn("_merged", merged).select(F.when(F.col("_merged").isNull(), F.col("row")).otherwise(row).alias("row"))
+    return clean.select("row.*")

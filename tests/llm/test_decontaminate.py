@@ -1,6 +1,7 @@
 """Greedy tiling against a plain search, and planted benchmark passages."""
 
 import random
+import tracemalloc
 
 import numpy as np
 
@@ -62,3 +63,19 @@ def test_planted_passages(spark, monkeypatch):
     assert sorted((r.doc_id, r.text or "") for r in clean.collect()) == sorted((i, t or "") for i, t in [*rows[2:6], rows[8]])
     assert dc.drop_contaminated(docs, benchmark.limit(0)).count() == len(rows)
     assert dc.benchmark_matches(docs.limit(0), benchmark).collect() == []
+
+
+def test_repeated_words_need_little_memory():
+    item, text = np.ones(200, np.uint64), np.ones(100_000, np.uint64)
+    tracemalloc.start()
+    tiles = dc.tile(item, text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert tiles == [(0, 0, 200)] and peak < 300 << 20
+
+
+def test_columns_with_clashing_names(spark):
+    words = " ".join(f"word{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, words, 1, 2, 3), (2, "clean", 4, 5, 6)], "doc_id bigint, text string, _text int, digest int, row int")
+    benchmark = spark.createDataFrame([(9, words)], "item_id bigint, text string")
+    assert [tuple(r) for r in dc.drop_contaminated(docs, benchmark).collect()] == [(2, "clean", 4, 5, 6)]

@@ -51,3 +51,18 @@ def test_round_trip(spark, monkeypatch):
         assert ids[-1] == 50256 and decode(ids[:-1]) == (text or "")
     empty = packing.pack_tokens(spark.createDataFrame([], "doc_id string, text string, row_id int"), ranks)
     assert empty.collect() == []
+
+
+def test_a_million_blanks(spark):
+    with open(PATH, "rb") as file:
+        ranks = file.read()
+    docs = spark.createDataFrame([(1, " " * 1_000_000 + "end"), (2, "short")], "doc_id bigint, text string")
+    rows = packing.pack_tokens(docs, ranks).collect()
+    encoding = packing._encoding(ranks)
+    texts = {1: {}, 2: {}}
+    for r in rows:
+        ids = np.frombuffer(r.input_ids, "<u2")
+        for a, b, owner, at in zip(r.cu_seqlens, r.cu_seqlens[1:], r.doc_ids, r.doc_offsets):
+            texts[owner][at] = [i for i in ids[a:b].tolist() if i != 50256]
+    for owner, text in {1: " " * 1_000_000 + "end", 2: "short"}.items():
+        assert encoding.decode([i for at in sorted(texts[owner]) for i in texts[owner][at]]) == text

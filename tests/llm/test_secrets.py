@@ -72,3 +72,13 @@ def test_whole_private_keys_are_redacted(spark):
     got = {r.doc_id: r.text for r in secrets.redact_secrets(docs).collect()}
     for i, (_, want) in enumerate(rows):
         assert got[i] == want, i
+
+
+def test_redaction_of_rows_that_hold_earlier_findings(spark):
+    """The password is made up for this test."""
+    docs = spark.createDataFrame([(1, "password = abcdef123 end", 24, "x"), (2, None, 0, "y")],
+                                 "doc_id bigint, text string, n_chars bigint, _merged string")
+    once = secrets.find_secrets(docs)
+    again = secrets.redact_secrets(once)
+    assert again.columns == once.columns
+    assert {r.doc_id: (r.text, r.n_chars, r._merged) for r in again.collect()} == {1: ("[secret] end", 12, "x"), 2: (None, 0, "y")}
