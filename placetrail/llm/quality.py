@@ -26,6 +26,7 @@ MAX_TRUSTED = 50_000
 SMOOTHING = 5.0
 # A document is rejected when its mean log-likelihood ratio per n-gram lies below this.
 MIN_RATIO = -0.1
+STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "llr", "kept")
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -155,7 +156,9 @@ def judge_quality(docs: DataFrame, labels: DataFrame, min_ratio: float = MIN_RAT
               .withColumn("llr", F.when(F.col("n_words") == 0, 0.0).otherwise(total / (2000 * F.col("n_words"))))
               .drop("words", "ngrams").withColumn("kept", ~F.col("base_failed") & (F.col("llr") >= min_ratio)))
     spark.sql(f"DROP TEMPORARY VARIABLE {name}")
-    return judged
+    # The results leave through a generator: a filter on them would else be pushed down with copies of all the work.
+    found = [c for c in judged.columns if c in STATISTICS]
+    return judged.select(*(c for c in judged.columns if c not in found), F.inline(F.array(F.struct(*found))))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
