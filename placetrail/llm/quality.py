@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placetrail.session import shared_dir
+from placetrail.session import shared_dir, use_utc
 
 WORD = r"[^\x20\x09-\x0D]+"
 REPEAT_WINDOW = 8
@@ -147,6 +147,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, min_ratio: float = MIN_RAT
     false when a base rule fails or ``llr`` lies below ``min_ratio``.  Every
     text is scored in its own row: the model reaches the tasks as a constant.
     """
+    use_utc(docs.sparkSession)  # its limit on generated methods keeps these long expressions compiled
     spark, name = docs.sparkSession, f"ratios_{uuid.uuid4().hex}"
     spark.sql(f"DECLARE VARIABLE {name} array<smallint>")
     spark.sql(f"SET VAR {name} = (SELECT ratios FROM {{model}})", model=ratio_model(docs, labels))
