@@ -35,6 +35,10 @@ QUERY_FILES = {
     "daily_current_city": "operators/daily_current_city.sql",
     "daily_presence": "operators/daily_presence.sql",
     "city_stays": "operators/city_stays.sql",
+    "city_stays_by_local_day": "operators/city_stays_by_local_day.sql",
+    "registration_retention": "operators/registration_retention.sql",
+    "implausible_moves": "operators/implausible_moves.sql",
+    "channel_suggestions": "operators/social_channel_suggestions.sql",
     "home_city": "operators/home_city.sql",
     "city_transitions": "operators/city_transitions.sql",
     "user_routes": "operators/user_routes.sql",

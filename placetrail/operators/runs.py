@@ -1,12 +1,13 @@
-"""Run detection over long per-key sequences without putting a whole key in one task.
+"""Neighbours and runs in long per-key sequences without putting a whole key in one task.
 
 A user's events, ordered by time, form runs of equal city.  A plain
 ``lag`` over ``Window.partitionBy(user)`` would send all of one user's
 events to one task; one account alone makes a tenth of the feed.  Here the
-sequence is cut into time buckets: runs are found inside each (key, bucket)
-window, and buckets are stitched with the last value of the previous bucket,
-found by an aggregation.  Only bucket-level rows (bounded by the time span)
-are ever windowed by key alone.
+sequence is cut into time buckets: neighbours are found inside each (key,
+bucket) window, and buckets are stitched with their first and last rows.
+Only bucket-level rows (bounded by the time span) are ever windowed by key
+alone.  Both functions read their input once: the rows are dealt by (key,
+bucket) first, and the window and the stitching share that shuffle.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_BUCKET = "_bucket"
+
 
 def run_starts(df: DataFrame, key: str, order: list[str], value: str, bucket: Column,
                seq_col: str = "seq", prev_col: str = "prev_value") -> DataFrame:
@@ -24,27 +27,37 @@ def run_starts(df: DataFrame, key: str, order: list[str], value: str, bucket: Co
     ``value`` must be non-NULL.  Adds ``seq_col`` (1-based number of the run)
     and ``prev_col`` (value of the previous run, NULL for the first).
     """
-    b = "_bucket"
-    data = df.withColumn(b, bucket)
-    in_bucket = Window.partitionBy(key, b).orderBy(*order)
-    by_bucket = Window.partitionBy(key).orderBy(b)
-
-    lasts = (data.groupBy(key, b)
-             .agg(F.max_by(F.col(value), F.struct(*order)).alias("_last"))
-             .withColumn("_prev_bucket_last", F.lag("_last").over(by_bucket))
-             .drop("_last"))
-    marked = data.withColumn("_prev_in", F.lag(value).over(in_bucket))
-    candidates = marked.where(F.col("_prev_in").isNull() | (F.col(value) != F.col("_prev_in")))
-    prev = F.coalesce(F.col("_prev_in"), F.col("_prev_bucket_last"))
-    starts = (candidates.join(lasts, [key, b])
-              .where(prev.isNull() | (F.col(value) != prev))
-              .withColumn(prev_col, prev)
-              .drop("_prev_in", "_prev_bucket_last"))
-    offsets = (starts.groupBy(key, b).agg(F.count(F.lit(1)).alias("_n"))
-               .withColumn("_offset", F.coalesce(
-                   F.sum("_n").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)))
-               .drop("_n"))
-    return (starts.join(offsets, [key, b])
-            .withColumn(seq_col, (F.col("_offset") + F.row_number().over(in_bucket)).cast("bigint"))
-            .drop("_offset", b))
+    in_bucket = Window.partitionBy(key, _BUCKET).orderBy(*order)
+    by_bucket = Window.partitionBy(key).orderBy(_BUCKET)
+    starts = (df.withColumn(_BUCKET, bucket).repartition(key, _BUCKET)
+              .withColumn("_prev", F.lag(value).over(in_bucket))
+              .where(F.col("_prev").isNull() | (F.col(value) != F.col("_prev")))
+              .withColumn("_run", F.row_number().over(in_bucket)))
+    # Whole rows are compared, so that this branch needs the columns of the other one and shares its shuffle.
+    row, place = F.struct(*df.columns), F.struct(*order)
+    goes_on = (F.col("_first") == F.col("_before")).eqNullSafe(True).cast("int")
+    buckets = (starts.groupBy(key, _BUCKET)
+               .agg(F.min_by(row, place)[value].alias("_first"), F.max_by(row, place)[value].alias("_last"),
+                    F.count(F.lit(1)).alias("_runs"))
+               .withColumn("_before", F.lag("_last").over(by_bucket))
+               .withColumn("_goes_on", goes_on)
+               .withColumn("_offset", F.coalesce(F.sum(F.col("_runs") - F.col("_goes_on")).over(
+                   by_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) - F.col("_goes_on"))
+               .select(key, _BUCKET, "_before", "_goes_on", "_offset"))
+    return (starts.join(buckets, [key, _BUCKET]).where(F.col("_run") > F.col("_goes_on"))
+            .select(*df.columns, (F.col("_offset") + F.col("_run")).cast("bigint").alias(seq_col),
+                    F.coalesce("_prev", "_before").alias(prev_col)))
+
+
+def consecutive_rows(df: DataFrame, key: str, order: list[str], bucket: Column) -> DataFrame:
+    """(key, before, after): each two neighbours in a key's sequence of distinct ``order`` values, as structs.
+
+    ``bucket`` as in :func:`run_starts`.  Repeated rows count once.
+    """
+    in_bucket = Window.partitionBy(key, _BUCKET).orderBy("after")
+    by_bucket = Window.partitionBy(key).orderBy(_BUCKET)
+    rows = (df.select(key, F.struct(*order).alias("after"), bucket.alias(_BUCKET)).repartition(key, _BUCKET))
+    inside = rows.withColumn("before", F.lag("after").over(in_bucket)).where(F.col("before") != F.col("after"))
+    across = (rows.groupBy(key, _BUCKET).agg(F.min("after").alias("after"), F.max("after").alias("_last"))
+              .withColumn("before", F.lag("_last").over(by_bucket)).where(F.col("before").isNotNull()))
+    return inside.select(key, "before", "after").unionAll(across.select(key, "before", "after"))

@@ -210,6 +210,24 @@ def contact_degree(events: DataFrame) -> DataFrame:
         F.sum("s").alias("sent_to"), F.sum("r").alias("received_from"), F.sum("c").alias("contacts"))
 
 
+def channel_suggestions(events: DataFrame, top: int = 5, min_contacts: int = 2) -> DataFrame:
+    """The ``top`` channels that most of a user's contacts follow and the user does not.
+
+    At least ``min_contacts`` contacts must follow a channel.  Ties go to the
+    channel with more followers, then to the smaller id.
+    """
+    subs, pairs = subscriptions(events), contact_pairs(events).select("user_left", "user_right")
+    links = pairs.toDF("user_id", "contact").unionAll(pairs.select("user_right", "user_left"))
+    followed = (links.join(subs.withColumnRenamed("user_id", "contact"), "contact")
+                .groupBy("user_id", "channel_id").agg(F.count(F.lit(1)).alias("contacts"))
+                .where(F.col("contacts") >= min_contacts))
+    followers = subs.groupBy("channel_id").agg(F.count(F.lit(1)).alias("followers"))
+    best = Window.partitionBy("user_id").orderBy(F.col("contacts").desc(), F.col("followers").desc(), "channel_id")
+    return (followed.join(subs, ["user_id", "channel_id"], "left_anti").join(followers, "channel_id")
+            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+            .select("user_id", F.col("rank").cast("int"), "channel_id", "contacts", "followers"))
+
+
 def friend_mart_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Pairs in exactly one of two friend marts: ``added`` or ``withdrawn``, with the zone of the mart that holds them."""
     keys = ["user_left", "user_right"]

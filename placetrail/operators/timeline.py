@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from placetrail.sources.events import is_located
 from placetrail.functions.geo import haversine_km
-from placetrail.functions.times import utc_to_local
+from placetrail.functions.times import month_start, utc_to_local
 from placetrail.operators.positions import RUN_BUCKET
 from placetrail.operators.runs import run_starts
 
@@ -32,6 +32,13 @@ def daily_presence(enriched: DataFrame) -> DataFrame:
             .agg(F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("events")))
 
 
+def local_daily_presence(enriched: DataFrame) -> DataFrame:
+    """Distinct (user, city, day) with the last time seen there, by the calendar of each event's own city."""
+    return (located_timed(enriched)
+            .groupBy("user_id", "city_name", F.to_date(utc_to_local("ts", "city_timezone")).alias("day"))
+            .agg(F.max("ts").alias("last_ts")))
+
+
 def city_stays(presence: DataFrame) -> DataFrame:
     """Runs of active days in one city, with their calendar length.
 
@@ -151,3 +158,22 @@ def user_registrations(zoned: DataFrame) -> DataFrame:
         F.min(F.struct("ts", F.col("event_type").isNull().alias("n"), "event_type")).alias("t"))
     return agg.select("user_id", F.col("z.ts").alias("reg_ts"), F.to_date("z.ts").alias("reg_date"),
                       F.col("t.event_type").alias("reg_type"), F.col("z.zone_id").alias("zone_id"))
+
+
+def registration_retention(registrations: DataFrame, events: DataFrame) -> DataFrame:
+    """Of the users who registered in a month and zone, how many are active in each later month.
+
+    ``registrations`` as from :func:`user_registrations`.  A user is active in
+    a month with any timed event.  Everyone is active in the month of their
+    registration, so that row also gives the size of the group.
+    """
+    months = (events.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+              .select("user_id", F.to_date(F.date_trunc("month", "ts")).alias("month")).distinct())
+    cohorts = registrations.select("user_id", month_start("reg_date").alias("reg_month"), "zone_id")
+    after = F.round(F.months_between("month", "reg_month")).cast("int")
+    active = (months.join(cohorts, "user_id").groupBy("reg_month", "zone_id", after.alias("months_after"))
+              .agg(F.count(F.lit(1)).alias("active")))
+    registered = F.max(F.when(F.col("months_after") == 0, F.col("active"))).over(Window.partitionBy("reg_month", "zone_id"))
+    return (active.withColumn("registered", registered)
+            .select("reg_month", "zone_id", "months_after", "registered", "active",
+                    (F.col("active") / F.col("registered")).alias("share")))

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placetrail.operators import activity, approx, encounters, hotspots, nearest, positions, quality, social, timeline
+from placetrail.operators import activity, approx, encounters, hotspots, moves, nearest, positions, quality, social, timeline
 from placetrail.operators import routes as route_model
 from placetrail.operators.graph import connected_components
 from placetrail.plans import backfill, erasure, marts, reports, store
@@ -188,6 +188,11 @@ def city_stays(spark, data_dir):
     return timeline.city_stays(timeline.daily_presence(enriched_events(spark, data_dir)))
 
 
+def city_stays_by_local_day(spark, data_dir):
+    """Stays counted in each city's own calendar days."""
+    return timeline.city_stays(timeline.local_daily_presence(enriched_events(spark, data_dir)))
+
+
 def home_city(spark, data_dir):
     """City of each user's most recent stay of at least 27 days."""
     stays = timeline.city_stays(timeline.daily_presence(enriched_events(spark, data_dir)))
@@ -227,6 +232,16 @@ def user_registrations(spark, data_dir):
     return timeline.user_registrations(zoned)
 
 
+def registration_retention(spark, data_dir):
+    """Users still active by months since registration, per registration month and zone."""
+    return timeline.registration_retention(user_registrations(spark, data_dir), flat_events(spark, data_dir))
+
+
+def implausible_moves(spark, data_dir, min_km: float = 100, max_kmh: float = 1000):
+    """Users who move faster than any traveller could."""
+    return moves.implausible_moves(flat_events(spark, data_dir), min_km, max_kmh)
+
+
 # ---- zones -------------------------------------------------------------------------
 
 def _zoned(spark, data_dir):
@@ -514,6 +529,11 @@ def top_channels_per_city(spark, data_dir, k: int = 10):
         social.channel_city_audience(enriched, positions.current_city(enriched)), k)
 
 
+def channel_suggestions(spark, data_dir, top: int = 5, min_contacts: int = 2):
+    """Channels that a user's contacts follow and the user does not."""
+    return social.channel_suggestions(flat_events(spark, data_dir), top, min_contacts)
+
+
 def contact_degree(spark, data_dir):
     """Distinct recipients, senders and contacts per user."""
     return social.contact_degree(flat_events(spark, data_dir))
