@@ -82,10 +82,15 @@ def city_transitions(enriched: DataFrame, bucket: str = RUN_BUCKET,
     ``prev_city`` is the city left behind.  Returning to a city counts again.
     """
     extra = ["city_lat", "city_lon"] if keep_centre else []
-    rows = located_timed(enriched).select("user_id", "ts", "city_name", *extra)
-    starts = run_starts(rows, "user_id", ["ts", "city_name"], "city_name",
+    return transitions_of(located_timed(enriched).select("user_id", "ts", "city_name", *extra), bucket)
+
+
+def transitions_of(places: DataFrame, bucket: str = RUN_BUCKET) -> DataFrame:
+    """The rows of ``places`` (user_id, ts, city_name and any others) at which a user entered a different city."""
+    starts = run_starts(places, "user_id", ["ts", "city_name"], "city_name",
                         F.date_trunc(bucket, "ts"), seq_col="seq", prev_col="prev_city")
-    return starts.select("user_id", "seq", "ts", "city_name", "prev_city", *extra)
+    first = ["user_id", "seq", "ts", "city_name", "prev_city"]
+    return starts.select(*first, *(c for c in places.columns if c not in first))
 
 
 def user_routes(transitions: DataFrame) -> DataFrame:

@@ -600,6 +600,14 @@ def stream_contact_pairs(spark, data_dir):
     return streams.stream_contact_pairs(spark, file_glob(table_path(data_dir, EVENTS)), table, checkpoint)
 
 
+def stream_city_transitions(spark, data_dir):
+    """Every user's travel route, kept current over the main feed and the late delivery."""
+    cities = valid_cities(spark, data_dir)
+    table, checkpoint = _stream_folder(spark, "stream-routes")
+    sources = [file_glob(table_path(data_dir, EVENTS)), file_glob(table_path(data_dir, LATE_EVENTS))]
+    return streams.stream_city_transitions(spark, sources, cities, table, checkpoint)
+
+
 def stream_merge_deliveries(spark, data_dir):
     """Main feed and late delivery streamed into one store without repeats."""
     store_path, checkpoint = _stream_folder(spark, "stream-merge")

@@ -13,7 +13,6 @@ from placetrail.sources.tables import child_folders, current_version, replace_ta
 
 _BATCH = "_batch"
 _CHANGES = "changes-"
-_SNAPSHOT = "snapshot-"
 
 
 def raw_event_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -46,30 +45,20 @@ def publish_changes(path: str) -> Callable[[DataFrame, int], None]:
     return apply
 
 
-def read_current(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The newest row of every key in a table of :func:`publish_changes`."""
-    return _newest(spark, path, keys).drop(_BATCH)
-
-
-def compact_changes(spark: SparkSession, path: str, keys: list[str]) -> None:
-    """Sum up all batches so far in one snapshot, from which later reads go on.
-
-    Run it now and then beside a long-lived stream.  The folders it stands
-    for are no longer read; deleting them is left to the retention policy.
-    """
-    covered = child_folders(spark, path, _CHANGES)[-1].removeprefix(_CHANGES)
-    replace_table(_newest(spark, path, keys, covered), f"{path}/{_SNAPSHOT}{covered}")
+def read_current(spark: SparkSession, path: str, keys: list[str], only: DataFrame | None = None) -> DataFrame:
+    """The newest row of every key in a table of :func:`publish_changes`; with ``only``, of the keys that it names."""
+    folders = [current_version(spark, f"{path}/{name}") for name in child_folders(spark, path, _CHANGES)]
+    rows = spark.read.parquet(*filter(None, folders))
+    found = rows if only is None else rows.join(only, only.columns, "left_semi")
+    newest = found.groupBy(*keys).agg(F.max_by(F.struct(*rows.columns), _BATCH).alias("row"))
+    return newest.select("row.*").drop(_BATCH)
 
 
-def _newest(spark: SparkSession, path: str, keys: list[str], until: str = "9" * 19) -> DataFrame:
-    """Newest row per key of the latest complete snapshot and the batches after it, up to batch ``until``."""
-    snapshots = [n for n in child_folders(spark, path, _SNAPSHOT) if current_version(spark, f"{path}/{n}")]
-    covered = snapshots[-1].removeprefix(_SNAPSHOT) if snapshots else ""
-    batches = [n for n in child_folders(spark, path, _CHANGES) if covered < n.removeprefix(_CHANGES) <= until]
-    folders = [current_version(spark, f"{path}/{n}") for n in snapshots[-1:] + batches]
+def read_current_groups(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """All rows that the newest batch of every ``key`` published, where a batch holds a key's rows as a whole."""
+    folders = [current_version(spark, f"{path}/{name}") for name in child_folders(spark, path, _CHANGES)]
     rows = spark.read.parquet(*filter(None, folders))
-    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*rows.columns), _BATCH).alias("row"))
-    return newest.select("row.*")
+    return rows.join(rows.groupBy(key).agg(F.max(_BATCH).alias(_BATCH)), [key, _BATCH]).drop(_BATCH)
 
 
 def run_to_end(query: StreamingQuery) -> None:

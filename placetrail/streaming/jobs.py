@@ -1,20 +1,23 @@
 """The streaming jobs: enrichment, running counts, latest positions, registrations,
-contacts, delivery merging and quality monitoring."""
+contacts, travel routes, delivery merging and quality monitoring."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placetrail.operators.nearest import with_nearest_city
-from placetrail.operators.positions import MESSAGE_ORDER, timed_messages
+from placetrail.operators.positions import MESSAGE_ORDER, RUN_BUCKET, timed_messages
 from placetrail.operators.quality import QUALITY_ISSUES, issue_flags, issues_per_date
 from placetrail.operators.social import contact_messages
+from placetrail.operators.timeline import located_timed, transitions_of
 from placetrail.plans.store import merge_delivery_rows, read_raw_store
 from placetrail.sources.events import flatten_events, raw_event_columns
 from placetrail.sources.schemas import RAW_FLAT_COLUMNS
 from placetrail.sources.tables import read_table
-from placetrail.streaming.core import publish_changes, raw_event_stream, read_current, run_to_end
+from placetrail.streaming.core import publish_changes, raw_event_stream, read_current, read_current_groups, run_to_end
 
 
 def _start(df: DataFrame, checkpoint: str, mode: str = "update", batch_fn=None, sink: str | None = None,
@@ -28,6 +31,11 @@ def _start(df: DataFrame, checkpoint: str, mode: str = "update", batch_fn=None,
     return writer.start(sink)
 
 
+def _one_feed(spark: SparkSession, sources: list[str]) -> DataFrame:
+    """The raw rows of several folders as one stream."""
+    return reduce(DataFrame.unionByName, [raw_event_stream(spark, source) for source in sources])
+
+
 def stream_enrich_events(spark: SparkSession, source: str, cities: DataFrame, sink: str,
                          checkpoint: str) -> DataFrame:
     """Tag streamed raw events with their nearest city and append them to a Parquet table.
@@ -103,6 +111,32 @@ def stream_contact_pairs(spark: SparkSession, source: str, table: str, checkpoin
     return read_current(spark, table, ["user_left", "user_right"])
 
 
+def stream_city_transitions(spark: SparkSession, sources: list[str], cities: DataFrame, table: str,
+                            checkpoint: str) -> DataFrame:
+    """Every user's city transitions (as ``city_transitions``), repaired when an event arrives late.
+
+    The state in the checkpoint holds the distinct (time, city) pairs of a
+    user's hour, so no event is too late to take its place, repeats change
+    nothing, and no state grows with a user's whole history.  A batch publishes
+    the runs of the hours it touched; the routes of the users it touched are
+    then joined up from their hours and replaced as a whole.
+    """
+    events = located_timed(with_nearest_city(flatten_events(_one_feed(spark, sources)), cities))
+    seen = F.sort_array(F.collect_set(F.struct("ts", "city_name")))
+    hours = (events.groupBy("user_id", F.date_trunc(RUN_BUCKET, "ts").alias("hour")).agg(seen.alias("seen"))
+             .select("user_id", "hour", F.filter("seen", lambda e, i: ~F.get("seen", i - 1)["city_name"].eqNullSafe(
+                 e["city_name"])).alias("runs")))
+
+    def update_routes(batch: DataFrame, batch_id: int) -> None:
+        publish_changes(f"{table}/hours")(batch, batch_id)
+        session, touched = batch.sparkSession, batch.select("user_id").distinct()
+        runs = read_current(session, f"{table}/hours", ["user_id", "hour"], touched).select("user_id", F.inline("runs"))
+        publish_changes(f"{table}/routes")(transitions_of(runs), batch_id)
+
+    run_to_end(_start(hours, checkpoint, batch_fn=update_routes))
+    return read_current_groups(spark, f"{table}/routes", "user_id")
+
+
 def stream_merge_deliveries(spark: SparkSession, sources: list[str], store: str,
                             checkpoint: str) -> DataFrame:
     """Ingest deliveries as one stream into a store that holds each distinct raw row once.
@@ -114,10 +148,7 @@ def stream_merge_deliveries(spark: SparkSession, sources: list[str], store: str,
     however far apart two copies arrive; no unbounded streaming state is
     needed.
     """
-    streams = [raw_event_stream(spark, s) for s in sources]
-    feed = streams[0]
-    for other in streams[1:]:
-        feed = feed.unionByName(other)
+    feed = _one_feed(spark, sources)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         merge_delivery_rows(batch.sparkSession, store, raw_event_columns(batch))

@@ -5,12 +5,11 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from placetrail.operators import positions, quality, social
+from placetrail.operators import positions, quality, social, timeline
 from placetrail.operators.nearest import nearest_city
 from placetrail.sources.cities import load_cities, read_city_table
 from placetrail.sources.events import dedupe_raw_events, flatten_events, read_raw_events
 from placetrail.streaming import jobs as streams
-from placetrail.streaming.core import compact_changes, read_current
 from tests.conftest import rows_match
 
 
@@ -53,9 +52,14 @@ def test_latest_positions(spark, landing):
     got = deliver_twice(spark, landing, "latest",
                         lambda src, out, ck: streams.stream_latest_positions(spark, src, out, ck))
     same(got, positions.latest_message(flatten_events(landing["raw"])))
-    table = str(landing["root"] / "latest" / "out")
-    compact_changes(spark, table, ["user_id"])
-    same(read_current(spark, table, ["user_id"]), got)
+
+
+def test_routes_are_repaired_by_late_events(spark, landing):
+    got = deliver_twice(spark, landing, "routes",
+                        lambda src, out, ck: streams.stream_city_transitions(spark, [src], landing["cities"], out, ck))
+    want = timeline.city_transitions(nearest_city(flatten_events(landing["raw"]), landing["cities"]))
+    assert want.where("seq > 1").count() > 0
+    same(got, want)
 
 
 def test_contact_pairs(spark, landing):
