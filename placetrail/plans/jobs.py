@@ -13,7 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placetrail.operators import activity, approx, encounters, hotspots, moves, nearest, positions, quality, social, timeline
+from placetrail.operators import (
+    activity, approx, encounters, home_model, hotspots, link_model, moves, nearest, positions, quality, social, timeline)
 from placetrail.operators import routes as route_model
 from placetrail.operators.graph import connected_components
 from placetrail.plans import backfill, erasure, marts, reports, store
@@ -556,6 +557,20 @@ def next_city_prediction(spark, data_dir):
     return route_model.predict_next_city(timeline.city_transitions(enriched_events(spark, data_dir)))
 
 
+def home_city_prediction(spark, data_dir):
+    """Likely home of each user without a 27-day stay, learned from the users who have one."""
+    shared_dir(spark)
+    return home_model.predict_missing_homes(home_model.daily_activity(enriched_events(spark, data_dir)).checkpoint())
+
+
+def friend_link_scores(spark, data_dir, since: dt.datetime = DEFAULT_CUTOFF):
+    """Friend suggestions scored by how likely the two users are to get in contact."""
+    shared_dir(spark)
+    events = flat_events(spark, data_dir)
+    pairs = social.friend_candidates(events, valid_cities(spark, data_dir)).select(*link_model.PAIR).checkpoint()
+    return link_model.score_pairs(pairs, events, since)
+
+
 # ---- streaming -----------------------------------------------------------------------------
 
 def _stream_folder(spark, name: str) -> tuple[str, str]:
