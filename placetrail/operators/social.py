@@ -12,9 +12,12 @@ from placetrail.operators.nearest import with_nearest_city
 from placetrail.operators.positions import latest_message
 from placetrail.operators.spatial import radius_pairs
 from placetrail.sources.events import is_message
+from placetrail.sources.tables import stored_once
 
 # Friend suggestions: users whose latest messages lie at most this far apart.
 FRIEND_RADIUS_KM = 1.0
+# A user is a hub when their contacts times their channels exceed this.
+HUB_SIZE = 1_000_000
 
 
 def subscriptions(events: DataFrame) -> DataFrame:
@@ -210,18 +213,46 @@ def contact_degree(events: DataFrame) -> DataFrame:
         F.sum("s").alias("sent_to"), F.sum("r").alias("received_from"), F.sum("c").alias("contacts"))
 
 
-def channel_suggestions(events: DataFrame, top: int = 5, min_contacts: int = 2) -> DataFrame:
+def channel_suggestions(events: DataFrame, top: int = 5, min_contacts: int = 2,
+                        hub_size: int = HUB_SIZE) -> DataFrame:
     """The ``top`` channels that most of a user's contacts follow and the user does not.
 
     At least ``min_contacts`` contacts must follow a channel.  Ties go to the
     channel with more followers, then to the smaller id.
+
+    A hub is a contact of many users who follows many channels; pairing all
+    of these would take a row per user and channel.  The channels of hubs are
+    counted once for all users who know the same hubs, and a user meets those
+    counts only where another contact follows the channel, and at the head of
+    the list: as many places as the user follows channels, plus ``top``.
     """
-    subs, pairs = subscriptions(events), contact_pairs(events).select("user_left", "user_right")
+    count = F.count(F.lit(1))
+    subs = stored_once(subscriptions(events), "subscriptions")
+    pairs = stored_once(contact_pairs(events).select("user_left", "user_right"), "contacts")
     links = pairs.toDF("user_id", "contact").unionAll(pairs.select("user_right", "user_left"))
-    followed = (links.join(subs.withColumnRenamed("user_id", "contact"), "contact")
-                .groupBy("user_id", "channel_id").agg(F.count(F.lit(1)).alias("contacts"))
+    follows = subs.groupBy("user_id").agg(count.alias("follows"))
+    followers = subs.groupBy("channel_id").agg(count.alias("followers"))
+    of_contact = subs.withColumnRenamed("user_id", "contact")
+    # Few by definition: the sizes of all hubs together are bounded by the numbers of links and subscriptions.
+    hubs = F.broadcast(links.groupBy("contact").agg(count.alias("known_by"))
+                       .join(follows.withColumnRenamed("user_id", "contact"), "contact")
+                       .where(F.col("known_by") * F.col("follows") > hub_size).select("contact"))
+    known = links.join(hubs, "contact").groupBy("user_id").agg(F.sort_array(F.collect_list("contact")).alias("hubs"))
+    by_hubs = (known.select("hubs").distinct().select("hubs", F.explode("hubs").alias("contact"))
+               .join(of_contact, "contact").groupBy("hubs", "channel_id").agg(count.alias("by_hubs")))
+
+    by_others = (links.join(hubs, "contact", "left_anti").join(of_contact, "contact")
+                 .groupBy("user_id", "channel_id").agg(count.alias("by_others")))
+    mixed = (by_others.join(known, "user_id", "left").join(by_hubs, ["hubs", "channel_id"], "left")
+             .select("user_id", "channel_id", (F.col("by_others") + F.coalesce("by_hubs", F.lit(0))).alias("contacts")))
+    in_list = Window.partitionBy("hubs").orderBy(F.col("by_hubs").desc(), F.col("followers").desc(), "channel_id")
+    listed = (by_hubs.where(F.col("by_hubs") >= min_contacts).join(followers, "channel_id")
+              .select("hubs", "channel_id", "by_hubs", F.row_number().over(in_list).cast("bigint").alias("place")))
+    heads = known.join(follows, "user_id", "left").select(
+        "user_id", "hubs", F.explode(F.sequence(F.lit(1).cast("bigint"), F.coalesce("follows", F.lit(0)) + top)).alias("place"))
+    followed = (mixed.unionAll(heads.join(listed, ["hubs", "place"]).select("user_id", "channel_id", "by_hubs"))
+                .groupBy("user_id", "channel_id").agg(F.max("contacts").alias("contacts"))
                 .where(F.col("contacts") >= min_contacts))
-    followers = subs.groupBy("channel_id").agg(F.count(F.lit(1)).alias("followers"))
     best = Window.partitionBy("user_id").orderBy(F.col("contacts").desc(), F.col("followers").desc(), "channel_id")
     return (followed.join(subs, ["user_id", "channel_id"], "left_anti").join(followers, "channel_id")
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)

@@ -15,6 +15,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from placetrail.session import run_folder
+
 _VERSION = "version-"
 _MARKER = "_published"
 # Version folders that this process has written.
@@ -98,6 +100,11 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(current_version(spark, path) or path)
 
 
+def stored_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder under the shared folder and read back, so that several readers share one computation."""
+    return read_table(df.sparkSession, replace_table(df, run_folder(df.sparkSession, name)))
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling job created itself in this run."""
     fs, hpath, _ = _hadoop_fs(spark, path)
