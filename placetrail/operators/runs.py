@@ -29,7 +29,8 @@ def run_starts(df: DataFrame, key: str, order: list[str], value: str, bucket: Co
     """
     in_bucket = Window.partitionBy(key, _BUCKET).orderBy(*order)
     by_bucket = Window.partitionBy(key).orderBy(_BUCKET)
-    starts = (df.withColumn(_BUCKET, bucket).repartition(key, _BUCKET)
+    # The join below needs both keys; said here, it holds for both branches, which can then share the shuffle.
+    starts = (df.withColumn(_BUCKET, bucket).where(F.col(key).isNotNull() & F.col(_BUCKET).isNotNull()).repartition(key, _BUCKET)
               .withColumn("_prev", F.lag(value).over(in_bucket))
               .where(F.col("_prev").isNull() | (F.col(value) != F.col("_prev")))
               .withColumn("_run", F.row_number().over(in_bucket)))

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from placetrail.sources.events import is_located
 from placetrail.functions.geo import haversine_km
 from placetrail.functions.times import month_start, utc_to_local
-from placetrail.operators.positions import RUN_BUCKET
 from placetrail.operators.runs import run_starts
 
 # A stay of at least this many calendar days makes a city the user's home.
 HOME_MIN_DAYS = 27
+# Width of the time buckets that split a user's route.  A bucket costs a row of its own, so it holds
+# several events of an ordinary user, and a small part of those of a very active one.
+ROUTE_BUCKET = "week"
 
 
 def located_timed(enriched: DataFrame) -> DataFrame:
@@ -74,7 +76,7 @@ def home_city(stays: DataFrame, min_days: int = HOME_MIN_DAYS) -> DataFrame:
                        "s.start_date", "s.end_date", "s.days")
 
 
-def city_transitions(enriched: DataFrame, bucket: str = RUN_BUCKET,
+def city_transitions(enriched: DataFrame, bucket: str = ROUTE_BUCKET,
                      keep_centre: bool = False) -> DataFrame:
     """The events at which each user entered a different city, first city included.
 
@@ -85,7 +87,7 @@ def city_transitions(enriched: DataFrame, bucket: str = RUN_BUCKET,
     return transitions_of(located_timed(enriched).select("user_id", "ts", "city_name", *extra), bucket)
 
 
-def transitions_of(places: DataFrame, bucket: str = RUN_BUCKET) -> DataFrame:
+def transitions_of(places: DataFrame, bucket: str = ROUTE_BUCKET) -> DataFrame:
     """The rows of ``places`` (user_id, ts, city_name and any others) at which a user entered a different city."""
     starts = run_starts(places, "user_id", ["ts", "city_name"], "city_name",
                         F.date_trunc(bucket, "ts"), seq_col="seq", prev_col="prev_city")
@@ -117,7 +119,7 @@ def event_local_times(enriched: DataFrame) -> DataFrame:
                            local.alias("local_ts"), F.to_date(local).alias("local_date"))
 
 
-def user_travel_distance(enriched_with_centre: DataFrame, bucket: str = RUN_BUCKET) -> DataFrame:
+def user_travel_distance(enriched_with_centre: DataFrame, bucket: str = ROUTE_BUCKET) -> DataFrame:
     """Kilometres travelled along each user's city route, centre to centre.
 
     Input must carry ``city_lat, city_lon`` of the nearest city row (so that
