@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from placetrail.plans.layout import by_event_day
-from placetrail.plans.marts import USER_MART_COLUMNS, user_mart
+from placetrail.plans.marts import USER_MART_COLUMNS, USER_MART_INPUT, stored_mart_input, user_mart
 from placetrail.sources.events import dedupe_raw_events, raw_event_columns
 from placetrail.sources.schemas import EVENT_PAYLOAD_FIELDS, RAW_EVENT_SCHEMA, RAW_FLAT_COLUMNS
 from placetrail.sources.tables import (current_version, move_in, read_table, remove_own_folder,
@@ -19,6 +19,8 @@ from placetrail.sources.tables import (current_version, move_in, read_table, rem
 DELIVERY = "delivery"
 # Partition column within a delivery: the load date as text.
 LOAD_DAY = "load_day"
+# Keys over which the events of one user are dealt in a join.
+SPREAD = 32
 _STORE_SCHEMA = T.StructType([
     *(f for f in RAW_EVENT_SCHEMA if f.name != "event"),
     *(T.StructField(f"ev_{name}", kind) for name, kind in EVENT_PAYLOAD_FIELDS),
@@ -119,5 +121,10 @@ def refresh_touched_users(enriched_all: DataFrame, touched: DataFrame, min_days:
 
     A left semi join restricts the history to touched users before any
     per-user work, so the cost grows with the delivery's users, not the feed.
+    Each user's events are dealt over SPREAD keys, as one account alone makes
+    a tenth of the feed, and the events found are stored for the mart.
     """
-    return user_mart(enriched_all.join(touched, "user_id", "left_semi"), min_days)
+    part = F.pmod(F.hash("ts", "lat", "lon"), F.lit(SPREAD))
+    keys = touched.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    events = enriched_all.select(*USER_MART_INPUT).withColumn("_part", part)
+    return user_mart(stored_mart_input(events.join(keys, ["user_id", "_part"], "left_semi")), min_days)
