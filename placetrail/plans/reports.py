@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from placetrail.sources.events import is_located
 from placetrail.functions.times import ntz_literal
 from placetrail.operators.positions import MESSAGE_ORDER, timed_messages
-from placetrail.plans.marts import user_mart
+from placetrail.plans.marts import stored_mart_input, user_mart
 
 
 def city_population_summary(mart: DataFrame) -> DataFrame:
@@ -82,4 +82,4 @@ def user_city_changes_between(enriched: DataFrame, t1: dt.datetime, t2: dt.datet
 
 def user_mart_as_of(enriched: DataFrame, cutoff: dt.datetime, min_days: int = 27) -> DataFrame:
     """The user mart over events timed before ``cutoff`` only."""
-    return user_mart(enriched.where(F.col("ts") < ntz_literal(cutoff)), min_days)
+    return user_mart(stored_mart_input(enriched.where(F.col("ts") < ntz_literal(cutoff))), min_days)
