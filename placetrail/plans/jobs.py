@@ -414,12 +414,12 @@ def user_mart_as_of(spark, data_dir, cutoff: dt.datetime = DEFAULT_CUTOFF):
 
 def city_population_summary(spark, data_dir):
     """Residents, present users, residents away and visitors per city."""
-    return reports.city_population_summary(marts.user_mart(enriched_events(spark, data_dir)))
+    return reports.city_population_summary(marts.user_mart(marts.stored_mart_input(enriched_events(spark, data_dir))))
 
 
 def travelers_away_from_home(spark, data_dir):
     """Users currently away from their home city."""
-    enriched = enriched_events(spark, data_dir)
+    enriched = marts.stored_mart_input(enriched_events(spark, data_dir))
     home = timeline.home_city(timeline.city_stays(timeline.daily_presence(enriched)))
     return reports.travelers_away_from_home(marts.user_mart(enriched), home,
                                             positions.current_city(enriched))
