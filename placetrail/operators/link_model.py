@@ -18,6 +18,8 @@ from placetrail.functions.times import ntz_literal
 from placetrail.operators.social import contact_pairs, shared_channels_of_pairs, subscriptions
 
 PAIR = ["user_left", "user_right"]
+# What the scores read of the flat events.
+EVENT_COLUMNS = ["user_id", "event_type", "ts", "lat", "lon", "message_id", "message_from", "message_to", "subscription_channel"]
 FEATURES = ["channels", "common", "closeness", "reach"]
 # New contacts in one group of the draw of strangers.
 DRAW_GROUP = 10_000

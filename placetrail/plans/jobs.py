@@ -22,7 +22,7 @@ from placetrail.session import run_folder, shared_dir, use_utc
 from placetrail.sources import cities as city_source
 from placetrail.sources import events as event_source
 from placetrail.sources.schemas import RAW_FLAT_COLUMNS
-from placetrail.sources.tables import read_table, replace_table
+from placetrail.sources.tables import read_table, replace_table, stored_once
 from placetrail.streaming import jobs as streams
 from placetrail.streaming.core import file_glob
 
@@ -566,7 +566,7 @@ def home_city_prediction(spark, data_dir):
 def friend_link_scores(spark, data_dir, since: dt.datetime = DEFAULT_CUTOFF):
     """Friend suggestions scored by how likely the two users are to get in contact."""
     shared_dir(spark)
-    events = flat_events(spark, data_dir)
+    events = stored_once(flat_events(spark, data_dir).select(*link_model.EVENT_COLUMNS), "link-events")
     pairs = social.friend_candidates(events, valid_cities(spark, data_dir)).select(*link_model.PAIR).checkpoint()
     return link_model.score_pairs(pairs, events, since)
 
