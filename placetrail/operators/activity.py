@@ -32,7 +32,7 @@ def zone_tagged(events: DataFrame) -> DataFrame:
     inherited = {"lat": F.when(own, F.col("lat")).otherwise(F.col("_ilat")),
                  "lon": F.when(own, F.col("lon")).otherwise(F.col("_ilon")),
                  "zone_id": F.when(own, F.col("city_name")).otherwise(F.col("_izone"))}
-    joined = events.join(latest, "user_id", "left")
+    joined = events.withColumn("city_name", F.when(own, F.col("city_name"))).join(latest, "user_id", "left")
     return joined.select(*[inherited.get(c, F.col(c)).alias(c) for c in cols],
                          inherited["zone_id"].alias("zone_id"))
 

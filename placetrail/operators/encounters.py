@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placetrail.functions.geo import haversine_km, unit_xyz_km
+from placetrail.operators.spatial import cells_between
 
 # Grid cells are this many times as long as the limits, in space and in time.  An event then reaches
 # few cells beside its own: about 4 in all, where cells as long as the limits would take 54.
@@ -14,10 +15,6 @@ CELL_LIMITS = 4
 _MARGIN = 1.0 + 1e-6
 
 
-def _cells(low: Column, high: Column, side: float) -> Column:
-    return F.explode(F.sequence(F.floor(low / side), F.floor(high / side)))
-
-
 def encounter_pairs(events: DataFrame, km: float = 0.1, minutes: float = 30) -> DataFrame:
     """Pairs of users with two events at most ``km`` and ``minutes`` apart, both limits included.
 
@@ -39,9 +36,9 @@ def encounter_pairs(events: DataFrame, km: float = 0.1, minutes: float = 30) ->
     later = points.select(
         F.col("user_id").alias("other"), F.col("at").alias("other_at"), F.col("lat").alias("lat2"), F.col("lon").alias("lon2"),
         *(F.floor(F.col(axis) / cell_km).alias(f"c{axis}") for axis in "xyz"), F.floor(F.col("at") / cell_time).alias("ct"))
-    earlier = points.withColumn("ct", _cells(F.col("at"), F.col("at") + span, cell_time))
+    earlier = points.withColumn("ct", cells_between(F.col("at"), F.col("at") + span, cell_time))
     for axis in "xyz":
-        earlier = earlier.withColumn(f"c{axis}", _cells(F.col(axis) - reach, F.col(axis) + reach, cell_km))
+        earlier = earlier.withColumn(f"c{axis}", cells_between(F.col(axis) - reach, F.col(axis) + reach, cell_km))
     met = (earlier.join(later, ["cx", "cy", "cz", "ct"])
            .where((F.col("user_id") != F.col("other")) & F.col("other_at").between(F.col("at"), F.col("at") + span))
            .where(haversine_km("lat", "lon", "lat2", "lon2") <= km))

@@ -15,7 +15,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_BUCKET = "_bucket"
+BUCKET = "_bucket"
+
+
+def dealt(df: DataFrame, key: str, bucket: Column) -> DataFrame:
+    """Rows with a key and a bucket, dealt over the tasks by both; equal calls in one query share their shuffle."""
+    return (df.withColumn(BUCKET, bucket).where(F.col(key).isNotNull() & F.col(BUCKET).isNotNull())
+            .repartition(key, BUCKET))
 
 
 def run_starts(df: DataFrame, key: str, order: list[str], value: str, bucket: Column,
@@ -27,25 +33,25 @@ def run_starts(df: DataFrame, key: str, order: list[str], value: str, bucket: Co
     ``value`` must be non-NULL.  Adds ``seq_col`` (1-based number of the run)
     and ``prev_col`` (value of the previous run, NULL for the first).
     """
-    in_bucket = Window.partitionBy(key, _BUCKET).orderBy(*order)
-    by_bucket = Window.partitionBy(key).orderBy(_BUCKET)
+    in_bucket = Window.partitionBy(key, BUCKET).orderBy(*order)
+    by_bucket = Window.partitionBy(key).orderBy(BUCKET)
     # The join below needs both keys; said here, it holds for both branches, which can then share the shuffle.
-    starts = (df.withColumn(_BUCKET, bucket).where(F.col(key).isNotNull() & F.col(_BUCKET).isNotNull()).repartition(key, _BUCKET)
+    starts = (dealt(df, key, bucket)
               .withColumn("_prev", F.lag(value).over(in_bucket))
               .where(F.col("_prev").isNull() | (F.col(value) != F.col("_prev")))
               .withColumn("_run", F.row_number().over(in_bucket)))
     # Whole rows are compared, so that this branch needs the columns of the other one and shares its shuffle.
     row, place = F.struct(*df.columns), F.struct(*order)
     goes_on = (F.col("_first") == F.col("_before")).eqNullSafe(True).cast("int")
-    buckets = (starts.groupBy(key, _BUCKET)
+    buckets = (starts.groupBy(key, BUCKET)
                .agg(F.min_by(row, place)[value].alias("_first"), F.max_by(row, place)[value].alias("_last"),
                     F.count(F.lit(1)).alias("_runs"))
                .withColumn("_before", F.lag("_last").over(by_bucket))
                .withColumn("_goes_on", goes_on)
                .withColumn("_offset", F.coalesce(F.sum(F.col("_runs") - F.col("_goes_on")).over(
                    by_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) - F.col("_goes_on"))
-               .select(key, _BUCKET, "_before", "_goes_on", "_offset"))
-    return (starts.join(buckets, [key, _BUCKET]).where(F.col("_run") > F.col("_goes_on"))
+               .select(key, BUCKET, "_before", "_goes_on", "_offset"))
+    return (starts.join(buckets, [key, BUCKET]).where(F.col("_run") > F.col("_goes_on"))
             .select(*df.columns, (F.col("_offset") + F.col("_run")).cast("bigint").alias(seq_col),
                     F.coalesce("_prev", "_before").alias(prev_col)))
 
@@ -55,10 +61,10 @@ def consecutive_rows(df: DataFrame, key: str, order: list[str], bucket: Column)
 
     ``bucket`` as in :func:`run_starts`.  Repeated rows count once.
     """
-    in_bucket = Window.partitionBy(key, _BUCKET).orderBy("after")
-    by_bucket = Window.partitionBy(key).orderBy(_BUCKET)
-    rows = (df.select(key, F.struct(*order).alias("after"), bucket.alias(_BUCKET)).repartition(key, _BUCKET))
+    in_bucket = Window.partitionBy(key, BUCKET).orderBy("after")
+    by_bucket = Window.partitionBy(key).orderBy(BUCKET)
+    rows = (df.select(key, F.struct(*order).alias("after"), bucket.alias(BUCKET)).repartition(key, BUCKET))
     inside = rows.withColumn("before", F.lag("after").over(in_bucket)).where(F.col("before") != F.col("after"))
-    across = (rows.groupBy(key, _BUCKET).agg(F.min("after").alias("after"), F.max("after").alias("_last"))
+    across = (rows.groupBy(key, BUCKET).agg(F.min("after").alias("after"), F.max("after").alias("_last"))
               .withColumn("before", F.lag("_last").over(by_bucket)).where(F.col("before").isNotNull()))
     return inside.select(key, "before", "after").unionAll(across.select(key, "before", "after"))

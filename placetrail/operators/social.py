@@ -121,22 +121,22 @@ def shared_channels_of_pairs(pairs: DataFrame, subs: DataFrame) -> DataFrame:
 def friend_candidates(events: DataFrame, cities: DataFrame, km: float = FRIEND_RADIUS_KM) -> DataFrame:
     """Nearby pairs that share a channel and never talked, with distance, shared channels and zone.
 
-    Order of work: the radius join over latest positions first (small, grows
-    with true neighbours), then the shared-channel test on those pairs only,
-    then the anti join against contacts.  The quadratic channel pairing is
-    never run.  ``zone_id`` is the city of the left user's latest position.
+    The radius join runs within each channel, over its subscribers' latest
+    positions, and is followed by the anti join against contacts.  So neither
+    all pairs of a channel are made nor all neighbours of a crowded place,
+    whose number grows with the square of the users there.  ``zone_id`` is the
+    city of the left user's latest position.
     """
     positions = latest_positions(events)
-    near = radius_pairs(positions, km, id_col="user_id").select(
-        F.col("left").alias("user_left"), F.col("right").alias("user_right"), "distance_km")
-    shared = shared_channels_of_pairs(near.select("user_left", "user_right"), subscriptions(events))
+    near = radius_pairs(subscriptions(events).join(positions, "user_id"), km, same=["channel_id"])
+    shared = near.groupBy(F.col("left").alias("user_left"), F.col("right").alias("user_right")).agg(
+        F.min("distance_km").alias("distance_km"), F.count(F.lit(1)).alias("shared_channels"))
     keep = uncontacted_channel_pairs(shared, contact_pairs(events))
     zones = with_nearest_city(positions, cities).select(
         F.col("user_id").alias("user_left"), F.col("city_name").alias("zone_id"),
         F.col("city_timezone").alias("zone_timezone"))
-    return (keep.join(near, ["user_left", "user_right"]).join(zones, "user_left", "left")
-            .select("user_left", "user_right", "zone_id", "zone_timezone", "distance_km",
-                    "shared_channels"))
+    return (keep.join(zones, "user_left", "left")
+            .select("user_left", "user_right", "zone_id", "zone_timezone", "distance_km", "shared_channels"))
 
 
 def friend_mart_rows(candidates: DataFrame, as_of: dt.datetime) -> DataFrame:

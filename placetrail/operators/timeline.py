@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from placetrail.sources.events import is_located
 from placetrail.functions.geo import haversine_km
 from placetrail.functions.times import month_start, utc_to_local
-from placetrail.operators.runs import run_starts
+from placetrail.operators.runs import BUCKET, dealt, run_starts
 
 # A stay of at least this many calendar days makes a city the user's home.
 HOME_MIN_DAYS = 27
@@ -34,6 +34,16 @@ def daily_presence(enriched: DataFrame) -> DataFrame:
             .agg(F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("events")))
 
 
+def daily_presence_on_route(enriched: DataFrame, bucket: str = ROUTE_BUCKET) -> DataFrame:
+    """:func:`daily_presence` without the row count, from the rows as :func:`city_transitions` deals them.
+
+    A query that needs both then shuffles its events once.  ``bucket`` holds whole days.
+    """
+    places = dealt(route_places(enriched), "user_id", F.date_trunc(bucket, "ts"))
+    return (places.groupBy("user_id", BUCKET, "city_name", F.to_date("ts").alias("day"))
+            .agg(F.max("ts").alias("last_ts")).drop(BUCKET))
+
+
 def local_daily_presence(enriched: DataFrame) -> DataFrame:
     """Distinct (user, city, day) with the last time seen there, by the calendar of each event's own city."""
     return (located_timed(enriched)
@@ -76,6 +86,11 @@ def home_city(stays: DataFrame, min_days: int = HOME_MIN_DAYS) -> DataFrame:
                        "s.start_date", "s.end_date", "s.days")
 
 
+def route_places(enriched: DataFrame, *extra: str) -> DataFrame:
+    """What a route is made of: user, time and city of each located event."""
+    return located_timed(enriched).select("user_id", "ts", "city_name", *extra)
+
+
 def city_transitions(enriched: DataFrame, bucket: str = ROUTE_BUCKET,
                      keep_centre: bool = False) -> DataFrame:
     """The events at which each user entered a different city, first city included.
@@ -84,7 +99,7 @@ def city_transitions(enriched: DataFrame, bucket: str = ROUTE_BUCKET,
     ``prev_city`` is the city left behind.  Returning to a city counts again.
     """
     extra = ["city_lat", "city_lon"] if keep_centre else []
-    return transitions_of(located_timed(enriched).select("user_id", "ts", "city_name", *extra), bucket)
+    return transitions_of(route_places(enriched, *extra), bucket)
 
 
 def transitions_of(places: DataFrame, bucket: str = ROUTE_BUCKET) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from placetrail.operators.social import FRIEND_RADIUS_KM
 from placetrail.operators.timeline import HOME_MIN_DAYS
+from placetrail.plans.layout import by_user
 from placetrail.plans.marts import build_marts, enrich
 from placetrail.sources.tables import read_table, replace_table
 
@@ -20,12 +21,12 @@ def backfill_marts(events: DataFrame, cities: DataFrame, run_dates: Iterable[dt.
     """Build all marts for every run date and return a history of the cities across the runs.
 
     A run sees the rows whose load date is on or before its date, so a late row
-    counts from its load date on.  Events are tagged with their city once, at
-    ``work_path``.  The marts of a date replace only that date's, in
+    counts from its load date on.  Events are tagged with their city and laid
+    out by user once, at ``work_path``, as every run groups them by user.  The marts of a date replace only that date's, in
     ``out_dir/<date>/user``, ``zone`` and ``friend``.
     """
     spark, base = events.sparkSession, out_dir.rstrip("/")
-    replace_table(enrich(events, cities), work_path)
+    replace_table(by_user(enrich(events, cities).drop("channel_id", "distance_km")), work_path)
     enriched, runs = read_table(spark, work_path), []
     for day in sorted(set(run_dates)):
         midnight = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())

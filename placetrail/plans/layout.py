@@ -15,3 +15,13 @@ def by_event_day(enriched: DataFrame) -> DataFrame:
     and day.
     """
     return enriched.withColumn("day", F.to_date("ts")).hint("rebalance", "day")
+
+
+def by_user(enriched: DataFrame) -> DataFrame:
+    """Enriched events with each user's rows together, in time order.
+
+    Worth its shuffle when many aggregations per user follow: each task then
+    reduces whole users before it sends anything, and sorted rows compress
+    well.  A very active user is split over several tasks.
+    """
+    return enriched.hint("rebalance", "user_id").sortWithinPartitions("user_id", "ts")

@@ -46,6 +46,19 @@ def test_radius_pairs_match_brute_force_at_poles_and_antimeridian(spark):
     assert got == want and want
 
 
+def test_radius_pairs_meet_only_within_equal_values(spark):
+    """A crowd at one place whose members mostly share nothing."""
+    rng = random.Random(3)
+    pts = [(f"u{i}", 52.0 + rng.uniform(-0.02, 0.02), 13.0 + rng.uniform(-0.02, 0.02)) for i in range(200)]
+    follows = {(u, rng.randrange(60)) for u, _, _ in pts for _ in range(3)}
+    place = {u: (la, lo) for u, la, lo in pts}
+    df = spark.createDataFrame([(u, *place[u], c) for u, c in follows], "user_id string, lat double, lon double, channel_id int")
+    got = [(r.left, r.right, r.channel_id) for r in radius_pairs(df, 1.0, same=["channel_id"]).collect()]
+    want = {(a, b, c) for a, c in follows for b, d in follows
+            if c == d and a < b and haversine_km_py(*place[a], *place[b]) <= 1.0}
+    assert set(got) == want and len(got) == len(want) > 0
+
+
 def test_grid_nearest_city_equals_inline(spark):
     folder = f"{data_root()}/sf0.001"
     cities = jobs.valid_cities(spark, folder)
