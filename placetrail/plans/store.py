@@ -12,7 +12,7 @@ from placetrail.plans.layout import by_event_day
 from placetrail.plans.marts import USER_MART_COLUMNS, USER_MART_INPUT, stored_mart_input, user_mart
 from placetrail.sources.events import dedupe_raw_events, raw_event_columns
 from placetrail.sources.schemas import EVENT_PAYLOAD_FIELDS, RAW_EVENT_SCHEMA, RAW_FLAT_COLUMNS
-from placetrail.sources.tables import (current_version, move_in, read_table, remove_own_folder,
+from placetrail.sources.tables import (COMPRESSION, current_version, move_in, read_table, remove_own_folder,
                                        replace_table)
 
 # Partition column that keeps the deliveries of a raw store apart.
@@ -49,7 +49,7 @@ def _stored(spark: SparkSession, folder: str) -> DataFrame:
 
 def _by_load_day(rows: DataFrame) -> DataFrame:
     """Rows with the partition column LOAD_DAY, large days cut over several tasks and small ones merged."""
-    return rows.withColumn(LOAD_DAY, F.coalesce(F.col("date").cast("string"), F.lit("none"))).hint("rebalance", LOAD_DAY)
+    return rows.hint("rebalance", "date").withColumn(LOAD_DAY, F.coalesce(F.col("date").cast("string"), F.lit("none")))
 
 
 def _row_equal(left: DataFrame, right: DataFrame):
@@ -87,7 +87,7 @@ def merge_delivery_rows(spark: SparkSession, store_path: str, rows: DataFrame) -
     fresh = _by_load_day(incoming.join(stored, _row_equal(incoming, stored), "left_anti"))
     stamp = uuid.uuid4().hex[:16]
     staging = f"{store_path.rstrip('/')}/_staging-{stamp}"
-    fresh.write.mode("errorifexists").partitionBy(LOAD_DAY).parquet(staging)
+    fresh.write.mode("errorifexists").option("compression", COMPRESSION).partitionBy(LOAD_DAY).parquet(staging)
     added = _stored(spark, staging).count()
     if added:
         move_in(spark, staging, f"{version}/{DELIVERY}={stamp}")

@@ -19,6 +19,8 @@ from placetrail.session import run_folder
 
 _VERSION = "version-"
 _MARKER = "_published"
+# Event rows are mostly text and ids, which this codec packs closer than Spark's default.
+COMPRESSION = "zstd"
 # Version folders that this process has written.
 _written: set[str] = set()
 
@@ -64,7 +66,7 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     number = int(last[0].split("-")[1]) + 1 if last else 1
     folder = f"{base}/{_VERSION}{number:010d}-{uuid.uuid4().hex[:8]}"
     _written.add(folder)
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode("errorifexists").option("compression", COMPRESSION)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     try:

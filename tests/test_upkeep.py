@@ -71,6 +71,11 @@ def test_erased_users_are_in_no_file(spark, odd_events_dir, tmp_path):
     assert again == [] and read_table(spark, f"{tmp_path}/events").count() == before
 
 
+def test_stored_events_are_packed_closely(spark, odd_events_dir):
+    files = jobs.merge_late_events(spark, odd_events_dir).inputFiles()
+    assert len({f.split("delivery=")[1].split("/")[0] for f in files}) == 2 and all(f.endswith(".zstd.parquet") for f in files)
+
+
 def test_backfill_replaces_one_date_only(spark, odd_events_dir, tmp_path):
     days = [dt.date(2026, 2, 28), dt.date(2026, 5, 31)]
     history = jobs.backfill_geo_marts(spark, odd_events_dir, days, str(tmp_path)).collect()
