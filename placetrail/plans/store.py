@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,7 +98,11 @@ def merge_delivery_rows(spark: SparkSession, store_path: str, rows: DataFrame) -
 
 
 def _start_store(store_path: str, rows: DataFrame) -> None:
-    replace_table(_by_load_day(rows).withColumn(DELIVERY, F.lit("initial")), store_path, partition_by=[DELIVERY, LOAD_DAY])
+    _write_store(store_path, _by_load_day(rows))
+
+
+def _write_store(store_path: str, rows: DataFrame) -> None:
+    replace_table(rows.withColumn(DELIVERY, F.lit("initial")), store_path, partition_by=[DELIVERY, LOAD_DAY])
 
 
 def replace_raw_store(store_path: str, rows: DataFrame) -> None:
@@ -105,6 +110,16 @@ def replace_raw_store(store_path: str, rows: DataFrame) -> None:
     _start_store(store_path, rows.select(*RAW_FLAT_COLUMNS))
 
 
+def filter_raw_store(spark: SparkSession, store_path: str, keep: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace the store as a whole with the rows that ``keep`` leaves of it.
+
+    ``keep`` only drops rows and does not move them between tasks.  Each file
+    read holds one load day, so the rows are written where they are, without
+    a shuffle, and no more files are written than were read.
+    """
+    _write_store(store_path, keep(_stored(spark, current_version(spark, store_path))).select(*RAW_FLAT_COLUMNS, LOAD_DAY))
+
+
 def create_raw_store(spark: SparkSession, store_path: str, feed_raw: DataFrame) -> None:
     """Start a store from a feed, one row per distinct raw row, replacing any store at the path."""
     _start_store(store_path, dedupe_raw_events(feed_raw).select(*RAW_FLAT_COLUMNS))

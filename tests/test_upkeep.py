@@ -12,10 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from placetrail.operators.encounters import encounter_pairs
-from placetrail.plans import erasure, jobs
+from placetrail.plans import erasure, jobs, store
 from placetrail.sources import cities as city_source
 from placetrail.sources import events as event_source
-from placetrail.sources.tables import read_table
+from placetrail.sources.tables import current_version, read_table
 from tests.conftest import rows_match
 
 
@@ -71,6 +71,22 @@ def test_erased_users_are_in_no_file(spark, odd_events_dir, tmp_path):
     assert again == [] and read_table(spark, f"{tmp_path}/events").count() == before
 
 
+def test_filtered_store_keeps_its_layout_without_a_shuffle(spark, odd_events_dir, tmp_path):
+    path = f"{tmp_path}/events"
+    store.replace_raw_store(path, jobs.read_raw_events(spark, odd_events_dir))
+    files, seen = len(store.read_raw_store(spark, path).inputFiles()), []
+
+    def messages(rows):
+        seen.append(rows.where("event_type = 'message'"))
+        return seen[0]
+    want = [tuple(r) for r in store.read_raw_store(spark, path).where("event_type = 'message'").collect()]
+    store.filter_raw_store(spark, path, messages)
+    left = store.read_raw_store(spark, path)
+    assert want and rows_match([tuple(r) for r in left.collect()], want) is None
+    assert len(left.inputFiles()) <= files and "Exchange" not in seen[0]._jdf.queryExecution().executedPlan().toString()
+    assert spark.read.parquet(current_version(spark, path)).where("load_day <> coalesce(cast(date AS string), 'none')").count() == 0
+
+
 def test_stored_events_are_packed_closely(spark, odd_events_dir):
     files = jobs.merge_late_events(spark, odd_events_dir).inputFiles()
     assert len({f.split("delivery=")[1].split("/")[0] for f in files}) == 2 and all(f.endswith(".zstd.parquet") for f in files)
