@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placetrail.functions.times import ntz_literal, utc_to_local
@@ -18,6 +18,9 @@ from placetrail.sources.tables import stored_once
 FRIEND_RADIUS_KM = 1.0
 # A user is a hub when their contacts times their channels exceed this.
 HUB_SIZE = 1_000_000
+# Pairs sharing a channel are counted between groups of users, in tasks of about this many pairs.
+USER_GROUPS = 64
+PAIRS_PER_TASK = 2_000_000
 
 
 def subscriptions(events: DataFrame) -> DataFrame:
@@ -39,19 +42,56 @@ def channel_subscriber_counts(events: DataFrame) -> DataFrame:
     return counts.withColumn("pairs", F.shiftright(n * (n - 1), 1))
 
 
-def shared_channel_pairs(events: DataFrame) -> DataFrame:
+def shared_channel_pairs(events: DataFrame, leave_out: DataFrame | None = None) -> DataFrame:
     """All unordered pairs of different users sharing a channel, with the count of shared channels.
 
-    A self-join of distinct subscriptions on the channel; a channel of ``n``
-    subscribers yields ``n(n-1)/2`` pairs, which is the answer's own size.
-    Hot channels are split across tasks by adaptive skew-join handling.
+    Pairs in ``leave_out`` (``user_left``, ``user_right``) are not returned.
+
+    A channel of ``n`` subscribers yields ``n(n-1)/2`` pairs, so pairs are made
+    only in the task that counts them and never shuffled.  Users are dealt into
+    groups, and each task gets all pairs between certain groups: for each
+    channel, the list of its subscribers in either group.  So a subscription
+    is sent to at most one task per group, however large its channel.
     """
-    subs = subscriptions(events)
-    a = subs.select(F.col("user_id").alias("user_left"), "channel_id")
-    b = subs.select(F.col("user_id").alias("user_right"), "channel_id")
-    return (a.join(b, "channel_id").where(F.col("user_left") < F.col("user_right"))
-            .groupBy("user_left", "user_right")
-            .agg(F.count(F.lit(1)).alias("shared_channels")))
+    subs = stored_once(subscriptions(events), "subscriptions")
+    lists = (subs.repartition("channel_id").groupBy("channel_id", _user_group("user_id").alias("group"))
+             .agg(F.collect_list("user_id").alias("users")))
+    meetings = (lists.toDF("channel_id", "group_a", "users_a").hint("merge")
+                .join(lists.toDF("channel_id", "group_b", "users_b"), "channel_id")
+                .where((F.col("group_a") < F.col("group_b"))
+                       | ((F.col("group_a") == F.col("group_b")) & (F.size("users_a") > 1)))
+                .select("group_a", "group_b", "users_a", "users_b", F.lit(True).alias("meet")))
+    if leave_out is not None:
+        meetings = meetings.unionAll(leave_out.select(
+            _user_group("user_left"), _user_group("user_right"), F.array("user_left"), F.array("user_right"),
+            F.lit(None).cast("boolean")))
+
+    low, high = F.least("group_a", "group_b"), F.greatest("group_a", "group_b")
+    a, b = F.col("a"), F.col("b")
+    pairs = (meetings.withColumn("groups", (F.shiftright(high * (high + 1), 1) + low).cast("int"))
+             .repartitionById(_pair_tasks(subs), "groups")
+             .select("groups", "group_a", "group_b", "users_b", "meet", F.explode("users_a").alias("a"))
+             .select("groups", "group_a", "group_b", "meet", "a", F.explode("users_b").alias("b"))
+             .where((F.col("group_a") != F.col("group_b")) | (a < b))
+             .groupBy("groups", F.least(a, b).alias("user_left"), F.greatest(a, b).alias("user_right")))
+    if leave_out is None:
+        counted = pairs.agg(F.count(F.lit(1)).alias("shared_channels"))
+    else:
+        counted = (pairs.agg(F.count("meet").alias("shared_channels"), F.count(F.lit(1)).alias("rows"))
+                   .where(F.col("shared_channels") == F.col("rows")))
+    return counted.select("user_left", "user_right", "shared_channels")
+
+
+def _user_group(user: str) -> Column:
+    return F.pmod(F.xxhash64(user), F.lit(USER_GROUPS)).cast("int")
+
+
+def _pair_tasks(subs: DataFrame) -> int:
+    """Number of tasks that keeps the pairs of one task in memory; a task has the pairs of two groups at least."""
+    n = F.col("count")
+    pairs = subs.groupBy("channel_id").count().agg(F.sum(F.shiftright(n * (n - 1), 1))).first()[0] or 0
+    cores = subs.sparkSession.sparkContext.defaultParallelism
+    return min(max(pairs // PAIRS_PER_TASK + 1, cores), USER_GROUPS * (USER_GROUPS + 1) // 2)
 
 
 def contact_messages(events: DataFrame) -> DataFrame:
@@ -76,10 +116,19 @@ def contact_pairs(events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("messages"), F.min("ts").alias("first_ts"))
 
 
-def uncontacted_channel_pairs(shared: DataFrame, contacts: DataFrame) -> DataFrame:
-    """Shared-channel pairs that never exchanged a message (left anti join on the pair)."""
-    return shared.join(contacts.select("user_left", "user_right"),
-                       ["user_left", "user_right"], "left_anti")
+def uncontacted_channel_pairs(events: DataFrame) -> DataFrame:
+    """Shared-channel pairs that never exchanged a message.
+
+    Contacts are left out where the pairs are counted; an anti join would
+    shuffle all pairs again.
+    """
+    return shared_channel_pairs(events, leave_out=contact_pairs(events))
+
+
+def without_contacts(pairs: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Pairs that never exchanged a message (left anti join on the pair)."""
+    return pairs.join(contacts.select("user_left", "user_right"),
+                      ["user_left", "user_right"], "left_anti")
 
 
 def latest_positions(events: DataFrame) -> DataFrame:
@@ -131,7 +180,7 @@ def friend_candidates(events: DataFrame, cities: DataFrame, km: float = FRIEND_R
     near = radius_pairs(subscriptions(events).join(positions, "user_id"), km, same=["channel_id"])
     shared = near.groupBy(F.col("left").alias("user_left"), F.col("right").alias("user_right")).agg(
         F.min("distance_km").alias("distance_km"), F.count(F.lit(1)).alias("shared_channels"))
-    keep = uncontacted_channel_pairs(shared, contact_pairs(events))
+    keep = without_contacts(shared, contact_pairs(events))
     zones = with_nearest_city(positions, cities).select(
         F.col("user_id").alias("user_left"), F.col("city_name").alias("zone_id"),
         F.col("city_timezone").alias("zone_timezone"))

@@ -479,9 +479,7 @@ def contact_pairs(spark, data_dir):
 
 def uncontacted_channel_pairs(spark, data_dir):
     """Shared-channel pairs that never talked."""
-    events = flat_events(spark, data_dir)
-    return social.uncontacted_channel_pairs(social.shared_channel_pairs(events),
-                                            social.contact_pairs(events))
+    return social.uncontacted_channel_pairs(flat_events(spark, data_dir))
 
 
 def nearby_user_pairs(spark, data_dir, km: float = social.FRIEND_RADIUS_KM):
